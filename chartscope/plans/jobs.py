@@ -23,7 +23,8 @@ from chartscope.operators.vocabulary import (
 from chartscope.plans.profile import genre_profile
 from chartscope.session import new_output_dir
 from chartscope.sources import reports
-from chartscope.sources.tables import read_table
+from chartscope.sources.tables import read_table, stream_table
+from chartscope.streaming import monitors, snapshots, upserts
 
 log = logging.getLogger("chartscope")
 
@@ -442,3 +443,52 @@ def approx_distinct_tags_per_tier(spark: SparkSession, data_dir: str) -> DataFra
 def approx_top_tags_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Study(spark, data_dir).bucketed_occurrences()
     return analysis.heavy_hitters(rows, "bucket", "norm", phi=0.01)
+
+
+# Streams.  Each runs over everything the log holds now (an available-now trigger) with a
+# fresh checkpoint, and returns the table it keeps.
+
+def chart_page_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the current valid fetch per area page; failed fetches go to a quarantine."""
+    out = new_output_dir(spark, "chart_page_stream")
+    query = upserts.upsert_chart_pages(stream_table(spark, data_dir, "chart_pages"),
+                                       f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint")
+    query.awaitTermination()
+    return upserts.read_chart_page_table(spark, f"{out}/table")
+
+
+def item_tag_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the current tag list per request key into the catalog."""
+    out = new_output_dir(spark, "item_tag_stream")
+    query = upserts.upsert_item_tags(stream_table(spark, data_dir, "track_lookups"),
+                                     f"{out}/table", f"{out}/checkpoint")
+    query.awaitTermination()
+    return upserts.read_item_tag_table(spark, f"{out}/table")
+
+
+def _run_monitor(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
+    out = new_output_dir(spark, name)
+    monitors.run_to_snapshots(aggregate, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return snapshots.read_latest(spark, f"{out}/table")
+
+
+def hourly_genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre occurrences per hour of fetch time over every valid chart fetch."""
+    study = Study(spark, data_dir)
+    aggregate = monitors.hourly_genre_counts(stream_table(spark, data_dir, "chart_pages"),
+                                             study.catalog, study.vocab)
+    return _run_monitor(spark, aggregate, "hourly_genre_counts").select("window_start", "genre", "n")
+
+
+def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches and failures of the chart fetcher per hour of fetch time."""
+    aggregate = monitors.fetch_health(stream_table(spark, data_dir, "chart_pages"))
+    return _run_monitor(spark, aggregate, "fetch_health").select(
+        "window_start", "fetches", "valid", "failed", "throttled")
+
+
+def late_arrival_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of fetch time, how many fetches landed more than an hour late."""
+    aggregate = monitors.late_arrivals(stream_table(spark, data_dir, "chart_pages"))
+    return _run_monitor(spark, aggregate, "late_arrivals").select(
+        "window_start", "fetches", "late", "max_delay_s")
