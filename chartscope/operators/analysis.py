@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartscope.session import materialize
+
 from chartscope.config import BUCKETS
 
 
@@ -29,7 +31,9 @@ def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> D
       Syy = sum_all (y - mean_y)^2
     and r = Sxy / sqrt(Sxx Syy), null when either sum of squares is 0.
     """
-    shares = entity_shares(genre_counts).join(values.select("entity", "value"), "entity")
+    # The area-by-genre shares feed several aggregates; materialise them once.
+    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"),
+                         "area_shares")
     areas = shares.select("entity", "value").distinct()
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()

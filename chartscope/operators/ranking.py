@@ -5,8 +5,8 @@ rows are range-partitioned on (value, entity): Spark samples the composite key,
 value shared by a third of all areas is split across tasks by entity.  Each partition is
 sorted locally, and a row's rank is its position in the partition plus the row count of all
 earlier partitions.  Those counts form a table with one row per partition, which is the only
-thing that is broadcast.  The positioned rows are checkpointed to the shared checkpoint
-folder first, so a lost executor cannot renumber them.
+thing that is broadcast.  The positioned rows are written to the shared checkpoint folder
+first, so a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS
-from chartscope.session import checkpoint_root
+from chartscope.session import materialize
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the record's
 # position inside the partition below it.
@@ -26,17 +26,15 @@ def rank_entities(values: DataFrame, value_col: str = "value", key_col: str = "e
                   partitions: int | None = None) -> DataFrame:
     """Rank rows by value ascending, ties by key in code-point order; rnk runs 1..n."""
     spark = values.sparkSession
-    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (values.select(key_col, value_col)
                .repartitionByRange(parts, F.col(value_col).asc_nulls_last(), F.col(key_col))
                .sortWithinPartitions(F.col(value_col).asc_nulls_last(), F.col(key_col))
                .withColumn("_id", F.monotonically_increasing_id()))
-    positioned = (ordered
-                  .withColumn("_part", F.shiftright("_id", _POSITION_BITS))
-                  .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1))
-                  .drop("_id")
-                  .checkpoint(eager=True))
+    positioned = materialize(
+        ordered.withColumn("_part", F.shiftright("_id", _POSITION_BITS))
+        .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1))
+        .drop("_id"), "ranked")
     per_part = positioned.groupBy("_part").agg(F.count("*").alias("_rows"))
     # One row per partition: a window over it is tiny and bounded by the partition count.
     offsets = per_part.select(

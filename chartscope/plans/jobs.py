@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS, MATRIX_TOP, PANEL_PERIOD
-from chartscope.operators import acquisition, analysis, catalog, charts, indicators, quality, tags, tiers
+from chartscope.operators import acquisition, analysis, catalog, charts, graph, indicators, models, quality, tags, tiers
 from chartscope.operators.ranking import assign_buckets, bucket_entities, bucket_ranges, rank_entities
 from chartscope.operators.vocabulary import (
     clean_genre_vocabulary as _clean_vocabulary, fill_vocabulary as _fill_vocabulary,
     keep_vocabulary_terms as _keep_vocabulary_terms, vocabulary_order)
 from chartscope.plans.profile import genre_profile
-from chartscope.session import new_output_dir
+from chartscope.session import materialize, new_output_dir
 from chartscope.sources import reports
 from chartscope.sources.tables import read_table, stream_table
 from chartscope.streaming import monitors, snapshots, upserts
@@ -77,13 +77,17 @@ class Study:
     def wide_buckets(self) -> DataFrame:
         return bucket_entities(self.wide_values)
 
+    # A profile holds at most buckets x vocabulary rows but costs a pass over both logs;
+    # it is written once and every later step reads the small table.
     @cached_property
     def wide_profile(self) -> DataFrame:
-        return genre_profile(self.wide_values, self.chart_rows, self.catalog, self.vocab)
+        return materialize(genre_profile(self.wide_values, self.chart_rows, self.catalog, self.vocab),
+                           "wide_profile")
 
     @cached_property
     def panel_profile(self) -> DataFrame:
-        return genre_profile(self.panel_values, self.chart_rows, self.catalog, self.vocab)
+        return materialize(genre_profile(self.panel_values, self.chart_rows, self.catalog, self.vocab),
+                           "panel_profile")
 
     @cached_property
     def entity_genres(self) -> DataFrame:
@@ -274,7 +278,6 @@ def bucket_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile_with_reports(spark: SparkSession, study: Study, profile: DataFrame, name: str) -> DataFrame:
     """Materialise a profile, write its bucket reports and return the profile."""
-    profile = profile.checkpoint(eager=True)
     lines = reports.report_lines(profile, vocabulary_order(study.table("genre_lines")))
     reports.write_bucket_reports(lines, new_output_dir(spark, name))
     return profile
@@ -313,7 +316,7 @@ def panel_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines of the wide profile, written one file per bucket and read back."""
     study = Study(spark, data_dir)
-    lines = reports.report_lines(study.wide_profile.checkpoint(eager=True),
+    lines = reports.report_lines(study.wide_profile,
                                  vocabulary_order(study.table("genre_lines")))
     reports.write_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
     return lines
@@ -445,6 +448,36 @@ def approx_top_tags_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.heavy_hitters(rows, "bucket", "norm", phi=0.01)
 
 
+def genre_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = Study(spark, data_dir)
+    return graph.genre_cooccurrence_pairs(study.catalog, study.vocab)
+
+
+def genre_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = Study(spark, data_dir)
+    pairs = graph.genre_cooccurrence_pairs(study.catalog, study.vocab)
+    return graph.genre_cooccurrence_components(pairs, min_items=5)
+
+
+def entity_genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taste clusters of areas (k-means on genre shares) against wide-indicator tiers."""
+    study = Study(spark, data_dir)
+    entity_tiers = study.wide_buckets.select("entity", tiers.tier_of(F.col("bucket")).alias("tier"))
+    return models.entity_genre_clusters(study.entity_genres, entity_tiers)
+
+
+def indicator_from_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the wide indicator from genre shares."""
+    study = Study(spark, data_dir)
+    return models.indicator_from_genre_shares(study.entity_genres, study.wide_values)
+
+
+def genre_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permutation p-values of each genre's correlation with the wide indicator."""
+    study = Study(spark, data_dir)
+    return models.correlation_significance(study.entity_genres, study.wide_values)
+
+
 # Streams.  Each runs over everything the log holds now (an available-now trigger) with a
 # fresh checkpoint, and returns the table it keeps.
 
