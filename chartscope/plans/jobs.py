@@ -128,6 +128,11 @@ def wide_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.wide_values
 
 
+def indicator_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped lines of the wide export by reason: short_line, header, not_numeric, superseded."""
+    return indicators.wide_indicator_drops(Study(spark, data_dir).table("index_lines"))
+
+
 def panel_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.panel_indicator_rows(Study(spark, data_dir).table("panel_lines"))
 
@@ -274,6 +279,11 @@ def bucket_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_ranges(Study(spark, data_dir).wide_buckets)
 
 
+def panel_bucket_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds, width and size of each bucket of the 2017 panel rate."""
+    return bucket_ranges(bucket_entities(Study(spark, data_dir).panel_values))
+
+
 # Profiles, tiers and comparisons.
 
 def _profile_with_reports(spark: SparkSession, study: Study, profile: DataFrame, name: str) -> DataFrame:
@@ -362,6 +372,12 @@ def tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.tier_labels(ranges)
 
 
+def panel_tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legend labels of the panel-rate tiers."""
+    ranges = tiers.tier_ranges(bucket_ranges(bucket_entities(Study(spark, data_dir).panel_values)))
+    return tiers.tier_labels(ranges)
+
+
 def tier_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.tier_diversity(tiers.rollup_tiers(Study(spark, data_dir).wide_profile))
 
