@@ -231,3 +231,42 @@ def tier_bounds(prof: dict[tuple, tuple], per_tier: int = 3) -> dict[int, tuple]
         cur = out.get(t)
         out[t] = (lo, hi) if cur is None else (min(cur[0], lo), max(cur[1], hi))
     return out
+
+
+def occurrences(enriched_rows, max_pages: int = 9):
+    """(entity, page, pos, tag_pos, tag, norm) of the first pages."""
+    out = []
+    for (entity, page, pos), tag_list in enriched_rows.items():
+        if page <= max_pages:
+            for i, tag in enumerate(tag_list, start=1):
+                out.append((entity, page, pos, i, tag, norm(tag)))
+    return out
+
+
+def entity_genre_counts(occ, vocab) -> dict[tuple, int]:
+    counts: Counter = Counter()
+    for entity, _, _, _, _, n in occ:
+        if n in vocab:
+            counts[(entity, n)] += 1
+    return dict(counts)
+
+
+def correlation(genre_counts: dict[tuple, int], values: dict[str, tuple[float, int]]) -> dict[str, tuple]:
+    """genre -> (entities, r) over areas with a value and a genre, zero-filled shares."""
+    totals: Counter = Counter()
+    for (e, _), n in genre_counts.items():
+        totals[e] += n
+    areas = sorted(e for e in totals if e in values)
+    ys = [values[e][0] for e in areas]
+    genres = sorted({g for (e, g) in genre_counts if e in values})
+    out = {}
+    my = sum(ys) / len(ys)
+    for g in genres:
+        xs = [genre_counts.get((e, g), 0) / totals[e] for e in areas]
+        mx = sum(xs) / len(xs)
+        sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+        sxx = sum((x - mx) ** 2 for x in xs)
+        syy = sum((y - my) ** 2 for y in ys)
+        r = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+        out[g] = (sum(1 for e in areas if (e, g) in genre_counts), r)
+    return out
