@@ -32,8 +32,7 @@ def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> D
     and r = Sxy / sqrt(Sxx Syy), null when either sum of squares is 0.
     """
     # The area-by-genre shares feed several aggregates; materialise them once.
-    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"),
-                         "area_shares")
+    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
     areas = shares.select("entity", "value").distinct()
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()

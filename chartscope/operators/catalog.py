@@ -3,8 +3,8 @@
 A request key is a track id when the chart row has one, otherwise the exact artist and
 title.  Hit tracks are looked up again and again; as in the chart log, the winning
 response per key is chosen with a partially aggregated ``max_by``.  Enrichment is two
-equi-joins, one per key kind, because a join on ``id OR (artist, title)`` would plan as a
-nested loop.  The catalog is unique per key, so a join never multiplies chart rows; adaptive
+equi-join on the three key columns, null-safe, because a join on ``id OR (artist, title)``
+would plan as a nested loop.  The catalog is unique per key, so a join never multiplies chart rows; adaptive
 execution broadcasts it when it is small at run time and splits skewed id partitions.
 """
 
@@ -95,17 +95,28 @@ def lookup_by_name(rows: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("entity", "page", "pos", "artist", "title", "tags"))
 
 
+def join_catalog(keyed: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows that carry a request key (item_id, artist, title) to the catalog's tags.
+
+    A key is (id, null, null) or (null, artist, title) on both sides, so one null-safe
+    equi-join on all three columns matches ids with ids and names with names, never across.
+    """
+    cat = catalog.select(*[F.col(c).alias(f"_cat_{c}") for c in KEY], F.col("tags").alias("_tags"))
+    cond = [keyed[c].eqNullSafe(cat[f"_cat_{c}"]) for c in KEY]
+    joined = keyed.join(cat, cond[0] & cond[1] & cond[2], how)
+    return joined.drop(*[f"_cat_{c}" for c in KEY])
+
+
 def enrich_with_tags(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one output row per chart row, with its tags or the placeholder.
 
     A failed id lookup never falls back to the name; extra columns of ``rows`` are kept.
     """
-    by_id = rows.where(F.col("item_id") != "").join(_id_catalog(catalog), "item_id", "left")
-    by_name = rows.where(F.col("item_id") == "").join(_name_catalog(catalog),
-                                                      ["artist", "title"], "left")
-    cols = rows.columns + ["tags"]
-    both = by_id.select(*cols).unionByName(by_name.select(*cols))
-    return both.withColumn("tags", tags_or_placeholder(F.col("tags")))
+    keyed = rows.select(*[F.col(c).alias(f"_row_{c}") for c in rows.columns],
+                        *request_key_of_chart_row()[1:])
+    joined = join_catalog(keyed, catalog)
+    return joined.select(*[F.col(f"_row_{c}").alias(c) for c in rows.columns],
+                         tags_or_placeholder(F.col("_tags")).alias("tags"))
 
 
 def request_key_of_chart_row() -> list:

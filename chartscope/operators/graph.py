@@ -46,17 +46,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Each round gives every node the smallest label among itself and its neighbours, and
     stops when no label changes; rounds are bounded by the graph's diameter.  Labels are
-    written to the shared folder every round so that the plan does not grow with the rounds.
+    checkpointed every round so that the plan does not grow with the rounds.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), "graph_edges")
+    both = materialize(both.distinct())
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = materialize(labels, "graph_labels")
+    labels = materialize(labels)
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
         updated = materialize(labels.unionByName(offers).groupBy("node")
-                              .agg(F.min("label").alias("label")), "graph_labels")
+                              .agg(F.min("label").alias("label")))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated

@@ -23,7 +23,7 @@ def share_vectors(genre_counts: DataFrame) -> DataFrame:
 
     Genre slots are numbered over the distinct genres (at most the vocabulary size).
     """
-    shares = materialize(entity_shares(genre_counts), "area_shares")
+    shares = materialize(entity_shares(genre_counts))
     genres = shares.select("genre").distinct()
     slots = genres.select("genre", (F.row_number().over(Window.orderBy("genre")) - 1).alias("slot"))
     width = genres.select(F.count("*")).scalar()
@@ -83,8 +83,7 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     in name order with the value of the area at position p in hash order for b.
     """
     # The area-by-genre shares feed several aggregates; materialise them once.
-    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"),
-                         "area_shares")
+    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
     areas = shares.select("entity", "value").distinct()
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()

@@ -6,7 +6,7 @@ value shared by a third of all areas is split across tasks by entity.  Each part
 sorted locally, and a row's rank is its position in the partition plus the row count of all
 earlier partitions.  Those counts form a table with one row per partition, which is the only
 thing that is broadcast.  The positioned rows are written to the shared checkpoint folder
-first, so a lost executor cannot renumber them.
+first (a reliable checkpoint), so a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def rank_entities(values: DataFrame, value_col: str = "value", key_col: str = "e
     positioned = materialize(
         ordered.withColumn("_part", F.shiftright("_id", _POSITION_BITS))
         .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1))
-        .drop("_id"), "ranked")
+        .drop("_id"))
     per_part = positioned.groupBy("_part").agg(F.count("*").alias("_rows"))
     # One row per partition: a window over it is tiny and bounded by the partition count.
     offsets = per_part.select(

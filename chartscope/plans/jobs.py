@@ -78,16 +78,14 @@ class Study:
         return bucket_entities(self.wide_values)
 
     # A profile holds at most buckets x vocabulary rows but costs a pass over both logs;
-    # it is written once and every later step reads the small table.
+    # it is checkpointed once and every later step reads the small stored copy.
     @cached_property
     def wide_profile(self) -> DataFrame:
-        return materialize(genre_profile(self.wide_values, self.chart_rows, self.catalog, self.vocab),
-                           "wide_profile")
+        return materialize(genre_profile(self.wide_values, self.chart_rows, self.catalog, self.vocab))
 
     @cached_property
     def panel_profile(self) -> DataFrame:
-        return materialize(genre_profile(self.panel_values, self.chart_rows, self.catalog, self.vocab),
-                           "panel_profile")
+        return materialize(genre_profile(self.panel_values, self.chart_rows, self.catalog, self.vocab))
 
     @cached_property
     def entity_genres(self) -> DataFrame:

@@ -3,8 +3,8 @@
 The plan cuts areas into buckets, keeps the first pages of their charts, looks up the tags
 of every charted track and counts the tags that are vocabulary genres.  Chart rows are
 first reduced to one row per (bucket, request key) with a row count, so a track charted in
-many areas of a bucket is looked up once per bucket, and the catalog join works on the
-reduced rows.  Tracks without tags carry the placeholder, which is never a genre, so inner
+many areas of a bucket is looked up once per bucket, and one catalog join (null-safe on the
+three key columns) works on the reduced rows.  Tracks without tags carry the placeholder, which is never a genre, so inner
 joins drop nothing that could count.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS, MAX_PAGES
 from chartscope.functions.text import normalize_tag
-from chartscope.operators.catalog import request_key_of_chart_row
+from chartscope.operators.catalog import join_catalog, request_key_of_chart_row
 from chartscope.operators.charts import limit_chart_pages
 from chartscope.operators.ranking import bucket_entities, bucket_ranges
 from chartscope.operators.vocabulary import keep_vocabulary_terms
@@ -30,14 +30,8 @@ def bucket_genre_counts(buckets: DataFrame, rows: DataFrame, catalog: DataFrame,
     keyed = (charted.select("bucket", *request_key_of_chart_row())
              .groupBy("bucket", "kind", "item_id", "artist", "title")
              .agg(F.count("*").alias("rows")))
-    by_id = (keyed.where(F.col("kind") == "id")
-             .join(catalog.where(F.col("item_id").isNotNull()).select("item_id", "tags"), "item_id"))
-    by_name = (keyed.where(F.col("kind") == "name")
-               .join(catalog.where(F.col("item_id").isNull()).select("artist", "title", "tags"),
-                     ["artist", "title"]))
-    tagged = by_id.select("bucket", "rows", "tags").unionByName(
-        by_name.select("bucket", "rows", "tags"))
-    exploded = tagged.select("bucket", "rows", F.explode("tags").alias("tag"))
+    tagged = join_catalog(keyed, catalog, "inner")
+    exploded = tagged.select("bucket", "rows", F.explode("_tags").alias("tag"))
     occurrences = exploded.select("bucket", "rows", normalize_tag(F.col("tag")).alias("norm"))
     genres = keep_vocabulary_terms(occurrences, vocab)
     return genres.groupBy("bucket", "genre").agg(F.sum("rows").alias("n"))

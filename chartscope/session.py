@@ -55,12 +55,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/chartscope-output/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table under the shared root and return it read back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
 
-    This cuts the lineage like ``checkpoint()``, survives lost executors, and computes the
-    input only once.
+    A reliable checkpoint cuts the lineage: later steps, retries after a lost executor and
+    scalar subqueries read the stored rows instead of recomputing the plan.
     """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
