@@ -116,3 +116,28 @@ def genre_rank_shift(ranked: DataFrame) -> DataFrame:
     both = low.join(high, "genre", "full_outer")
     return both.select("genre", "rnk_low", "pct_low", "rnk_high", "pct_high",
                        (F.col("rnk_low") - F.col("rnk_high")).cast("int").alias("shift"))
+
+
+def genre_share_trend(shares: DataFrame) -> DataFrame:
+    """Per genre, the least-squares slope of its share (percentage points per tier) across
+    all tiers, with the share taken as 0 in tiers where the genre is not heard.
+
+    With T tiers numbered 1..T, slope = sum_t (t - mean_t) pct_t / sum_t (t - mean_t)^2;
+    tiers without the genre add nothing to the numerator, so only heard cells are summed.
+    """
+    tiers_present = shares.select("tier").distinct()
+    n_tiers = tiers_present.select(F.count("*")).scalar()
+    mean_t = tiers_present.select(F.avg("tier")).scalar()
+    stt = tiers_present.select(F.sum((F.col("tier") - mean_t) ** 2)).scalar()
+    per_genre = shares.groupBy("genre").agg(
+        F.count("*").alias("tiers_heard"),
+        F.sum((F.col("tier") - mean_t) * F.col("pct")).alias("stp"),
+        F.sum(F.when(F.col("tier") == 1, F.col("pct"))).alias("pct_first"),
+        F.max_by("pct", "tier").alias("pct_top"), F.max("tier").alias("top_tier"))
+    high = shares.select(F.max("tier")).scalar()
+    return per_genre.select(
+        "genre", "tiers_heard",
+        F.when(stt > 0, F.col("stp") / stt).alias("slope"),
+        F.coalesce("pct_first", F.lit(0.0)).alias("pct_lowest_tier"),
+        F.when(F.col("top_tier") == high, F.col("pct_top")).otherwise(F.lit(0.0)).alias("pct_highest_tier"),
+        F.lit(n_tiers).alias("tiers"))

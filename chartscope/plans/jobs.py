@@ -389,6 +389,12 @@ def genre_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.genre_rank_shift(study.ranked_genres(study.wide_profile))
 
 
+def genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each genre's share moves from the lowest to the highest wide-indicator tier."""
+    study = Study(spark, data_dir)
+    return tiers.genre_share_trend(tiers.tier_shares(tiers.rollup_tiers(study.wide_profile)))
+
+
 # Acquisition plans and restarts.
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

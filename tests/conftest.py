@@ -19,7 +19,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[8]", app_name="chartscope-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+                                   "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

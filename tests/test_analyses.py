@@ -268,3 +268,18 @@ def test_clusters_cover_every_area(spark, data_dir, ctx):
     for r in rows:
         per_cluster[r.cluster] += r.pct
     assert all(approx(v, 100.0, 1e-6) for v in per_cluster.values())
+
+
+def test_genre_share_trend(spark, data_dir, ctx):
+    table = ctx["tiers"]
+    tiers = sorted({t for t, _ in table})
+    mean_t = sum(tiers) / len(tiers)
+    stt = sum((t - mean_t) ** 2 for t in tiers)
+    got = {r.genre: r for r in jobs.genre_share_trend(spark, data_dir).collect()}
+    genres = {g for _, g in table}
+    assert got.keys() == genres
+    for g in genres:
+        pcts = [table[(t, g)][1] if (t, g) in table else 0.0 for t in tiers]
+        slope = sum((t - mean_t) * p for t, p in zip(tiers, pcts)) / stt
+        assert approx(got[g].slope, slope, 1e-7)
+        assert approx(got[g].pct_lowest_tier, pcts[0]) and approx(got[g].pct_highest_tier, pcts[-1])

@@ -99,3 +99,27 @@ def test_upsert_resumes_without_loss_or_doubling(spark, data_dir, scratch_dir):
     failed = {r.fetch_id: r.reason for r in upserts.read_chart_page_quarantine(spark, quarantine).collect()}
     expected = {r.fetch_id: r.reason for r in charts.quarantine_chart_pages(pages).collect()}
     assert failed == expected
+
+
+def test_monitor_resumes_without_doubling(spark, data_dir, scratch_dir):
+    from chartscope.streaming import snapshots
+    from chartscope.streaming.monitors import fetch_health, run_to_snapshots
+    pages = read_table(spark, data_dir, "chart_pages")
+    source = f"{scratch_dir}/source"
+    halves = pages.randomSplit([0.5, 0.5], seed=3)
+    table, checkpoint = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+
+    def run():
+        stream = (spark.readStream.schema(TABLE_SCHEMAS["chart_pages"]).option("maxFilesPerTrigger", 1)
+                  .parquet(source))
+        run_to_snapshots(fetch_health(stream), table, checkpoint).awaitTermination()
+
+    halves[0].coalesce(1).write.mode("append").parquet(source)
+    run()
+    halves[1].coalesce(1).write.mode("append").parquet(source)
+    # Re-deliver the first half as a new file: copies of known fetch_ids must not count again.
+    halves[0].coalesce(1).write.mode("append").parquet(source)
+    run()
+    got = {r.window_start: r.fetches for r in snapshots.read_latest(spark, table).collect()}
+    once = pages.dropDuplicates(["fetch_id"]).groupBy(F.date_trunc("hour", "fetched_at").alias("h")).count()
+    assert got == {r.h: r["count"] for r in once.collect()}
