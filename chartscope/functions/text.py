@@ -16,8 +16,9 @@ _CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 # Outer white space as Python's str.strip() sees it in these files.
 _OUTER_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
-# A decimal number with optional sign, fraction and exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, fraction and exponent.  Patterns end in \z: Java's $
+# would also match before a trailing line break.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def csv_fields(line: Column) -> Column:
@@ -53,7 +54,7 @@ def remove_quotes(text: Column) -> Column:
 
 def is_unsigned_digits(text: Column) -> Column:
     """True when the text without its dots is non-empty and only ASCII digits."""
-    return F.regexp_replace(text, r"\.", "").rlike("^[0-9]+$")
+    return F.regexp_replace(text, r"\.", "").rlike(r"^[0-9]+\z")
 
 
 def parse_decimal(text: Column) -> Column:

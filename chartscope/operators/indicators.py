@@ -95,7 +95,7 @@ def panel_indicator_values(panel_lines: DataFrame, period: str = PANEL_PERIOD) -
 def latest_panel_value(panel_lines: DataFrame) -> DataFrame:
     """Each coded area's most recent year with a value (the largest line_no within it)."""
     rows = panel_indicator_rows(panel_lines)
-    kept = rows.where((F.col("code") != "") & F.col("period").rlike("^[0-9]{4}$")
+    kept = rows.where((F.col("code") != "") & F.col("period").rlike(r"^[0-9]{4}\z")
                       & F.col("value").isNotNull())
     latest = (kept.groupBy(F.lower("entity").alias("entity"))
               .agg(F.max(F.struct("period", "line_no", "value")).alias("w")))

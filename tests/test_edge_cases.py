@@ -201,3 +201,17 @@ def test_short_tiers(spark):
                                     "bucket int, lo double, hi double, genre string, n long")
     got = tiers.tier_comparison(profile).orderBy("tier").collect()
     assert [(r.tier, r.lo, r.hi, r.n) for r in got] == [(1, 1.0, 3.0, 3), (2, 4.0, 4.0, 1)]
+
+
+def test_text_files_become_numbered_lines(spark, scratch_dir):
+    from chartscope.sources.text_files import read_text_lines
+    # A made-up wide export written as a CSV text file.
+    text = "Rank (2017),Country,1990,2017\n1,Avalon,0.1,0.2\n2,\"Bree, North\",0.3,0.4\r\n1,AVALON,0.1,0.25\n"
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(text)
+    lines = read_text_lines(spark, path)
+    rows = sorted(lines.collect())
+    assert [r.line for r in rows] == text.replace("\r\n", "\n").split("\n")[:-1]
+    got = {r.entity: r.value for r in indicators.wide_indicator_values(lines).collect()}
+    assert got == {"avalon": 0.25, "bree, north": 0.4}
