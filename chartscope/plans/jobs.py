@@ -528,8 +528,10 @@ def _run_monitor(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFr
 def hourly_genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre occurrences per hour of fetch time over every valid chart fetch."""
     study = Study(spark, data_dir)
+    # The static side is joined in every micro-batch; store it once instead of re-deriving it
+    # from the whole lookup log each time.
     aggregate = monitors.hourly_genre_counts(stream_table(spark, data_dir, "chart_pages"),
-                                             study.catalog, study.vocab)
+                                             materialize(study.catalog), materialize(study.vocab))
     return _run_monitor(spark, aggregate, "hourly_genre_counts").select("window_start", "genre", "n")
 
 
