@@ -395,6 +395,28 @@ def genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.genre_share_trend(tiers.tier_shares(tiers.rollup_tiers(study.wide_profile)))
 
 
+def panel_tier_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct genres and total occurrences per tier of the 2017 panel rate."""
+    return tiers.tier_diversity(tiers.rollup_tiers(Study(spark, data_dir).panel_profile))
+
+
+def panel_tier_exclusive_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres heard in exactly one panel-rate tier: subgenres the other tiers lack."""
+    return tiers.tier_exclusive_genres(tiers.rollup_tiers(Study(spark, data_dir).panel_profile))
+
+
+def panel_genre_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank and share of each genre in the lowest and highest panel-rate tier."""
+    study = Study(spark, data_dir)
+    return tiers.genre_rank_shift(study.ranked_genres(study.panel_profile))
+
+
+def panel_genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each genre's share moves from the lowest to the highest panel-rate tier."""
+    study = Study(spark, data_dir)
+    return tiers.genre_share_trend(tiers.tier_shares(tiers.rollup_tiers(study.panel_profile)))
+
+
 # Acquisition plans and restarts.
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,27 +80,33 @@ def test_correlations(spark, data_dir, ctx, side):
         assert got[g][0] == n and approx(got[g][1], r, 1e-7)
 
 
-def test_tier_reports(spark, data_dir, ctx):
-    table = ctx["tiers"]
+@pytest.mark.parametrize("side", ["wide", "panel"])
+def test_tier_reports(spark, data_dir, ctx, side):
+    prefix = "" if side == "wide" else "panel_"
+    table = ctx["tiers"] if side == "wide" else M.tier_table(M.profile(ctx["panel"], ctx["enriched"], ctx["vocab"]))
     totals = Counter()
     for (t, _), (n, _, _) in table.items():
         totals[t] += n
-    assert {r.tier: r.total for r in jobs.tier_totals(spark, data_dir).collect()} == dict(totals)
-    diversity = {r.tier: (r.genres, r.total) for r in jobs.tier_diversity(spark, data_dir).collect()}
+    if side == "wide":
+        assert {r.tier: r.total for r in jobs.tier_totals(spark, data_dir).collect()} == dict(totals)
+        union = {g for (t, g), (_, _, k) in table.items() if k <= 10}
+        assert {r.genre for r in jobs.top_genre_union(spark, data_dir).collect()} == union
+    diversity = {r.tier: (r.genres, r.total)
+                 for r in getattr(jobs, f"{prefix}tier_diversity")(spark, data_dir).collect()}
     assert diversity == {t: (sum(1 for (tt, _) in table if tt == t), totals[t]) for t in totals}
     heard = defaultdict(list)
     for (t, g), (n, _, _) in table.items():
         heard[g].append((t, n))
     exclusive = {g: v[0] for g, v in heard.items() if len(v) == 1}
-    assert {r.genre: (r.tier, r.n) for r in jobs.tier_exclusive_genres(spark, data_dir).collect()} == exclusive
-    union = {g for (t, g), (_, _, k) in table.items() if k <= 10}
-    assert {r.genre for r in jobs.top_genre_union(spark, data_dir).collect()} == union
+    got = {r.genre: (r.tier, r.n) for r in getattr(jobs, f"{prefix}tier_exclusive_genres")(spark, data_dir).collect()}
+    assert got == exclusive
     high = max(t for t, _ in table)
     shift = {}
     for g in {g for (t, g) in table if t in (1, high)}:
         lo, hi = table.get((1, g)), table.get((high, g))
         shift[g] = (lo and lo[2], hi and hi[2], lo[2] - hi[2] if lo and hi else None)
-    got = {r.genre: (r.rnk_low, r.rnk_high, r.shift) for r in jobs.genre_rank_shift(spark, data_dir).collect()}
+    got = {r.genre: (r.rnk_low, r.rnk_high, r.shift)
+           for r in getattr(jobs, f"{prefix}genre_rank_shift")(spark, data_dir).collect()}
     assert got == shift
 
 
