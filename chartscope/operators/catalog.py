@@ -18,8 +18,8 @@ from chartscope.sources.lookup_log import parse_track_lookups, request_key_colum
 KEY = ["item_id", "artist", "title"]
 
 
-def _keyed_lookups(lookups: DataFrame, reasons: bool = False) -> DataFrame:
-    parsed = parse_track_lookups(lookups, reasons=reasons)
+def _keyed_lookups(lookups: DataFrame, reasons: bool = False, parsed: bool = False) -> DataFrame:
+    parsed = lookups if parsed else parse_track_lookups(lookups, reasons=reasons)
     keys = request_key_columns(F.col("mbid"), F.col("artist"), F.col("title"))
     extra = ["reason"] if reasons else []
     return parsed.select(*keys, "lookup_id", "fetched_at", "status", "usable", "tags", *extra,
@@ -34,10 +34,13 @@ def item_tag_lists(lookups: DataFrame) -> DataFrame:
             .dropDuplicates(["lookup_id"]))
 
 
-def item_tags(lookups: DataFrame) -> DataFrame:
+def item_tags(lookups: DataFrame, parsed: bool = False) -> DataFrame:
     """The catalog: per request key, the tags of the latest usable response (ties to the
-    larger lookup_id), or the placeholder with a null lookup_id."""
-    keyed = _keyed_lookups(lookups)
+    larger lookup_id), or the placeholder with a null lookup_id.
+
+    ``parsed=True`` accepts the output of ``parse_track_lookups`` instead of raw lookups.
+    """
+    keyed = _keyed_lookups(lookups, parsed=parsed)
     order = F.when(F.col("usable"), F.struct("fetched_at", "lookup_id"))
     best = (keyed.groupBy(*KEY)
             .agg(F.max_by(F.struct("lookup_id", "tags"), order).alias("w")))
@@ -45,9 +48,12 @@ def item_tags(lookups: DataFrame) -> DataFrame:
                        F.col("w.lookup_id").alias("lookup_id"))
 
 
-def quarantine_track_lookups(lookups: DataFrame) -> DataFrame:
-    """Every lookup whose response gives no usable tags, once per lookup_id, with the reason."""
-    parsed = parse_track_lookups(lookups, reasons=True).where(~F.col("usable"))
+def quarantine_track_lookups(lookups: DataFrame, parsed: bool = False) -> DataFrame:
+    """Every lookup whose response gives no usable tags, once per lookup_id, with the reason.
+
+    ``parsed=True`` accepts ``parse_track_lookups(lookups, reasons=True)``.
+    """
+    parsed = (lookups if parsed else parse_track_lookups(lookups, reasons=True)).where(~F.col("usable"))
     return (parsed.select("lookup_id", "mbid", "artist", "title", "status", "fetched_at", "reason")
             .dropDuplicates(["lookup_id"]))
 

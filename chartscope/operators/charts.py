@@ -19,19 +19,22 @@ from chartscope.sources.chart_log import page_key_entity, parse_chart_pages
 CHART_ROW_COLUMNS = ["entity", "page", "pos", "item_id", "artist", "title", "fetch_id"]
 
 
-def latest_valid_fetches(pages: DataFrame) -> DataFrame:
+def latest_valid_fetches(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """One row per page key (entity, page): the valid fetch with the latest fetched_at,
-    ties to the larger fetch_id, with its track array."""
-    parsed = parse_chart_pages(pages).where("valid")
+    ties to the larger fetch_id, with its track array.
+
+    ``parsed=True`` accepts the output of ``parse_chart_pages`` instead of raw pages.
+    """
+    parsed = (pages if parsed else parse_chart_pages(pages)).where("valid")
     order = F.struct("fetched_at", "fetch_id")
     return (parsed.groupBy(page_key_entity(F.col("entity")).alias("entity"), "page")
             .agg(F.max_by(F.struct("fetch_id", "fetched_at", "tracks"), order).alias("w"))
             .select("entity", "page", "w.fetch_id", "w.fetched_at", "w.tracks"))
 
 
-def chart_rows(pages: DataFrame) -> DataFrame:
+def chart_rows(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """One row per charted track of the current valid fetch of every area page."""
-    latest = latest_valid_fetches(pages)
+    latest = latest_valid_fetches(pages, parsed)
     rows = latest.select("entity", "page", "fetch_id",
                          F.posexplode("tracks").alias("pos0", "t"))
     return rows.select(
@@ -48,16 +51,19 @@ def limit_chart_pages(rows: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     return rows.where(F.col("page") <= max_pages)
 
 
-def _fetch_outcomes(pages: DataFrame) -> DataFrame:
+def _fetch_outcomes(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """One row per stored row: its fetch's outcome ('valid' or the failure reason)."""
-    parsed = parse_chart_pages(pages, reasons=True)
+    parsed = pages if parsed else parse_chart_pages(pages, reasons=True)
     return parsed.select("fetch_id", "entity", "page", "status", "fetched_at",
                          F.coalesce("reason", F.lit("valid")).alias("outcome"))
 
 
-def quarantine_chart_pages(pages: DataFrame) -> DataFrame:
-    """Every fetch whose body cannot be used, once per fetch_id, with the reason."""
-    failed = _fetch_outcomes(pages).where(F.col("outcome") != "valid")
+def quarantine_chart_pages(pages: DataFrame, parsed: bool = False) -> DataFrame:
+    """Every fetch whose body cannot be used, once per fetch_id, with the reason.
+
+    ``parsed=True`` accepts ``parse_chart_pages(pages, reasons=True)`` instead of raw pages.
+    """
+    failed = _fetch_outcomes(pages, parsed).where(F.col("outcome") != "valid")
     return (failed.dropDuplicates(["fetch_id"])
             .select("fetch_id", "entity", "page", "status", "fetched_at",
                     F.col("outcome").alias("reason")))

@@ -23,6 +23,8 @@ from chartscope.operators.vocabulary import (
 from chartscope.plans.profile import genre_profile
 from chartscope.session import materialize, new_output_dir
 from chartscope.sources import reports
+from chartscope.sources.chart_log import parse_chart_pages
+from chartscope.sources.lookup_log import parse_track_lookups
 from chartscope.sources.tables import read_table, stream_table
 from chartscope.streaming import monitors, snapshots, upserts
 
@@ -144,11 +146,16 @@ def latest_panel_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened current chart rows, written as a table; failed fetches are quarantined."""
+    """Flattened current chart rows, written as a table; failed fetches are quarantined.
+
+    The log is parsed once: the parsed fetches (track arrays, no raw bodies) are stored and
+    both outputs are derived from them.
+    """
     study = Study(spark, data_dir)
     out = new_output_dir(spark, "chart_rows")
-    charts.quarantine_chart_pages(study.table("chart_pages")).write.parquet(f"{out}/quarantine")
-    study.chart_rows.write.parquet(f"{out}/rows")
+    parsed = materialize(parse_chart_pages(study.table("chart_pages"), reasons=True).drop("body"))
+    charts.quarantine_chart_pages(parsed, parsed=True).write.parquet(f"{out}/quarantine")
+    charts.chart_rows(parsed, parsed=True).write.parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -165,11 +172,15 @@ def item_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag catalog, written as a table; unusable responses are quarantined."""
+    """The tag catalog, written as a table; unusable responses are quarantined.
+
+    The log is parsed once into stored rows without bodies; both outputs come from them.
+    """
     study = Study(spark, data_dir)
     out = new_output_dir(spark, "item_tags")
-    catalog.quarantine_track_lookups(study.table("track_lookups")).write.parquet(f"{out}/quarantine")
-    study.catalog.write.parquet(f"{out}/catalog")
+    parsed = materialize(parse_track_lookups(study.table("track_lookups"), reasons=True).drop("body"))
+    catalog.quarantine_track_lookups(parsed, parsed=True).write.parquet(f"{out}/quarantine")
+    catalog.item_tags(parsed, parsed=True).write.parquet(f"{out}/catalog")
     return spark.read.parquet(f"{out}/catalog")
 
 

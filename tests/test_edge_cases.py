@@ -127,6 +127,10 @@ def test_chart_validity_and_latest_fetch(spark):
     assert got == [("avalon", 1, 1, "id-1", "A", "One", 2)]
     reasons = {r.fetch_id: r.reason for r in charts.quarantine_chart_pages(pages).collect()}
     assert reasons == {3: "error", 4: "no_tracks", 5: "not_json", 6: "empty", 7: "not_json"}
+    from chartscope.sources.chart_log import parse_chart_pages
+    parsed = parse_chart_pages(pages, reasons=True).drop("body")
+    assert {r.fetch_id: r.reason for r in charts.quarantine_chart_pages(parsed, parsed=True).collect()} == reasons
+    assert [tuple(r) for r in charts.chart_rows(parsed, parsed=True).collect()] == got
     outcomes = {(r.status, r.outcome): (r.fetches, r.copies) for r in charts.chart_fetch_outcomes(pages).collect()}
     assert outcomes[(200, "valid")] == (3, 1)
 
@@ -154,6 +158,9 @@ def test_lookup_reasons_and_catalog(spark):
     reasons = {r.lookup_id: r.reason for r in catalog.quarantine_track_lookups(lookups).collect()}
     assert reasons == {3: "error", 4: "bad_tags", 5: "no_tags", 6: "no_toptags", 7: "not_json",
                        8: "empty", 9: "no_track"}
+    from chartscope.sources.lookup_log import parse_track_lookups
+    parsed = parse_track_lookups(lookups, reasons=True).drop("body")
+    assert {r.lookup_id: r.reason for r in catalog.quarantine_track_lookups(parsed, parsed=True).collect()} == reasons
     lists = {r.lookup_id: list(r.tags) for r in catalog.item_tag_lists(lookups).collect()}
     assert lists[1] == ["Rock", "Indie-Pop"] and lists[4] == ["---"]
 
