@@ -24,13 +24,16 @@ _POSITION_BITS = 33
 
 def rank_entities(values: DataFrame, value_col: str = "value", key_col: str = "entity",
                   partitions: int | None = None) -> DataFrame:
-    """Rank rows by value ascending, ties by key in code-point order; rnk runs 1..n."""
-    spark = values.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (values.select(key_col, value_col)
-               .repartitionByRange(parts, F.col(value_col).asc_nulls_last(), F.col(key_col))
-               .sortWithinPartitions(F.col(value_col).asc_nulls_last(), F.col(key_col))
-               .withColumn("_id", F.monotonically_increasing_id()))
+    """Rank rows by value ascending, ties by key in code-point order; rnk runs 1..n.
+
+    Without ``partitions`` the range exchange uses the session's shuffle partitions and
+    adaptive execution may merge adjacent ranges of a small input; merged ranges stay in
+    order, so positions and offsets are unaffected.
+    """
+    order = [F.col(value_col).asc_nulls_last(), F.col(key_col)]
+    picked = values.select(key_col, value_col)
+    spread = picked.repartitionByRange(partitions, *order) if partitions else picked.repartitionByRange(*order)
+    ordered = spread.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
     positioned = materialize(
         ordered.withColumn("_part", F.shiftright("_id", _POSITION_BITS))
         .withColumn("_pos", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1))
