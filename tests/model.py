@@ -270,3 +270,38 @@ def correlation(genre_counts: dict[tuple, int], values: dict[str, tuple[float, i
         r = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
         out[g] = (sum(1 for e in areas if (e, g) in genre_counts), r)
     return out
+
+
+def chart_failure_reason(body):
+    """Why a chart body is unusable, or None when it is valid."""
+    if body is None or body.strip(" \t\r\n") == "":
+        return "empty"
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "not_json"
+    if isinstance(doc, dict) and "error" in doc:
+        return "error"
+    return None if chart_tracks(body) is not None else "no_tracks"
+
+
+def lookup_failure_reason(body):
+    """Why a lookup body gives no usable tags, or None when it does."""
+    if body is None or body.strip(" \t\r\n") == "":
+        return "empty"
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "not_json"
+    if isinstance(doc, dict) and "error" in doc:
+        return "error"
+    track = doc.get("track") if isinstance(doc, dict) else None
+    if not isinstance(track, dict):
+        return "no_track"
+    top = track.get("toptags")
+    tag = top.get("tag") if isinstance(top, dict) else None
+    if tag is None:
+        return "no_toptags"
+    if not isinstance(tag, list):
+        return "bad_tags"
+    return None if lookup_tags(body) is not None else "no_tags"
