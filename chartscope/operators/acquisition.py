@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartscope.config import MAX_PAGES
 from chartscope.operators.catalog import KEY, lookup_attempts, request_key_of_chart_row, usable_request_keys
@@ -80,8 +81,10 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[str], tuple[int, str]]
     with status -1 and the error text as body, so one bad request cannot fail the job.  The
     number of partitions bounds the number of concurrent requests.
     """
-    out_schema = (requests.schema.simpleString()[len("struct<"):-1]
-                  + ",status:int,body:string,fetched_at:timestamp")
+    out_schema = T.StructType(requests.schema.fields + [
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType())])
 
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS, MATRIX_TOP, PANEL_PERIOD
-from chartscope.operators import acquisition, analysis, catalog, charts, graph, indicators, models, quality, tags, tiers
+from chartscope.operators import (
+    acquisition, analysis, catalog, charts, graph, indicators, models, quality, tags, tiers)
 from chartscope.operators.ranking import assign_buckets, bucket_entities, bucket_ranges, rank_entities
 from chartscope.operators.vocabulary import (
     clean_genre_vocabulary as _clean_vocabulary, fill_vocabulary as _fill_vocabulary,
@@ -111,10 +112,12 @@ def clean_genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_indicator_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area name, last field and field count of every wide-export line with two or more fields."""
     return indicators.wide_indicator_fields(Study(spark, data_dir).table("index_lines"))
 
 
 def numeric_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide-export lines whose last field, without dots, is a run of ASCII digits."""
     fields = indicators.wide_indicator_fields(Study(spark, data_dir).table("index_lines"))
     return indicators.numeric_value_filter(fields)
 
@@ -134,14 +137,17 @@ def indicator_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long-export line with four or more fields as area, code, period and value."""
     return indicators.panel_indicator_rows(Study(spark, data_dir).table("panel_lines"))
 
 
 def panel_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 2017 value per coded area of the long export; a later line replaces an earlier one."""
     return Study(spark, data_dir).panel_values
 
 
 def latest_panel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coded area's most recent year with a value in the long export."""
     return indicators.latest_panel_value(Study(spark, data_dir).table("panel_lines"))
 
 
@@ -160,14 +166,17 @@ def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart fetches whose body cannot be used, once per fetch, with the reason."""
     return charts.quarantine_chart_pages(Study(spark, data_dir).table("chart_pages"))
 
 
 def chart_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart fetches and extra copies per HTTP status and outcome."""
     return charts.chart_fetch_outcomes(Study(spark, data_dir).table("chart_pages"))
 
 
 def item_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered tag names of every lookup, or the placeholder when unusable."""
     return catalog.item_tag_lists(Study(spark, data_dir).table("track_lookups"))
 
 
@@ -185,48 +194,58 @@ def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_track_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track lookups whose response gives no usable tags, once per lookup, with the reason."""
     return catalog.quarantine_track_lookups(Study(spark, data_dir).table("track_lookups"))
 
 
 def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups and distinct request keys per lookup outcome."""
     return catalog.lookup_outcomes(Study(spark, data_dir).table("track_lookups"))
 
 
 # Enrichment and counting.
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows with a track id, with the tags looked up by that id."""
     study = Study(spark, data_dir)
     return catalog.lookup_by_id(study.chart_rows, study.catalog)
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows without a track id, with the tags looked up by artist and title."""
     study = Study(spark, data_dir)
     return catalog.lookup_by_name(study.chart_rows, study.catalog)
 
 
 def enriched_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chart row with its tag list, by id or else by artist and title."""
     return Study(spark, data_dir).enriched
 
 
 def limit_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows of the first nine pages of every area."""
     return Study(spark, data_dir).limited_rows
 
 
 def tag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tag of the first nine chart pages, with its normalised form."""
     return Study(spark, data_dir).occurrences
 
 
 def page_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tag occurrences per area and chart page."""
     return tags.page_tag_counts(Study(spark, data_dir).occurrences)
 
 
 def attach_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows of the first nine pages with their area's wide-indicator bucket."""
     study = Study(spark, data_dir)
     first_pages = charts.limit_chart_pages(study.chart_rows).drop("fetch_id")
     return tags.attach_bucket(catalog.enrich_with_tags(first_pages, study.catalog), study.wide_buckets)
 
 
 def bucket_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tag occurrences per wide-indicator bucket."""
     study = Study(spark, data_dir)
     return tags.bucket_tag_counts(tags.page_tag_counts(study.occurrences), study.wide_buckets)
 
@@ -237,35 +256,42 @@ def _merged_variants(study: Study) -> DataFrame:
 
 
 def merge_tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag occurrences per bucket with spelling variants merged."""
     return _merged_variants(Study(spark, data_dir))
 
 
 def keep_vocabulary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary genres per wide-indicator bucket with their occurrences."""
     study = Study(spark, data_dir)
     return _keep_vocabulary_terms(_merged_variants(study), study.vocab).select("bucket", "genre", "n")
 
 
 def fill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vocabulary genre in every wide-indicator bucket, 0 where never seen."""
     study = Study(spark, data_dir)
     kept = _keep_vocabulary_terms(_merged_variants(study), study.vocab)
     return _fill_vocabulary(kept, study.vocab, study.wide_buckets)
 
 
 def entity_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre occurrences per area over its first nine chart pages."""
     return Study(spark, data_dir).entity_genres
 
 
 def unmatched_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised tags outside the vocabulary, with occurrences and areas."""
     study = Study(spark, data_dir)
     return tags.unmatched_tag_frequency(study.occurrences, study.vocab)
 
 
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw spellings of every matched genre and their occurrences."""
     study = Study(spark, data_dir)
     return tags.tag_spelling_variants(study.occurrences, study.vocab)
 
 
 def vocabulary_coverage_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wide-indicator bucket: occurrences, vocabulary matches, placeholders, coverage."""
     study = Study(spark, data_dir)
     return tags.vocabulary_coverage(study.occurrences, study.wide_buckets, study.vocab)
 
@@ -273,18 +299,22 @@ def vocabulary_coverage_by_bucket(spark: SparkSession, data_dir: str) -> DataFra
 # Ranking and bucketing.
 
 def rank_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas ranked by wide indicator value, ties by name."""
     return rank_entities(Study(spark, data_dir).wide_values)
 
 
 def assign_buckets_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas cut into 15 runs of floor(n/15) by wide indicator value, the last taking the rest."""
     return assign_buckets(rank_entities(Study(spark, data_dir).wide_values), BUCKETS, "floor")
 
 
 def assign_buckets_ceil(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas cut into runs of ceil(n/15) by wide indicator value."""
     return assign_buckets(rank_entities(Study(spark, data_dir).wide_values), BUCKETS, "ceil")
 
 
 def bucket_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds, width and size of each wide-indicator bucket."""
     return bucket_ranges(Study(spark, data_dir).wide_buckets)
 
 
@@ -315,19 +345,23 @@ def panel_indicator_genre_profile(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def wide_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 genres by share in each of the five wide-indicator tiers."""
     return tiers.tier_comparison(Study(spark, data_dir).wide_profile)
 
 
 def panel_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 genres by share in each of the five panel-rate tiers."""
     return tiers.tier_comparison(Study(spark, data_dir).panel_profile)
 
 
 def wide_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre-by-tier shares of the genres in any wide-indicator tier's top 10."""
     study = Study(spark, data_dir)
     return tiers.share_matrix(study.ranked_genres(study.wide_profile))
 
 
 def panel_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre-by-tier shares of the genres in any panel-rate tier's top 10."""
     study = Study(spark, data_dir)
     return tiers.share_matrix(study.ranked_genres(study.panel_profile))
 
@@ -351,32 +385,39 @@ def read_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre occurrences summed over three adjacent wide-indicator buckets."""
     return tiers.rollup_tiers(Study(spark, data_dir).wide_profile)
 
 
 def tier_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value range of each wide-indicator tier."""
     return tiers.tier_ranges(bucket_ranges(Study(spark, data_dir).wide_buckets))
 
 
 def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre occurrences per wide-indicator tier, the denominator of shares."""
     return tiers.tier_totals(tiers.rollup_tiers(Study(spark, data_dir).wide_profile))
 
 
 def tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every genre in every wide-indicator tier."""
     return tiers.tier_shares(tiers.rollup_tiers(Study(spark, data_dir).wide_profile))
 
 
 def rank_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres ranked by count within each wide-indicator tier."""
     study = Study(spark, data_dir)
     return study.ranked_genres(study.wide_profile)
 
 
 def top_genre_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres in the top 10 of any wide-indicator tier."""
     study = Study(spark, data_dir)
     return tiers.top_genre_union(study.ranked_genres(study.wide_profile), MATRIX_TOP)
 
 
 def tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legend labels naming each wide-indicator tier's value range."""
     ranges = tiers.tier_ranges(bucket_ranges(Study(spark, data_dir).wide_buckets))
     return tiers.tier_labels(ranges)
 
@@ -388,14 +429,17 @@ def panel_tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct genres and occurrences per wide-indicator tier."""
     return tiers.tier_diversity(tiers.rollup_tiers(Study(spark, data_dir).wide_profile))
 
 
 def tier_exclusive_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres heard in exactly one wide-indicator tier."""
     return tiers.tier_exclusive_genres(tiers.rollup_tiers(Study(spark, data_dir).wide_profile))
 
 
 def genre_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank and share of each genre in the lowest and highest wide-indicator tier."""
     study = Study(spark, data_dir)
     return tiers.genre_rank_shift(study.ranked_genres(study.wide_profile))
 
@@ -431,20 +475,24 @@ def panel_genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 # Acquisition plans and restarts.
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart pages 1 to 9 to request for every area with a wide indicator value."""
     return acquisition.page_request_plan(Study(spark, data_dir).wide_values.select("entity"))
 
 
 def pending_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned chart pages still without a valid fetch, with fetches tried."""
     study = Study(spark, data_dir)
     plan = acquisition.page_request_plan(study.wide_values.select("entity"))
     return acquisition.pending_page_requests(plan, study.table("chart_pages"))
 
 
 def item_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct track requests needed by the first nine chart pages."""
     return acquisition.item_request_plan(Study(spark, data_dir).chart_rows)
 
 
 def pending_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned track requests still without a usable lookup, with lookups tried."""
     study = Study(spark, data_dir)
     plan = acquisition.item_request_plan(study.chart_rows)
     return acquisition.pending_item_requests(plan, study.table("track_lookups"))
@@ -453,11 +501,13 @@ def pending_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation.
 
 def entity_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area names found only among indicator areas or only among charted areas."""
     study = Study(spark, data_dir)
     return quality.entity_match_report(study.wide_values, study.limited_rows)
 
 
 def track_reach_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per track request key: chart rows, areas and buckets charting it."""
     study = Study(spark, data_dir)
     return quality.track_reach_by_bucket(study.limited_rows, study.wide_buckets)
 
@@ -465,16 +515,19 @@ def track_reach_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses.
 
 def wide_genre_indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, Pearson's r between its area share and the wide indicator."""
     study = Study(spark, data_dir)
     return analysis.genre_indicator_correlation(study.entity_genres, study.wide_values)
 
 
 def panel_genre_indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, Pearson's r between its area share and the 2017 panel rate."""
     study = Study(spark, data_dir)
     return analysis.genre_indicator_correlation(study.entity_genres, study.panel_values)
 
 
 def joint_indicator_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre shares in the cells of a two-by-two split of areas by both indicators."""
     study = Study(spark, data_dir)
     return analysis.joint_indicator_profile(study.entity_genres,
                                             bucket_entities(study.wide_values, k=2),
@@ -482,14 +535,17 @@ def joint_indicator_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent genres of every charted area."""
     return analysis.entity_top_genres(Study(spark, data_dir).entity_genres, k=3)
 
 
 def approx_bucket_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate cut values splitting the wide indicator into 15 equal-count ranges."""
     return analysis.approx_bucket_bounds(Study(spark, data_dir).wide_values, k=BUCKETS)
 
 
 def approx_distinct_tags_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct normalised tags per wide-indicator tier."""
     rows = Study(spark, data_dir).bucketed_occurrences()
     rows = rows.withColumn("tier", tiers.tier_of(F.col("bucket")))
     return (analysis.approx_distinct_per_group(rows, "tier", "norm", rsd=0.01)
@@ -497,16 +553,19 @@ def approx_distinct_tags_per_tier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_tags_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised tags holding at least 1% of a bucket's tag occurrences."""
     rows = Study(spark, data_dir).bucketed_occurrences()
     return analysis.heavy_hitters(rows, "bucket", "norm", phi=0.01)
 
 
 def genre_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tracks carrying each pair of vocabulary genres together."""
     study = Study(spark, data_dir)
     return graph.genre_cooccurrence_pairs(study.catalog, study.vocab)
 
 
 def genre_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre families: connected genres often tagged together (5+ tracks)."""
     study = Study(spark, data_dir)
     pairs = graph.genre_cooccurrence_pairs(study.catalog, study.vocab)
     return graph.genre_cooccurrence_components(pairs, min_items=5)
