@@ -47,28 +47,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# The response logs carry large JSON bodies whose parsing dominates a job.  Their id column
-# is the key to spread them on when a scan yields too few splits to use every core.
-LOG_IDS = {"chart_pages": "fetch_id", "track_lookups": "lookup_id"}
+# The response logs carry large JSON bodies whose parsing dominates a job.
+LOG_TABLES = {"chart_pages", "track_lookups"}
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` over all cores if its scan has fewer splits.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` evenly over all cores if its scan has fewer splits.
 
     A log stored as one large row group scans in a single task; spreading it lets the JSON
-    parsing run on every core.  Copies of one id stay together.  With enough splits, as on
-    large inputs, nothing changes.
+    parsing run on every core.  Round-robin dealing balances rows whatever their keys, so a
+    fetch delivered thousands of times does not load one task; Spark sorts rows before
+    dealing, which keeps a retried task's output the same.  With enough splits, as on large
+    inputs, nothing changes.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism, key)
+    return df.repartition(parallelism)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``data_dir`` with its declared schema."""
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df, LOG_IDS[name]) if name in LOG_IDS else df
+    return spread(df) if name in LOG_TABLES else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
