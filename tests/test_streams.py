@@ -123,3 +123,30 @@ def test_monitor_resumes_without_doubling(spark, data_dir, scratch_dir):
     got = {r.window_start: r.fetches for r in snapshots.read_latest(spark, table).collect()}
     once = pages.dropDuplicates(["fetch_id"]).groupBy(F.date_trunc("hour", "fetched_at").alias("h")).count()
     assert got == {r.h: r["count"] for r in once.collect()}
+
+
+def test_bounded_dedup_matches_exact_in_landing_order(spark, data_dir, scratch_dir):
+    from chartscope.streaming import snapshots
+    from chartscope.streaming.monitors import fetch_health, run_to_snapshots
+    pages = read_table(spark, data_dir, "chart_pages")
+    # Three files in landing order; a window over this small test table is fine.
+    ordered = pages.withColumn("_part", F.ntile(3).over(Window.orderBy("landed_at", "fetch_id")))
+    parts = [ordered.where(F.col("_part") == i).drop("_part") for i in (1, 2, 3)]
+    source = f"{scratch_dir}/source"
+    table, checkpoint = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+
+    def run():
+        stream = (spark.readStream.schema(TABLE_SCHEMAS["chart_pages"]).option("maxFilesPerTrigger", 1)
+                  .parquet(source))
+        run_to_snapshots(fetch_health(stream, dedup_horizon="1 day"), table, checkpoint).awaitTermination()
+
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(source)
+        run()
+    # The first file delivered again at the end: its copies carry old landing times.
+    parts[0].coalesce(1).write.mode("append").parquet(source)
+    run()
+    got = {r.window_start: (r.fetches, r.valid) for r in snapshots.read_latest(spark, table).collect()}
+    expected = {r.window_start: (r.fetches, r.valid)
+                for r in jobs.fetch_health_stream(spark, data_dir).collect()}
+    assert got == expected
