@@ -77,7 +77,9 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[str], tuple[int, str]]
     """Resolve every request's ``url`` with ``fetch`` on the executors; one log row each.
 
     ``fetch`` returns (HTTP status, body text) and must be safe to repeat, since Spark may
-    rerun a task; credentials belong inside it, never in a column.  A failure becomes a row
+    rerun a task; credentials belong inside it, never in a column.  It is shipped to the
+    executors with the task, so it must be importable there (ship its package with
+    ``--py-files``) or be a closure, which is serialised by value.  A failure becomes a row
     with status -1 and the error text as body, so one bad request cannot fail the job.  The
     number of partitions bounds the number of concurrent requests.
     """
