@@ -6,6 +6,8 @@ Parquet scan prune every column that a job does not use.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,8 +76,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one raw table as a stream of its files, oldest file first."""
-    return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir.rstrip("/")))
+    """Read one raw table as a stream of its files, oldest file first.
+
+    The table is either a folder ``<name>.parquet/`` of part files, to which new files are
+    added, or a single file ``<name>.parquet`` inside ``data_dir``.
+    """
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    folder = table_path(data_dir, name)
+    if "://" not in folder and Path(folder).is_dir():
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

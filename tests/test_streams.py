@@ -150,3 +150,15 @@ def test_bounded_dedup_matches_exact_in_landing_order(spark, data_dir, scratch_d
     expected = {r.window_start: (r.fetches, r.valid)
                 for r in jobs.fetch_health_stream(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_stream_reads_a_table_folder(spark, data_dir, scratch_dir):
+    from chartscope.sources.tables import stream_table
+    from chartscope.streaming import snapshots
+    from chartscope.streaming.monitors import fetch_health, run_to_snapshots
+    pages = read_table(spark, data_dir, "chart_pages")
+    pages.repartition(3).write.parquet(f"{scratch_dir}/data/chart_pages.parquet")
+    stream = stream_table(spark, f"{scratch_dir}/data", "chart_pages")
+    run_to_snapshots(fetch_health(stream), f"{scratch_dir}/t", f"{scratch_dir}/c").awaitTermination()
+    got = sum(r.fetches for r in snapshots.read_latest(spark, f"{scratch_dir}/t").collect())
+    assert got == pages.select("fetch_id").distinct().count()
