@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartscope.session import materialize
-
 from chartscope.config import BUCKETS
+from chartscope.session import materialize
 
 
 def entity_shares(genre_counts: DataFrame) -> DataFrame:
@@ -24,8 +23,8 @@ def entity_shares(genre_counts: DataFrame) -> DataFrame:
 def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> DataFrame:
     """Per genre, Pearson's r between its zero-filled share and the area's value.
 
-    Areas are those with a value and at least one genre.  With y the value, x the share and
-    N areas, the centred sums are
+    Areas are those with a value and at least one genre.  With y the value, x the share, N
+    areas and m of them hearing the genre, the centred sums are
       Sxy = sum_present x (y - mean_y)          (absent cells have x = 0)
       Sxx = sum_present (x - mean_x)^2 + (N - m) mean_x^2
       Syy = sum_all (y - mean_y)^2

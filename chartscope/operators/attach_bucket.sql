@@ -41,7 +41,7 @@ enriched AS (
     WHERE c.item_id <> ''
     UNION ALL
     SELECT c.entity, c.page, c.pos, c.item_id, c.artist, c.title, coalesce(n.tags, ['---']) AS tags
-    FROM chart c LEFT JOIN catalog n ON n.item_id IS NULL AND n.artist = c.artist AND n.title = c.title
+    FROM chart c LEFT JOIN catalog n ON n.item_id IS NULL AND n.artist IS NOT DISTINCT FROM c.artist AND n.title IS NOT DISTINCT FROM c.title
     WHERE c.item_id = ''
 ),
 index_fields AS (

@@ -95,9 +95,15 @@ def lookup_by_id(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def lookup_by_name(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Chart rows without an id, with the tags of their exact artist and title."""
+    """Chart rows without an id, with the tags of their exact artist and title.
+
+    A missing artist or title matches a lookup that was made without one, as that lookup
+    is the request the row asked for.
+    """
     no_id = rows.where(F.col("item_id") == "")
-    return (no_id.join(_name_catalog(catalog), ["artist", "title"], "left")
+    cat = _name_catalog(catalog).select(F.col("artist").alias("_artist"), F.col("title").alias("_title"), "tags")
+    cond = no_id["artist"].eqNullSafe(cat["_artist"]) & no_id["title"].eqNullSafe(cat["_title"])
+    return (no_id.join(cat, cond, "left")
             .select("entity", "page", "pos", "artist", "title", "tags"))
 
 
