@@ -55,6 +55,8 @@ def entity_genre_clusters(genre_counts: DataFrame, tiers_of_entities: DataFrame,
     the cluster; tier is null for areas without an indicator value.
     """
     vectors = share_vectors(genre_counts)
+    if vectors.isEmpty():
+        return vectors.sparkSession.createDataFrame([], "cluster int, tier int, areas bigint, pct double")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("entity", F.col("cluster").cast("int"))
     with_tier = clustered.join(tiers_of_entities.select("entity", "tier"), "entity", "left")
@@ -68,6 +70,8 @@ def indicator_from_genre_shares(genre_counts: DataFrame, values: DataFrame,
     """Fit a regularised linear model of the value on genre shares; predict held-out areas."""
     data = share_vectors(genre_counts).join(values.select("entity", F.col("value").alias("label")), "entity")
     data = data.withColumn("held_out", held_out(F.col("entity")))
+    if data.where(~F.col("held_out")).isEmpty():
+        return data.sparkSession.createDataFrame([], "entity string, value double, predicted double")
     model = LinearRegression(regParam=reg_param, elasticNetParam=elastic_net,
                              featuresCol="features", labelCol="label").fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))

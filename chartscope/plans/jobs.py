@@ -614,7 +614,8 @@ def item_tag_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_monitor(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
     out = new_output_dir(spark, name)
     monitors.run_to_snapshots(aggregate, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return snapshots.read_latest(spark, f"{out}/table")
+    table = snapshots.read_latest(spark, f"{out}/table")
+    return table if table is not None else spark.createDataFrame([], aggregate.schema)
 
 
 def hourly_genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

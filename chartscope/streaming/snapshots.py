@@ -7,23 +7,29 @@ so the result is the same whether or not a batch ran twice; readers take the hig
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot under ``path`` (older than batch ``before``), or None."""
+    """The newest snapshot under ``path`` (older than batch ``before``), or None.
+
+    Batch numbers come from the folder names, so an empty snapshot still counts.
+    """
     try:
         snapshots = spark.read.parquet(path)
     except AnalysisException:
         return None
+    batches = {int(m.group(1)) for f in snapshots.inputFiles()
+               if (m := re.search(r"/batch=([0-9]+)/", f))}
     if before is not None:
-        snapshots = snapshots.where(F.col("batch") < before)
-    latest = snapshots.select(F.max("batch")).first()[0]
-    if latest is None:
+        batches = {b for b in batches if b < before}
+    if not batches:
         return None
-    return snapshots.where(F.col("batch") == latest).drop("batch")
+    return snapshots.where(F.col("batch") == max(batches)).drop("batch")
 
 
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:

@@ -64,8 +64,15 @@ def read_chart_page_quarantine(spark: SparkSession, quarantine_path: str) -> Dat
     return None if failed is None else failed.dropDuplicates(["fetch_id"])
 
 
+CHART_PAGE_TABLE_SCHEMA = "entity string, page int, fetch_id bigint, fetched_at timestamp, tracks int"
+ITEM_TAG_TABLE_SCHEMA = "item_id string, artist string, title string, tags array<string>, lookup_id bigint"
+
+
 def read_chart_page_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current chart page table (empty before the first batch)."""
     table = read_latest(spark, table_path)
+    if table is None:
+        return spark.createDataFrame([], CHART_PAGE_TABLE_SCHEMA)
     return table.select("entity", "page", "fetch_id", "fetched_at", "tracks")
 
 
@@ -103,5 +110,8 @@ def upsert_item_tags(stream: DataFrame, table_path: str, checkpoint_path: str,
 
 
 def read_item_tag_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current tag catalog (empty before the first batch)."""
     table = read_latest(spark, table_path)
+    if table is None:
+        return spark.createDataFrame([], ITEM_TAG_TABLE_SCHEMA)
     return table.select(*ITEM_KEY, tags_or_placeholder(F.col("tags")).alias("tags"), "lookup_id")
