@@ -93,3 +93,25 @@ def test_report_lines_follow_vocabulary_order(spark, data_dir, expected):
         assert ":" not in rows[0][1]
         genres = [t.rsplit(":", 1)[0] for _, t in rows[1:]]
         assert genres == sorted(genres, key=lambda g: order[g])
+
+
+def test_report_files_one_per_bucket_in_line_order(spark, data_dir, scratch_dir):
+    from pathlib import Path
+
+    from chartscope.operators.vocabulary import vocabulary_order
+    from chartscope.sources import reports
+    from chartscope.sources.tables import read_table
+    study = jobs.Study(spark, data_dir)
+    lines = reports.report_lines(study.wide_profile, vocabulary_order(read_table(spark, data_dir, "genre_lines")))
+    path = f"{scratch_dir}/reports"
+    reports.write_bucket_reports(lines, path)
+    expected = {}
+    for r in lines.collect():
+        expected.setdefault(r.bucket, []).append((r.line_no, r.text))
+    folders = sorted(Path(path).glob("bucket=*"))
+    assert {int(f.name.split("=")[1]) for f in folders} == set(expected)
+    for folder in folders:
+        files = [f for f in folder.iterdir() if f.name.startswith("part-")]
+        assert len(files) == 1
+        text = files[0].read_text(encoding="utf-8").splitlines()
+        assert text == [t for _, t in sorted(expected[int(folder.name.split("=")[1])])]
