@@ -38,8 +38,7 @@ def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> D
     syy = areas.select(F.sum((F.col("value") - mean_y) ** 2)).scalar()
     per_genre = (shares.groupBy("genre")
                  .agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x")))
-    # One row per genre: bounded by the vocabulary size.
-    centred = (shares.join(F.broadcast(per_genre), "genre")
+    centred = (shares.join(per_genre, "genre")
                .withColumn("mean_x", F.col("sum_x") / n_areas))
     sums = centred.groupBy("genre", "entities", "mean_x").agg(
         F.sum(F.col("share") * (F.col("value") - mean_y)).alias("Sxy"),

@@ -27,7 +27,7 @@ def share_vectors(genre_counts: DataFrame) -> DataFrame:
     genres = shares.select("genre").distinct()
     slots = genres.select("genre", (F.row_number().over(Window.orderBy("genre")) - 1).alias("slot"))
     width = genres.select(F.count("*")).scalar()
-    indexed = shares.join(F.broadcast(slots), "genre")
+    indexed = shares.join(slots, "genre")
     per_entity = (indexed.groupBy("entity")
                   .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("m"))
                   .withColumn("width", width))
@@ -93,7 +93,7 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     mean_y = areas.select(F.avg("value")).scalar()
     syy = areas.select(F.sum((F.col("value") - mean_y) ** 2)).scalar()
     per_genre = shares.groupBy("genre").agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x"))
-    sxx_terms = (shares.join(F.broadcast(per_genre), "genre")
+    sxx_terms = (shares.join(per_genre, "genre")
                  .withColumn("mean_x", F.col("sum_x") / n_areas)
                  .groupBy("genre", "entities", "mean_x")
                  .agg(F.sum((F.col("share") - F.col("mean_x")) ** 2).alias("sxx_present")))
@@ -113,12 +113,12 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     cross = (shares.select("entity", "genre", "share").join(permuted, "entity")
              .groupBy("genre", "b")
              .agg(F.sum(F.col("share") * (F.col("perm_value") - mean_y)).alias("sxy")))
-    r = (cross.join(F.broadcast(sxx), "genre")
+    r = (cross.join(sxx, "genre")
          .select("genre", "entities", "b",
                  F.when((F.col("sxx") > 0) & (syy > 0), F.col("sxy") / F.sqrt(F.col("sxx") * syy)).alias("r")))
     observed = r.where(F.col("b") == 0).select("genre", "entities", F.col("r").alias("r_obs"))
     null_rounds = r.where(F.col("b") > 0).select("genre", "b", F.col("r").alias("r_b"))
-    exceed = (null_rounds.join(F.broadcast(observed), "genre")
+    exceed = (null_rounds.join(observed, "genre")
               .groupBy("genre").agg(F.count(F.when(F.abs("r_b") >= F.abs("r_obs") - 1e-12, True)).alias("hits")))
     return (observed.join(exceed, "genre", "left")
             .select("genre", "entities", F.col("r_obs").alias("r"),

@@ -54,7 +54,7 @@ def entity_genre_counts(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def unmatched_tag_frequency(occurrences: DataFrame, vocab: DataFrame) -> DataFrame:
     """Normalised tags that match no term, with occurrences and distinct areas."""
-    terms = F.broadcast(vocab.select(F.col("genre").alias("norm")))
+    terms = vocab.select(F.col("genre").alias("norm"))
     other = occurrences.join(terms, "norm", "left_anti")
     return other.groupBy("norm").agg(F.count("*").alias("n"),
                                      F.countDistinct("entity").alias("entities"))
@@ -68,7 +68,7 @@ def tag_spelling_variants(occurrences: DataFrame, vocab: DataFrame) -> DataFrame
 
 def vocabulary_coverage(occurrences: DataFrame, buckets: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per bucket: all occurrences, vocabulary matches, placeholders and their coverage."""
-    terms = F.broadcast(vocab.select(F.col("genre").alias("norm"), F.lit(True).alias("_term")))
+    terms = vocab.select(F.col("genre").alias("norm"), F.lit(True).alias("_term"))
     flagged = (occurrences.select("entity", "tag", "norm")
                .join(buckets.select("entity", "bucket"), "entity")
                .join(terms, "norm", "left"))

@@ -1,7 +1,9 @@
 """The controlled genre vocabulary and the steps that match tags against it.
 
-The vocabulary is a fixed list of a few hundred terms that does not grow with the data, so
-it is the one input that is always broadcast.
+The vocabulary is a controlled list of a few hundred terms.  Joins against it carry no
+broadcast hint: Spark broadcasts it after checking its size (from statistics when planning,
+and again from the measured shuffle output under adaptive execution), and falls back to a
+sort-merge join should a vocabulary ever be large.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def keep_vocabulary_terms(counts: DataFrame, vocab: DataFrame, norm_col: str = "
 
     A semi join, so a term listed several times never multiplies counts.
     """
-    terms = F.broadcast(vocab.select(F.col("genre").alias(norm_col)))
+    terms = vocab.select(F.col("genre").alias(norm_col))
     kept = counts.join(terms, norm_col, "left_semi")
     return kept.withColumnRenamed(norm_col, "genre")
 
