@@ -103,3 +103,13 @@ def fetch_responses(requests: DataFrame, fetch: Callable[[str], tuple[int, str]]
 
     spread = requests.repartition(parallelism) if parallelism else requests
     return spread.mapInPandas(resolve, out_schema)
+
+
+def fetch_to_log(requests: DataFrame, fetch: Callable[[str], tuple[int, str]], log_path: str,
+                 parallelism: int | None = None) -> None:
+    """Fetch every request and append the responses to the response log at ``log_path``.
+
+    Evaluating the DataFrame of ``fetch_responses`` calls the service each time, so the
+    responses are written once, here, and every later step reads the stored log.
+    """
+    fetch_responses(requests, fetch, parallelism).write.mode("append").parquet(log_path)

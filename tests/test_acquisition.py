@@ -76,3 +76,23 @@ def test_request_urls_escape_parameters(spark):
     plan = spark.createDataFrame([("new avalon, rep", 2)], "entity string, page int")
     url = acquisition.page_request_urls(plan, "https://svc.test/?c={entity}&p={page}&l={limit}").first().url
     assert url == "https://svc.test/?c=new%20avalon%2C%20rep&p=2&l=50"
+
+
+def test_fetch_to_log_calls_each_request_once(spark, scratch_dir):
+    # Made-up requests; the made-up service counts its calls in files under the scratch folder.
+    import os
+    calls = f"{scratch_dir}/calls"
+    os.makedirs(calls)
+    requests = spark.createDataFrame([(f"https://svc.test/item?i={i}",) for i in range(20)], "url string")
+
+    def fetch(url):
+        with open(f"{calls}/{url.rsplit('=', 1)[1]}", "a", encoding="utf-8") as handle:
+            handle.write("x")
+        return 200, url
+
+    log_path = f"{scratch_dir}/log"
+    acquisition.fetch_to_log(requests, fetch, log_path, parallelism=4)
+    stored = spark.read.parquet(log_path)
+    assert stored.count() == 20 and stored.where("status = 200").count() == 20
+    assert sorted(os.listdir(calls)) == sorted(str(i) for i in range(20))
+    assert all(open(f"{calls}/{name}").read() == "x" for name in os.listdir(calls))
