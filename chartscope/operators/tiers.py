@@ -36,6 +36,18 @@ def profile_ranges(profile: DataFrame) -> DataFrame:
     return profile.groupBy("bucket").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
+def bucket_shares(profile: DataFrame) -> DataFrame:
+    """Every genre's percentage of its bucket's genre occurrences, with the bucket bounds.
+
+    The bucket-level view behind the tier charts; a bucket holds at most one row per
+    vocabulary term, so the window per bucket is bounded.
+    """
+    rows = profile.where(F.col("genre").isNotNull() & (F.col("n") > 0))
+    total = F.sum("n").over(Window.partitionBy("bucket"))
+    return rows.select("bucket", "lo", "hi", "genre", "n",
+                       (F.col("n").cast("double") * 100 / total).alias("pct"))
+
+
 def tier_totals(tier_counts: DataFrame) -> DataFrame:
     """Total genre occurrences per tier: the denominator of shares."""
     return tier_counts.groupBy("tier").agg(F.sum("n").alias("total"))

@@ -444,6 +444,11 @@ def genre_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.genre_rank_shift(study.ranked_genres(study.wide_profile))
 
 
+def bucket_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every genre in every wide-indicator bucket, with the bucket's bounds."""
+    return tiers.bucket_shares(Study(spark, data_dir).wide_profile)
+
+
 def genre_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each genre's share moves from the lowest to the highest wide-indicator tier."""
     study = Study(spark, data_dir)

@@ -289,3 +289,15 @@ def test_genre_share_trend(spark, data_dir, ctx):
         slope = sum((t - mean_t) * p for t, p in zip(tiers, pcts)) / stt
         assert approx(got[g].slope, slope, 1e-7)
         assert approx(got[g].pct_lowest_tier, pcts[0]) and approx(got[g].pct_highest_tier, pcts[-1])
+
+
+def test_bucket_genre_shares(spark, data_dir, ctx):
+    prof = ctx["profile"]
+    totals = Counter()
+    for (b, g), (_, _, n) in prof.items():
+        if g is not None:
+            totals[b] += n
+    expected = {(b, g): (lo, hi, n, n * 100 / totals[b]) for (b, g), (lo, hi, n) in prof.items() if g is not None}
+    got = {(r.bucket, r.genre): (r.lo, r.hi, r.n, r.pct) for r in jobs.bucket_genre_shares(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][:3] == expected[k][:3] and approx(got[k][3], expected[k][3]) for k in got)
