@@ -1,8 +1,8 @@
 """A table kept as one folder per committed micro-batch.
 
 ``foreachBatch`` writes the whole merged table of micro-batch N to ``path/batch=N``.  A
-replayed batch rewrites its own folder from the same input and the same previous snapshot,
-so the result is the same whether or not a batch ran twice; readers take the highest batch.
+replayed batch has the same input and the same previous snapshot, so a committed snapshot
+is kept and an unfinished one is written again; readers take the highest batch.
 """
 
 from __future__ import annotations
@@ -32,9 +32,25 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None) -> Da
     return snapshots.where(F.col("batch") == max(batches)).drop("batch")
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` finished (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or, on a replay, rewrite) the snapshot of micro-batch ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Write the snapshot of micro-batch ``batch_id``.
+
+    A replayed batch computes the same snapshot, so a committed one is kept as it is; only
+    an unfinished attempt of this same batch is replaced.
+    """
+    folder = f"{path}/batch={batch_id}"
+    if _committed(df.sparkSession, folder):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame | None:
