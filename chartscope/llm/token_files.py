@@ -31,20 +31,41 @@ NO_ID = np.iinfo(np.int64).min  # stands for a missing document id in a part's f
 
 
 class LibraryEncoder:
-    """Ids of a tokenizer file as packed integers, through a memory of pieces."""
+    """Ids of a byte-level tokenizer file as packed integers, through a memory of pieces."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self.code = "H" if self.width == 2 else "I"
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # In these vocabularies each character of a token stands for one byte.
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.ids = PieceMemory(self._encode).ids
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [array(self.code, x.ids).tobytes() for x in encoded]
+        """Pieces between blank and visible characters are encoded many at a time."""
+        out: list[bytes] = [b""] * len(parts)
+        joins = [part[0] in " \n" and not part[-1].isspace() for part in parts]
+        alone = [i for i, join in enumerate(joins) if not join]
+        for i, x in zip(alone, self._library([parts[i] for i in alone])):
+            out[i] = array(self.code, x).tobytes()
+        joined = [i for i, join in enumerate(joins) if join]
+        runs = [joined[at:at + 500] for at in range(0, len(joined), 500)]
+        for run, ids in zip(runs, self._library(["".join(parts[i] for i in run) for run in runs])):
+            packed = array(self.code, ids).tobytes()
+            sizes = [len(parts[i].encode("utf-8", "replace")) for i in run]
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(sizes)) + 1
+            ends = (ends * self.width).tolist()
+            for i, start, stop in zip(run, [0, *ends], ends):
+                out[i] = packed[start:stop]
+        return out
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
