@@ -54,14 +54,16 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 def sample_per_group(df: DataFrame, group: str, key: str, per_group: int) -> DataFrame:
     """About ``per_group`` rows of every value of ``group``, chosen by a hash of ``key``.
 
-    The share to take follows from one count per group, so the size of the sample is
-    bounded whatever the size of ``df``, and the same rows are taken every time.
+    ``group`` has few values, such as languages or labels.  One count of each gives the share
+    to take, so the sample is bounded whatever the size of ``df``, rows are picked where they
+    are read, and the same ones are taken every time.
     """
-    sizes = df.groupBy(group).agg(F.count("*").alias("group_rows"))
-    share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1e6
-    return (df.join(sizes, group)
-            .where(share < F.lit(float(per_group)) / F.col("group_rows"))
-            .drop("group_rows"))
+    counts = df.where(F.col(group).isNotNull()).groupBy(group).count().collect()
+    if not counts:
+        return df.limit(0)
+    shares = F.create_map(*(F.lit(x) for row in counts for x in (row[group], per_group / row["count"])))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1e6
+    return df.where(draw < shares[F.col(group)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from chartscope.llm.corpus import read_table
 from chartscope.session import new_output_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk instead of in memory; a task closes its store, and frees the local copy, as soon
+# as the state is in the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 FINGERPRINTS = "digest binary, doc_id long, file string, row long"
 
 
@@ -41,8 +46,9 @@ def update_groups(spark: SparkSession, landing: str, state: str, groups: str) ->
     ``state`` is the stream's checkpoint.  A batch that is repeated after a failure writes its
     folder again; since a group only grows, its largest row is its latest.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = (spark.readStream.schema(FINGERPRINTS).parquet(landing).groupBy("digest")
                 .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "file", "row")).alias("keeper")))
@@ -51,7 +57,8 @@ def update_groups(spark: SparkSession, landing: str, state: str, groups: str) ->
          .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{groups}/batch={batch}"))
          .start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def differing_contents(docs: DataFrame) -> DataFrame:
