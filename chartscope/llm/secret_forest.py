@@ -14,9 +14,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartscope.llm.corpus import stored
+
 LEAST_LENGTH = 16
-# The word before, what stands between it and the string, the string, and the word after.
-FINDING = r"(?:([^\s\"'=:|]{1,40})([\s\"'=:]{1,8}))?([^\s\"'=:|]{%d,})(?:[\"'\s]{1,3}([^\s\"'=:|]{1,40}))?" % LEAST_LENGTH
+# The word before, what stands between it and the string, the string, and the word after.  Each
+# part takes all it can at once and starts where a word starts, so a text is read in one go.
+PLAIN = r"[^\s\"'=:|]"
+FINDING = (rf"(?<!{PLAIN})(?:({PLAIN}{{1,40}}+)([\s\"'=:]{{1,8}}+))?({PLAIN}{{{LEAST_LENGTH},}}+)"
+           rf"(?:[\"'\s]{{1,3}}+({PLAIN}{{1,40}}))?")
 CREDENTIAL_NAMES = r"(?i)(token|secret|passw|pwd|credential|auth|api.?key|access.?key|private)"
 FEATURES = ["length", "changes", "digits", "distinct", "triples", "path_depth", "path_test",
             "named", "assigned", "before_triples", "after_triples"]
@@ -46,9 +51,9 @@ def common_triples(labelled: DataFrame, most: int = 400) -> list[str]:
 
 
 def with_features(found: DataFrame, triples: list[str]) -> DataFrame:
-    known = F.array(*map(F.lit, triples)).cast("array<string>")
-    share = lambda text: F.coalesce(
-        F.size(F.array_intersect(_triples(text), known)) / F.nullif(F.size(F.array_distinct(_triples(text))), F.lit(0)), F.lit(0.0))
+    known = F.lit(" ".join(triples))  # a triple has no blank, so it matches only as a whole
+    share = lambda text: (F.size(F.filter(_triples(text), lambda triple: F.contains(known, triple)))
+                          / F.greatest(F.length(text) - 2, F.lit(1)))
     text, size = F.col("candidate"), F.length("candidate")
     path = F.coalesce("path", F.lit(""))
     return found.withColumns({
@@ -80,7 +85,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") ->
 
     Without any labelled finding nothing is known to be harmless, so every candidate counts.
     """
-    found = findings(docs, path)
+    found = stored(findings(docs, path), "findings")
     if labelled.select("secret").distinct().count() < 2:
         return found.select("doc_id", "candidate", F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
     triples = common_triples(labelled)
