@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.llm.components import connected_components
@@ -72,7 +72,7 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     band = together * (1 - least) / (1 + least)
     if abs(len(a) - len(b)) > band:
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a, b, return_indices=True)
     order = np.argsort(i)
     i, j = i[order], j[order]
     j = j[np.abs(i - j) <= band]
@@ -89,32 +89,33 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return matched / (together - matched)
 
 
+def _words_of(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Position and word hashes of every text that has words."""
+    for start, stop in slices(texts, 1_000_000):
+        hashes, counts = word_hashes([t.encode("utf-8", "replace") for t in texts[start:stop]])
+        for i, words in enumerate(np.split(hashes, np.cumsum(counts)[:-1]), start):
+            if len(words):
+                yield i, words
+
+
 def text_sketches(docs: DataFrame, count: int, minima: int) -> DataFrame:
-    """Per row with words: doc_id, content (its exact sequence of words), labels, sketches."""
-    ship_package(docs.sparkSession)
+    """Per row with words: doc_id, content (a hash of its exact sequence of words), sketches."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-            for start, stop in slices(texts, 1_000_000):
-                hashes, counts = word_hashes([t.encode("utf-8", "replace") for t in texts[start:stop]])
-                rows = []
-                for doc_id, words in zip(ids[start:stop], np.split(hashes, np.cumsum(counts)[:-1])):
-                    if len(words):
-                        labels = labelled_shingles(words)
-                        place = np.arange(1, len(words) + 1, dtype=np.uint64)
-                        content = [int(mix(words ^ mix(place * np.uint64(s))).sum()) - (1 << 63) for s in (3, 5)]
-                        rows.append((doc_id, content, labels.tobytes(),
-                                     order_sketches(labels, count, minima).view(np.int64)))
-                yield pd.DataFrame(rows, columns=["doc_id", "content", "labels", "sketches"])
-
-    rows = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(sketch, "doc_id long, content array<long>, labels binary, sketches array<long>")
-
-
-def near_duplicate_links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified links (src, dst) between ``texts`` (doc_id, labels, sketches), distinct contents.
+            ids, rows = batch["doc_id"].tolist(), []
+            for i, words in _words_of(batch["text"].tolist()):
+                place = np.arange(1, len(words) + 1, dtype=np.uint64)
+                content = b"".join(mix(words ^ mix(place * np.uint64(s))).sum().tobytes() for s in (3, 5))
+                sketches = order_sketches(labelled_shingles(words), count, minima)
+                rows.append((ids[i], content, sketches.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "content", "sketches"])
+
+    return docs.mapInPandas(sketch, "doc_id long, content binary, sketches array<long>")
+
+
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (src, dst) to compare among ``texts`` (doc_id, sketches) of distinct contents.
 
     Texts with a common sketch are compared with one of them, the text whose sketches are
     shared most.  In a family of copies that is the text closest to all others.  Two texts that
@@ -125,21 +126,35 @@ def near_duplicate_links(texts: DataFrame, similarity: float) -> DataFrame:
     groups = slim.groupBy("place", "sketch").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(slim.join(groups, ["place", "sketch"]), "shared-sketches")
     fame = shared.groupBy("doc_id").agg(F.sum("members").alias("fame"))
-    known = shared.join(fame, "doc_id")
-    centres = known.groupBy("place", "sketch").agg(
+    centres = shared.join(fame, "doc_id").groupBy("place", "sketch").agg(
         F.max_by("doc_id", F.struct("fame", -F.col("doc_id"))).alias("centre"))
-    pairs = (shared.join(centres, ["place", "sketch"]).where("doc_id != centre")
-             .select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
+    return (shared.join(centres, ["place", "sketch"]).where("doc_id != centre")
+            .select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
+
+
+def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose texts in ``docs`` align with at least ``similarity``.
+
+    Shingles travel as 32-bit hashes, and only those of the texts in a pair.
+    """
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["doc_id"].tolist()
+            yield pd.DataFrame([(ids[i], labelled_shingles(words).astype(np.uint32).tobytes())
+                                for i, words in _words_of(batch["text"].tolist())], columns=["doc_id", "labels"])
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            good = [alignment_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64),
+            good = [alignment_similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32),
                                          similarity) >= similarity for a, b in zip(batch["a"], batch["b"])]
             yield batch.loc[good, ["src", "dst"]]
 
-    left = texts.select(F.col("doc_id").alias("src"), F.col("labels").alias("a"))
-    right = texts.select(F.col("doc_id").alias("dst"), F.col("labels").alias("b"))
-    return pairs.join(left, "src").join(right, "dst").mapInPandas(verify, "src long, dst long")
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    labels = stored(docs.join(named, "doc_id", "left_semi").mapInPandas(label, "doc_id long, labels binary"), "shingles")
+    return (pairs.join(labels.withColumnsRenamed({"doc_id": "src", "labels": "a"}), "src")
+            .join(labels.withColumnsRenamed({"doc_id": "dst", "labels": "b"}), "dst")
+            .mapInPandas(verify, "src long, dst long"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, count: int = 24,
@@ -151,19 +166,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, coun
     texts are near duplicates of nothing.  Rows without an id are left out; rows that repeat an
     id count once, and any of their texts can link it.
     """
-    sketched = stored(text_sketches(docs, count, minima), "order-sketches")
+    ship_package(docs.sparkSession)
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    sketched = stored(text_sketches(texts, count, minima), "order-sketches")
     first = sketched.groupBy("content").agg(F.min("doc_id").alias("src"))
-    copies = sketched.select("doc_id", "content").join(first, "content").where("doc_id != src").select("src", F.col("doc_id").alias("dst"))
-    one_each = (sketched.join(first.withColumnRenamed("src", "doc_id"), ["content", "doc_id"])
-                .select("doc_id", "labels", "sketches"))
-    links = near_duplicate_links(one_each, similarity)
-    classes = connected_components(copies.unionByName(links))
-    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    copies = (sketched.select("doc_id", "content").join(first, "content").where("doc_id != src")
+              .select("src", F.col("doc_id").alias("dst")))
+    one_each = sketched.join(first.withColumnRenamed("src", "doc_id"), ["content", "doc_id"])
+    pairs = stored(candidate_pairs(one_each), "near-pairs")
+    classes = connected_components(copies.unionByName(verified_links(texts, pairs, similarity)))
+    return (texts.select("doc_id").distinct()
             .join(classes.withColumnsRenamed({"node": "doc_id", "label": "class_id"}), "doc_id", "left")
             .withColumn("class_id", F.coalesce("class_id", "doc_id"))
             .withColumn("kept", F.col("class_id") == F.col("doc_id")))
 
 
-def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
