@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartscope.llm.corpus import read_table, ship_package, tokenizer_file
+from chartscope.llm.corpus import read_table, ship_package, slices, tokenizer_file
 from chartscope.llm.hashindex import HashIndex
 from chartscope.llm.pieces import PieceMemory
 
@@ -171,9 +171,11 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = _coder(name)
         for batch in batches:
-            ids = coder.encode(batch["text"].tolist())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
-                                "decoded": [coder.decode(x) for x in ids]})
+            texts = batch["text"].tolist()
+            for start, stop in slices(texts):
+                ids = coder.encode(texts[start:stop])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:stop].to_numpy(), "ids": ids,
+                                    "decoded": [coder.decode(x) for x in ids]})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(encode, "doc_id long, ids binary, decoded binary")

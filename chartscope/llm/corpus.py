@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartscope.session import new_output_dir
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 _shipped: set[str] = set()
 
 

@@ -143,7 +143,7 @@ def _expected_counts(edges: np.ndarray, sizes: np.ndarray, weight: np.ndarray,
 class LanguageScorer:
     """Scores texts; remembers the scores of the tokens between white space."""
 
-    def __init__(self, pieces: list[str], chances: np.ndarray, limit: int = 500_000):
+    def __init__(self, pieces: list[str], chances: np.ndarray, limit: int = 250_000):
         self.lattice, self.chances, self.limit = PieceLattice(pieces), chances, limit
         self._forget()
 

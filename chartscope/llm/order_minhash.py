@@ -135,7 +135,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose texts in ``docs`` align with at least ``similarity``.
 
-    Shingles travel as 32-bit hashes, and only those of the texts in a pair.
+    Shingles travel as 32-bit hashes, and only those of the texts in a pair.  The texts are
+    picked by a merge join at every size, so that cost grows with the input alone.
     """
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +152,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float) -> Data
             yield batch.loc[good, ["src", "dst"]]
 
     named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    labels = stored(docs.join(named, "doc_id", "left_semi").mapInPandas(label, "doc_id long, labels binary"), "shingles")
+    labels = stored(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInPandas(label, "doc_id long, labels binary"), "shingles")
     return (pairs.join(labels.withColumnsRenamed({"doc_id": "src", "labels": "a"}), "src")
             .join(labels.withColumnsRenamed({"doc_id": "dst", "labels": "b"}), "dst")
             .mapInPandas(verify, "src long, dst long"))

@@ -20,7 +20,7 @@ PART = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 class PieceMemory:
     """Encodes texts with ``encode``, which turns new pieces into their ids as bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self.parts: dict[str, bytes] = {}
         self.after_blank: dict[str, bytes] = {}  # by the piece without its one leading blank
