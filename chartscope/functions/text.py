@@ -44,8 +44,12 @@ def is_blank(text: Column) -> Column:
 
 
 def normalize_tag(tag: Column) -> Column:
-    """The matching form of a tag: hyphens become spaces, then lower case; no trimming."""
-    return F.lower(F.translate(tag, "-", " "))
+    """The matching form of a tag: hyphens become spaces, then lower case; no trimming.
+
+    Each character maps to one character: two letters whose lower case depends on their
+    surroundings or takes two characters are replaced first.
+    """
+    return F.lower(F.translate(tag, "-\u0130\u03a3", " i\u03c3"))
 
 
 def remove_quotes(text: Column) -> Column:
@@ -70,14 +74,21 @@ def _strip_fraction_zeros(text: Column) -> Column:
 def plain_decimal(value: Column) -> Column:
     """Shortest round-tripping decimal text of a double, never in exponent notation.
 
-    Spark prints doubles outside [1e-3, 1e7) with an exponent; those go through an exact
-    decimal and lose their padding zeros.  Integral values keep one fractional zero.
+    Spark prints doubles outside [1e-3, 1e7) with an exponent; there the decimal point moves
+    within the printed digits, so none is lost.  Integral values keep one fractional zero.
     """
     text = value.cast("string")
-    exact = value.try_cast("decimal(38,18)").cast("string")
-    plain = _strip_fraction_zeros(exact)
-    plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
-    return F.when(text.rlike("[eE]") & exact.isNotNull(), plain).otherwise(text)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)E", 1), r"\.0$", "")
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.greatest(exponent + 1, F.lit(0))
+    fraction = F.substring(digits, whole + 1, F.length(digits))
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), whole), whole, "0"), F.lit("."),
+                     F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    shifted = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), shifted).otherwise(text)
 
 
 def rounded_label(value: Column, places: int = 3) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,25 +50,31 @@ def pending_item_requests(plan: DataFrame, lookups: DataFrame) -> DataFrame:
             .select("kind", *KEY, "n", F.coalesce("attempts", F.lit(0)).alias("attempts")))
 
 
+def _fill(template: str, **fields: Column) -> Column:
+    """``template`` with each {name} replaced by its value; everything else stays as it is."""
+    url = F.lit(template)
+    for name, value in fields.items():
+        url = F.replace(url, F.lit(f"{{{name}}}"), value.cast("string"))
+    return url
+
+
+def _percent_encoded(name: str) -> Column:
+    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+
+
 def page_request_urls(plan: DataFrame, url_template: str, page_size: int = 50) -> DataFrame:
     """Add ``url`` to page requests; the template has {entity}, {page} and {limit} fields.
 
     Parameters are percent-encoded with spaces as %20.
     """
-    entity = F.replace(F.url_encode("entity"), F.lit("+"), F.lit("%20"))
-    url = F.format_string(
-        url_template.replace("{entity}", "%1$s").replace("{page}", "%2$d").replace("{limit}", "%3$d"),
-        entity, F.col("page"), F.lit(page_size))
-    return plan.withColumn("url", url)
+    return plan.withColumn("url", _fill(url_template, entity=_percent_encoded("entity"),
+                                        page=F.col("page"), limit=F.lit(page_size)))
 
 
 def item_request_urls(plan: DataFrame, id_template: str, name_template: str) -> DataFrame:
     """Add ``url`` to track requests: by id ({item_id}) or by name ({artist}, {title})."""
-    def enc(col: str):
-        return F.replace(F.url_encode(col), F.lit("+"), F.lit("%20"))
-    by_id = F.format_string(id_template.replace("{item_id}", "%1$s"), enc("item_id"))
-    by_name = F.format_string(name_template.replace("{artist}", "%1$s").replace("{title}", "%2$s"),
-                              enc("artist"), enc("title"))
+    by_id = _fill(id_template, item_id=_percent_encoded("item_id"))
+    by_name = _fill(name_template, artist=_percent_encoded("artist"), title=_percent_encoded("title"))
     return plan.withColumn("url", F.when(F.col("kind") == "id", by_id).otherwise(by_name))
 
 

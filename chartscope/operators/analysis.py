@@ -28,7 +28,7 @@ def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> D
       Sxy = sum_present x (y - mean_y)          (absent cells have x = 0)
       Sxx = sum_present (x - mean_x)^2 + (N - m) mean_x^2
       Syy = sum_all (y - mean_y)^2
-    and r = Sxy / sqrt(Sxx Syy), null when either sum of squares is 0.
+    and r = Sxy / sqrt(Sxx Syy), null when all values or all shares are the same.
     """
     # The area-by-genre shares feed several aggregates; materialise them once.
     shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
@@ -36,15 +36,19 @@ def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> D
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()
     syy = areas.select(F.sum((F.col("value") - mean_y) ** 2)).scalar()
+    value_varies = areas.select(F.min("value") < F.max("value")).scalar()
     per_genre = (shares.groupBy("genre")
-                 .agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x")))
+                 .agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x"),
+                      (F.min("share") < F.max("share")).alias("share_varies")))
     centred = (shares.join(per_genre, "genre")
                .withColumn("mean_x", F.col("sum_x") / n_areas))
-    sums = centred.groupBy("genre", "entities", "mean_x").agg(
+    sums = centred.groupBy("genre", "entities", "mean_x", "share_varies").agg(
         F.sum(F.col("share") * (F.col("value") - mean_y)).alias("Sxy"),
         F.sum((F.col("share") - F.col("mean_x")) ** 2).alias("Sxx_present"))
     sxx = F.col("Sxx_present") + (n_areas - F.col("entities")) * F.col("mean_x") ** 2
-    r = F.when((sxx > 0) & (syy > 0), F.col("Sxy") / F.sqrt(sxx * syy))
+    # Rounding can leave the squares of a constant just above 0, so its extremes decide.
+    varies = value_varies & (F.col("share_varies") | (F.col("entities") < n_areas))
+    r = F.when(varies & (sxx > 0) & (syy > 0), F.col("Sxy") / F.sqrt(sxx * syy))
     return sums.select("genre", "entities", r.alias("r"))
 
 

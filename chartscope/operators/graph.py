@@ -41,22 +41,23 @@ def genre_cooccurrence_pairs(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
             .agg(F.sum("items").alias("items")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph (src, dst) with the smallest node reachable.
 
-    Each round gives every node the smallest label among itself and its neighbours, and
-    stops when no label changes; rounds are bounded by the graph's diameter.  Labels are
-    checkpointed every round so that the plan does not grow with the rounds.
+    Each round gives every node the smallest label among itself and its neighbours, and then
+    the label of the node that its label names, which halves long chains.  It ends when no
+    label changes.  Labels are checkpointed every round so that the plan does not grow.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = materialize(labels)
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
-        updated = materialize(labels.unionByName(offers).groupBy("node")
-                              .agg(F.min("label").alias("label")))
+        nearest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        updated = materialize(nearest.join(ahead, "label").select("node", F.least("label", "next").alias("label")))
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated

@@ -92,12 +92,17 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()
     syy = areas.select(F.sum((F.col("value") - mean_y) ** 2)).scalar()
-    per_genre = shares.groupBy("genre").agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x"))
+    value_varies = areas.select(F.min("value") < F.max("value")).scalar()
+    per_genre = shares.groupBy("genre").agg(
+        F.count("*").alias("entities"), F.sum("share").alias("sum_x"),
+        (F.min("share") < F.max("share")).alias("share_varies"))
     sxx_terms = (shares.join(per_genre, "genre")
                  .withColumn("mean_x", F.col("sum_x") / n_areas)
-                 .groupBy("genre", "entities", "mean_x")
+                 .groupBy("genre", "entities", "mean_x", "share_varies")
                  .agg(F.sum((F.col("share") - F.col("mean_x")) ** 2).alias("sxx_present")))
-    sxx = sxx_terms.select("genre", "entities",
+    # Rounding can leave the squares of a constant just above 0, so its extremes decide.
+    varies = value_varies & (F.col("share_varies") | (F.col("entities") < n_areas))
+    sxx = sxx_terms.select("genre", "entities", varies.alias("varies"),
                            (F.col("sxx_present") + (n_areas - F.col("entities")) * F.col("mean_x") ** 2).alias("sxx"))
 
     rounds = areas.select("entity", "value", F.explode(F.sequence(F.lit(0), F.lit(permutations))).alias("b"))
@@ -115,7 +120,7 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
              .agg(F.sum(F.col("share") * (F.col("perm_value") - mean_y)).alias("sxy")))
     r = (cross.join(sxx, "genre")
          .select("genre", "entities", "b",
-                 F.when((F.col("sxx") > 0) & (syy > 0), F.col("sxy") / F.sqrt(F.col("sxx") * syy)).alias("r")))
+                 F.when(F.col("varies") & (F.col("sxx") > 0) & (syy > 0), F.col("sxy") / F.sqrt(F.col("sxx") * syy)).alias("r")))
     observed = r.where(F.col("b") == 0).select("genre", "entities", F.col("r").alias("r_obs"))
     null_rounds = r.where(F.col("b") > 0).select("genre", "b", F.col("r").alias("r_b"))
     exceed = (null_rounds.join(observed, "genre")

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartscope.functions.text import strip_ws
+from chartscope.functions.text import normalize_tag, strip_ws
 
 
 def vocabulary_terms(genre_lines: DataFrame) -> DataFrame:
     """Every cleaned term with its place in the raw list: line_no and piece position."""
     pieces = genre_lines.select(
         "line_no",
-        F.posexplode(F.split(F.lower(F.translate("line", "-", " ")), "/")).alias("piece", "raw"))
+        F.posexplode(F.split(normalize_tag(F.col("line")), "/")).alias("piece", "raw"))
     terms = pieces.select("line_no", "piece", strip_ws(F.col("raw")).alias("genre"))
     return terms.where(F.length("genre") > 0)
 

@@ -126,7 +126,7 @@ def wide_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One latest value per area of the wide export; logs the dropped lines by reason."""
     study = Study(spark, data_dir)
     drops = indicators.wide_indicator_drops(study.table("index_lines")).collect()
-    log.info("wide indicator export: dropped lines %s (total %d)",
+    log.warning("wide indicator export: dropped lines %s (total %d)",
              {row["reason"]: row["lines"] for row in drops}, sum(row["lines"] for row in drops))
     return study.wide_values
 

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from chartscope.functions.text import is_blank, strip_ws
 
-CHART_BODY_SCHEMA = ("tracks struct<track: array<struct<name: string, mbid: string, "
-                     "artist: struct<name: string>>>>")
+CHART_BODY_SCHEMA = "array<struct<tracks: struct<track: array<variant>>>>"
+
+
+def parse_body(body: Column, schema: str) -> Column:
+    """A body as the only element of a JSON array of ``schema``; null if it isn't strict JSON.
+
+    The brackets make text after the JSON value an error.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def page_key_entity(entity: Column) -> Column:
@@ -22,14 +30,17 @@ def page_key_entity(entity: Column) -> Column:
 
 
 def chart_tracks(body: Column) -> Column:
-    """The track array of a valid body, else null."""
-    return F.from_json(body, CHART_BODY_SCHEMA)["tracks"]["track"]
+    """The track array of a valid body, else null; an element that is no object has no fields."""
+    text = lambda track, path: F.try_variant_get(track, path, "string")
+    return F.transform(parse_body(body, CHART_BODY_SCHEMA)["tracks"]["track"], lambda track: F.struct(
+        text(track, "$.name").alias("name"), text(track, "$.mbid").alias("mbid"),
+        F.struct(text(track, "$.artist.name").alias("name")).alias("artist")))
 
 
 def chart_failure_reason(body: Column) -> Column:
     """Why a body that has no track array cannot be used."""
     return (F.when(is_blank(body), "empty")
-            .when(F.get_json_object(body, "$").isNull(), "not_json")
+            .when(parse_body(body, "array<variant>").isNull(), "not_json")
             .when(F.array_contains(F.json_object_keys(body), "error"), "error")
             .otherwise("no_tracks"))
 

@@ -1,9 +1,8 @@
 """Decode the track lookup log: request key, usable tag list and failure reason.
 
-The body is parsed once with a schema that keeps ``track.toptags.tag`` as raw JSON text;
-only that small fragment is parsed again, as an array, when it is an array.  A single tag
-object in place of the list is therefore told apart from a list, and elements without a
-``name`` are skipped.
+The body is parsed once with a schema that keeps ``track.toptags.tag`` as a variant, which
+knows the type of every part.  A single tag object in place of the list is therefore told apart
+from a list, and elements without a ``name`` that is a string are skipped.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from chartscope.config import PLACEHOLDER_TAG
 from chartscope.functions.text import is_blank, remove_quotes
+from chartscope.sources.chart_log import parse_body
 
-_LOOKUP_BODY_SCHEMA = "track struct<toptags: struct<tag: string>>"
-_TAG_LIST_SCHEMA = "array<struct<name: string>>"
+_LOOKUP_BODY_SCHEMA = "array<struct<track: struct<toptags: struct<tag: variant>>>>"
 
 
 def request_key_columns(mbid: Column, artist: Column, title: Column) -> list[Column]:
@@ -32,27 +31,28 @@ def request_key_columns(mbid: Column, artist: Column, title: Column) -> list[Col
 
 def parse_track_lookups(lookups: DataFrame, reasons: bool = False) -> DataFrame:
     """Add ``tags`` (null unless usable), ``usable`` and, if asked, ``reason``."""
-    tag_text = F.from_json(F.col("body"), _LOOKUP_BODY_SCHEMA)["track"]["toptags"]["tag"]
-    parsed = lookups.withColumn("_tag_text", tag_text)
-    is_list = F.ltrim(F.col("_tag_text")).startswith("[")
-    names = F.filter(F.from_json(F.col("_tag_text"), _TAG_LIST_SCHEMA)["name"],
-                     lambda name: name.isNotNull())
+    track = parse_body(F.col("body"), _LOOKUP_BODY_SCHEMA)["track"]
+    tag = F.col("_track")["toptags"]["tag"]
+    parsed = lookups.withColumn("_track", track)
+    is_list = F.schema_of_variant(tag).startswith("ARRAY")
+    named = F.filter(F.try_variant_get(tag, "$", "array<variant>"), lambda element: F.schema_of_variant(
+        F.try_variant_get(element, "$.name", "variant")) == "STRING")
+    names = F.transform(named, lambda element: F.try_variant_get(element, "$.name", "string"))
     parsed = parsed.withColumn("_names", F.when(is_list, names))
     usable = F.coalesce(F.size("_names") > 0, F.lit(False))
     parsed = parsed.withColumn("usable", usable)
     parsed = parsed.withColumn("tags", F.when(F.col("usable"), F.col("_names")))
     if reasons:
         body = F.col("body")
-        track_text = F.get_json_object(body, "$.track")
         reason = (F.when(is_blank(body), "empty")
-                  .when(F.get_json_object(body, "$").isNull(), "not_json")
+                  .when(parse_body(body, "array<variant>").isNull(), "not_json")
                   .when(F.array_contains(F.json_object_keys(body), "error"), "error")
-                  .when(track_text.isNull() | ~F.ltrim(track_text).startswith("{"), "no_track")
-                  .when(F.col("_tag_text").isNull(), "no_toptags")
+                  .when(F.col("_track").isNull(), "no_track")
+                  .when(tag.isNull() | (F.schema_of_variant(tag) == "VOID"), "no_toptags")
                   .when(~is_list, "bad_tags")
                   .otherwise("no_tags"))
         parsed = parsed.withColumn("reason", F.when(~F.col("usable"), reason))
-    return parsed.drop("_tag_text", "_names")
+    return parsed.drop("_track", "_names")
 
 
 def tags_or_placeholder(tags: Column) -> Column:

@@ -1,11 +1,9 @@
 """Streaming monitors over the chart page log: genre counts, fetch health and delivery delay.
 
-Copies of one fetch share a fetch_id and are counted once.  By default the stream keeps the
-seen fetch_ids in its state store, which is exact in any arrival order.  When the log is
-known to arrive in landing order, ``dedup_horizon`` (for example ``"1 day"``) bounds that
-state with a watermark on ``landed_at``: a copy delivered later than the horizon carries
-its original landing time and is dropped as late.  Counts are kept per hour or day of fetch
-time in complete mode, so rows that land late still count.
+Copies of one fetch share a fetch_id and are counted once.  The stream keeps the seen
+fetch_ids in its state store, which is exact in any arrival order.  Bodies are parsed before
+copies are removed, so raw text never leaves the task that reads it.  Counts are kept per hour
+or day of fetch time in complete mode, so rows that land late still count.
 """
 
 from __future__ import annotations
@@ -20,22 +18,14 @@ from chartscope.sources.chart_log import parse_chart_pages
 from chartscope.streaming.snapshots import write_snapshot
 
 
-def distinct_fetches(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """The stream with one row per fetch_id."""
-    if dedup_horizon:
-        return (stream.withWatermark("landed_at", dedup_horizon)
-                .dropDuplicatesWithinWatermark(["fetch_id"]))
-    return stream.dropDuplicates(["fetch_id"])
-
-
 def hourly_genre_counts(stream: DataFrame, catalog: DataFrame, vocab: DataFrame,
-                        max_pages: int = MAX_PAGES, dedup_horizon: str | None = None) -> DataFrame:
+                        max_pages: int = MAX_PAGES) -> DataFrame:
     """Genre occurrences per hour of fetch time over every valid fetch of the first pages.
 
     ``catalog`` is the static tag catalog (item_id, artist, title, tags).
     """
-    fetches = distinct_fetches(stream.where(F.col("page") <= max_pages), dedup_horizon)
-    valid = parse_chart_pages(fetches).where("valid")
+    parsed = parse_chart_pages(stream.where(F.col("page") <= max_pages))
+    valid = parsed.where("valid").select("fetch_id", "fetched_at", "tracks").dropDuplicates(["fetch_id"])
     rows = valid.select(F.date_trunc("hour", "fetched_at").alias("window_start"),
                         F.explode("tracks").alias("t"))
     rows = rows.select("window_start",
@@ -43,8 +33,10 @@ def hourly_genre_counts(stream: DataFrame, catalog: DataFrame, vocab: DataFrame,
                        F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
     by_id = rows.where(F.col("item_id") != "").join(
         catalog.where(F.col("item_id").isNotNull()).select("item_id", "tags"), "item_id")
+    named = catalog.where(F.col("item_id").isNull()).select(
+        F.col("artist").alias("by"), F.col("title").alias("called"), "tags")
     by_name = rows.where(F.col("item_id") == "").join(
-        catalog.where(F.col("item_id").isNull()).select("artist", "title", "tags"), ["artist", "title"])
+        named, F.col("artist").eqNullSafe(F.col("by")) & F.col("title").eqNullSafe(F.col("called")))
     tagged = by_id.select("window_start", "tags").unionByName(by_name.select("window_start", "tags"))
     exploded = tagged.select("window_start", F.explode("tags").alias("tag"))
     norms = exploded.select("window_start", normalize_tag(F.col("tag")).alias("norm"))
@@ -52,9 +44,10 @@ def hourly_genre_counts(stream: DataFrame, catalog: DataFrame, vocab: DataFrame,
     return genres.groupBy("window_start", "genre").agg(F.count("*").alias("n"))
 
 
-def fetch_health(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def fetch_health(stream: DataFrame) -> DataFrame:
     """Fetches, valid fetches, failures and throttled fetches per hour of fetch time."""
-    fetches = parse_chart_pages(distinct_fetches(stream, dedup_horizon))
+    fetches = (parse_chart_pages(stream).select("fetch_id", "fetched_at", "status", "valid")
+               .dropDuplicates(["fetch_id"]))
     hourly = fetches.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
         F.count("*").alias("fetches"),
         F.count(F.when(F.col("valid"), True)).alias("valid"),
@@ -63,11 +56,10 @@ def fetch_health(stream: DataFrame, dedup_horizon: str | None = None) -> DataFra
                          (F.col("fetches") - F.col("valid")).alias("failed"), "throttled")
 
 
-def late_arrivals(stream: DataFrame, late_after_s: float = 3600.0,
-                  dedup_horizon: str | None = None) -> DataFrame:
+def late_arrivals(stream: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Per day of fetch time: fetches, fetches landed more than ``late_after_s`` late, and
     the largest delay in seconds."""
-    fetches = distinct_fetches(stream.select("fetch_id", "fetched_at", "landed_at"), dedup_horizon)
+    fetches = stream.select("fetch_id", "fetched_at", "landed_at").dropDuplicates(["fetch_id"])
     delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 1e6
     return (fetches.select(F.date_trunc("day", "fetched_at").alias("window_start"), delay.alias("delay"))
             .groupBy("window_start")

@@ -125,7 +125,7 @@ def test_monitor_resumes_without_doubling(spark, data_dir, scratch_dir):
     assert got == {r.h: r["count"] for r in once.collect()}
 
 
-def test_bounded_dedup_matches_exact_in_landing_order(spark, data_dir, scratch_dir):
+def test_copies_in_a_later_run_do_not_count(spark, data_dir, scratch_dir):
     from chartscope.streaming import snapshots
     from chartscope.streaming.monitors import fetch_health, run_to_snapshots
     pages = read_table(spark, data_dir, "chart_pages")
@@ -138,7 +138,7 @@ def test_bounded_dedup_matches_exact_in_landing_order(spark, data_dir, scratch_d
     def run():
         stream = (spark.readStream.schema(TABLE_SCHEMAS["chart_pages"]).option("maxFilesPerTrigger", 1)
                   .parquet(source))
-        run_to_snapshots(fetch_health(stream, dedup_horizon="1 day"), table, checkpoint).awaitTermination()
+        run_to_snapshots(fetch_health(stream), table, checkpoint).awaitTermination()
 
     for part in parts:
         part.coalesce(1).write.mode("append").parquet(source)
