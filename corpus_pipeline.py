@@ -6,7 +6,7 @@ returns the columns of documents; the last returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.llm.byte_bpe import encode_documents
@@ -17,24 +17,29 @@ from chartscope.llm.order_minhash import near_duplicate_classes
 from chartscope.llm.source_mix import mix_sources
 
 
+def _packed(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """Whole rows in one column, so that no name in them clashes with a stage's own columns."""
+    return docs.select(F.struct(*docs.columns).alias("whole"), *more)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language."""
-    found = identify_languages(docs, docs.select("doc_id", "text", "lang"), tokenizer_file("piece_bpe_32k.model"))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = identify_languages(_packed(docs, "text"), docs.select("doc_id", "text", "lang"),
+                               tokenizer_file("piece_bpe_32k.model"))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     gone = deduplicate(docs).where("not kept").select("file", "row")
-    located = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    same = (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row"))
-    return located.join(gone, same, "left_anti").select(*docs.columns)
+    located = _packed(docs, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return located.join(gone, ["file", "row"], "left_anti").select("whole.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicate texts."""
-    gone = near_duplicate_classes(docs).where("not kept").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = near_duplicate_classes(docs).where("not kept").select("doc_id")
+    return _packed(docs, F.col("doc_id").cast("long")).join(gone, "doc_id", "left_anti").select("whole.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +52,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
              .agg((F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).alias("share")))
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1_000_000)) / 1e6
     copies = F.floor(F.coalesce("share", F.lit(0.0)) + draw).cast("int")
-    return (docs.join(share, F.col("doc_id").eqNullSafe(F.col("of")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))
+    return (_packed(docs, F.col("doc_id").cast("long")).join(share, F.col("doc_id").eqNullSafe(F.col("of")))
+            .select("whole", F.explode(F.array_repeat(F.lit(0), copies))).select("whole.*"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
