@@ -28,3 +28,7 @@ MATRIX_TOP = 10
 
 # Year of the long indicator export that the study uses.
 PANEL_PERIOD = "2017"
+
+# Terms that the curated vocabulary adds to the genre list and takes out of it.
+EXTRA_TERMS = ("rnb", "rock n roll", "Soundtrack / Acoustic")
+EXCLUDED_TERMS = ("Noise", "Spoken-Word")

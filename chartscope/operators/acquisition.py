@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartscope.config import MAX_PAGES
-from chartscope.operators.catalog import KEY, lookup_attempts, request_key_of_chart_row, usable_request_keys
-from chartscope.operators.charts import limit_chart_pages, page_attempts, valid_page_keys
+from chartscope.operators.catalog import KEY, lookup_attempts, request_key_of_chart_row
+from chartscope.operators.charts import limit_chart_pages, page_attempts
 
 
 def page_request_plan(values: DataFrame, pages: int = MAX_PAGES) -> DataFrame:
@@ -28,8 +28,8 @@ def page_request_plan(values: DataFrame, pages: int = MAX_PAGES) -> DataFrame:
 
 def pending_page_requests(plan: DataFrame, chart_pages: DataFrame) -> DataFrame:
     """Planned pages without a valid fetch, with the number of fetches tried so far."""
-    missing = plan.join(valid_page_keys(chart_pages), ["entity", "page"], "left_anti")
-    return (missing.join(page_attempts(chart_pages), ["entity", "page"], "left")
+    tried = plan.join(page_attempts(chart_pages), ["entity", "page"], "left")
+    return (tried.where(~F.coalesce("done", F.lit(False)))
             .select("entity", "page", F.coalesce("attempts", F.lit(0)).alias("attempts")))
 
 
@@ -41,12 +41,10 @@ def item_request_plan(rows: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def pending_item_requests(plan: DataFrame, lookups: DataFrame) -> DataFrame:
     """Planned keys without a usable lookup, with the number of lookups tried so far."""
-    key_match = [plan[c].eqNullSafe(F.col(f"_{c}")) for c in KEY]
-    usable = usable_request_keys(lookups).select(*[F.col(c).alias(f"_{c}") for c in KEY])
-    missing = plan.join(usable, key_match[0] & key_match[1] & key_match[2], "left_anti")
-    attempts = lookup_attempts(lookups).select(*[F.col(c).alias(f"_{c}") for c in KEY], "attempts")
-    cond = [missing[c].eqNullSafe(attempts[f"_{c}"]) for c in KEY]
-    return (missing.join(attempts, cond[0] & cond[1] & cond[2], "left")
+    attempts = lookup_attempts(lookups).select(*[F.col(c).alias(f"_{c}") for c in KEY], "attempts", "done")
+    same = [plan[c].eqNullSafe(attempts[f"_{c}"]) for c in KEY]
+    tried = plan.join(attempts, same[0] & same[1] & same[2], "left")
+    return (tried.where(~F.coalesce("done", F.lit(False)))
             .select("kind", *KEY, "n", F.coalesce("attempts", F.lit(0)).alias("attempts")))
 
 
@@ -119,3 +117,15 @@ def fetch_to_log(requests: DataFrame, fetch: Callable[[str], tuple[int, str]], l
     responses are written once, here, and every later step reads the stored log.
     """
     fetch_responses(requests, fetch, parallelism).write.mode("append").parquet(log_path)
+
+
+def chart_page_log(answers: DataFrame) -> DataFrame:
+    """Answers to page requests (entity, page, status, body, fetched_at) as chart log rows."""
+    return answers.select(F.monotonically_increasing_id().alias("fetch_id"), "entity", "page", "fetched_at",
+                          F.col("fetched_at").alias("landed_at"), F.col("status").cast("int"), "body")
+
+
+def track_lookup_log(answers: DataFrame) -> DataFrame:
+    """Answers to track requests (item_id, artist, title, status, body, fetched_at) as lookup log rows."""
+    return answers.select(F.monotonically_increasing_id().alias("lookup_id"), F.col("item_id").alias("mbid"),
+                          "artist", "title", "fetched_at", F.col("status").cast("int"), "body")

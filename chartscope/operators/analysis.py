@@ -7,7 +7,7 @@ over the present cells plus closed-form terms for the absent ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS
@@ -64,6 +64,82 @@ def joint_indicator_profile(genre_counts: DataFrame, buckets_a: DataFrame,
                          (F.col("n").cast("double") * 100 / total).alias("pct"))
 
 
+def mood_by_indicators(genre_counts: DataFrame, happiness: DataFrame, buckets_a: DataFrame,
+                       buckets_b: DataFrame) -> DataFrame:
+    """Mean happiness of the genres charted in each cell of a two-way split of areas.
+
+    Genres weigh by their occurrences.  Areas without charts count as areas of their cell.
+    """
+    cells = (buckets_a.select("entity", F.col("bucket").alias("bucket_a"))
+             .join(buckets_b.select("entity", F.col("bucket").alias("bucket_b")), "entity"))
+    heard = (genre_counts.join(happiness.select("genre", "happiness"), "genre").groupBy("entity")
+             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("happiness")).alias("weighted")))
+    return (cells.join(heard, "entity", "left").groupBy("bucket_a", "bucket_b")
+            .agg(F.count("*").alias("entities"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                 (F.sum("weighted") / F.sum("n")).alias("happiness")))
+
+
+def genre_partial_correlation(genre_counts: DataFrame, wide: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per genre, its share's correlation with each indicator while the other is held constant.
+
+    Areas are those with both values and at least one genre.  Null where a share or value is
+    the same in every area, or where one variable determines another.
+    """
+    both = wide.select("entity", F.col("value").alias("a")).join(
+        panel.select("entity", F.col("value").alias("b")), "entity")
+    counts = materialize(genre_counts.join(both, "entity"))
+    areas = counts.select("entity", "a", "b").distinct()
+    r_ab = areas.select(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))).scalar()
+
+    def with_value(name: str) -> DataFrame:
+        return genre_indicator_correlation(counts.select("entity", "genre", "n"),
+                                           areas.select("entity", F.col(name).alias("value")))
+
+    r = with_value("a").withColumnRenamed("r", "sa").join(
+        with_value("b").select("genre", F.col("r").alias("sb")), "genre").withColumn("ab", r_ab)
+
+    def partial(x: str, y: str) -> Column:
+        free_y, free_ab = 1 - F.col(y) ** 2, 1 - F.col("ab") ** 2
+        value = (F.col(x) - F.col(y) * F.col("ab")) / F.sqrt(free_y * free_ab)
+        defined = (free_y >= 1e-9) & (free_ab >= 1e-9) & F.col(x).isNotNull()
+        return F.when(defined, F.when(F.abs(value) < 1e-9, 0.0).otherwise(value))
+
+    return r.select("genre", "entities", partial("sa", "sb").alias("r_wide"), partial("sb", "sa").alias("r_panel"))
+
+
+def tier_share_errors(genre_counts: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Every genre's share of its tier with a jackknife standard error over the tier's areas.
+
+    Leaving out area i changes a genre's share by d_i = 100 (c T_i - c_i T) / (T (T - T_i)),
+    with c and T the genre's and the tier's occurrences and c_i and T_i those of the area.
+    Areas without the genre have c_i = 0; their terms are the tier's sums less those of the
+    areas that have it, so no cell is made for them.
+    """
+    cells = materialize(genre_counts.join(tiers.select("entity", "tier"), "entity").select(
+        "tier", "entity", "genre", F.col("n").cast("double").alias("c_i")))
+    areas = cells.groupBy("tier", "entity").agg(F.sum("c_i").alias("t_i"))
+    totals = areas.groupBy("tier").agg(F.sum("t_i").alias("t"), F.count("*").alias("m"))
+    # How much the rest of the tier gains in share when the area leaves.
+    areas = areas.join(totals, "tier").withColumn("gain", F.try_divide("t_i", F.col("t") - F.col("t_i")))
+    gains = areas.groupBy("tier").agg(F.sum("gain").alias("gain"), F.sum(F.col("gain") ** 2).alias("gain2"))
+    genres = cells.groupBy("tier", "genre").agg(F.sum("c_i").alias("c"))
+    change = 100 * F.try_divide(F.col("c") * F.col("t_i") - F.col("c_i") * F.col("t"),
+                                F.col("t") * (F.col("t") - F.col("t_i")))
+    present = (cells.join(areas, ["tier", "entity"]).join(genres, ["tier", "genre"]).withColumn("d", change)
+               .groupBy("tier", "genre", "c", "t", "m")
+               .agg(F.count("*").alias("with_it"), F.sum("d").alias("d"), F.sum(F.col("d") ** 2).alias("d2"),
+                    F.sum("gain").alias("own"), F.sum(F.col("gain") ** 2).alias("own2")))
+    pct = F.col("c") * 100 / F.col("t")
+    some_lack_it = F.col("with_it") < F.col("m")
+    total_d = F.col("d") + F.when(some_lack_it, pct * (F.col("gain") - F.col("own"))).otherwise(0.0)
+    total_d2 = F.col("d2") + F.when(some_lack_it, pct ** 2 * (F.col("gain2") - F.col("own2"))).otherwise(0.0)
+    squares = F.greatest(total_d2 - total_d ** 2 / F.col("m"), F.lit(0.0))
+    se = F.sqrt((F.col("m") - 1) / F.col("m") * squares)
+    return present.join(gains, "tier").select(
+        "tier", "genre", F.col("c").cast("long").alias("n"), pct.alias("pct"),
+        F.when(F.col("m") > 1, F.when(se < 1e-9, 0.0).otherwise(se)).alias("se"), F.col("m").alias("entities"))
+
+
 def entity_top_genres(genre_counts: DataFrame, k: int = 3) -> DataFrame:
     """Each area's ``k`` most frequent genres with their share of the area's total."""
     per_entity = Window.partitionBy("entity")

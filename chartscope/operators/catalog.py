@@ -2,7 +2,7 @@
 
 A request key is a track id when the chart row has one, otherwise the exact artist and
 title.  Hit tracks are looked up again and again; as in the chart log, the winning
-response per key is chosen with a partially aggregated ``max_by``.  Enrichment is two
+response per key is chosen with a partially aggregated ``max_by``.  Enrichment is one
 equi-join on the three key columns, null-safe, because a join on ``id OR (artist, title)``
 would plan as a nested loop.  The catalog is unique per key, so a join never multiplies chart rows; adaptive
 execution broadcasts it when it is small at run time and splits skewed id partitions.
@@ -67,16 +67,10 @@ def lookup_outcomes(lookups: DataFrame) -> DataFrame:
                  F.countDistinct(F.struct(*KEY)).alias("keys")))
 
 
-def usable_request_keys(lookups: DataFrame) -> DataFrame:
-    """Distinct request keys with at least one usable response."""
-    return _keyed_lookups(lookups).where("usable").select(*KEY).distinct()
-
-
 def lookup_attempts(lookups: DataFrame) -> DataFrame:
-    """Distinct lookup_ids per request key, usable or not."""
-    keys = request_key_columns(F.col("mbid"), F.col("artist"), F.col("title"))
-    return (lookups.select(*keys, "lookup_id").groupBy(*KEY)
-            .agg(F.countDistinct("lookup_id").alias("attempts")))
+    """Per request key: distinct lookup_ids tried, and whether one of them is usable."""
+    return (_keyed_lookups(lookups).groupBy(*KEY)
+            .agg(F.countDistinct("lookup_id").alias("attempts"), F.max("usable").alias("done")))
 
 
 def _id_catalog(catalog: DataFrame) -> DataFrame:

@@ -25,10 +25,13 @@ def latest_valid_fetches(pages: DataFrame, parsed: bool = False) -> DataFrame:
 
     ``parsed=True`` accepts the output of ``parse_chart_pages`` instead of raw pages.
     """
-    parsed = (pages if parsed else parse_chart_pages(pages)).where("valid")
-    order = F.struct("fetched_at", "fetch_id")
+    parsed = pages if parsed else parse_chart_pages(pages)
+    # A filter on validity would be pushed below the parse and repeat it.  A failed fetch has
+    # no order instead, so it never wins, and a page with failures only has no winner.
+    order = F.when(F.col("valid"), F.struct("fetched_at", "fetch_id"))
     return (parsed.groupBy(page_key_entity(F.col("entity")).alias("entity"), "page")
             .agg(F.max_by(F.struct("fetch_id", "fetched_at", "tracks"), order).alias("w"))
+            .where(F.col("w").isNotNull())
             .select("entity", "page", "w.fetch_id", "w.fetched_at", "w.tracks"))
 
 
@@ -78,13 +81,8 @@ def chart_fetch_outcomes(pages: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("fetches"), F.sum(F.col("rows") - 1).alias("copies")))
 
 
-def valid_page_keys(pages: DataFrame) -> DataFrame:
-    """Distinct page keys (entity, page) that have at least one valid fetch."""
-    parsed = parse_chart_pages(pages).where("valid")
-    return parsed.select(page_key_entity(F.col("entity")).alias("entity"), "page").distinct()
-
-
 def page_attempts(pages: DataFrame) -> DataFrame:
-    """Distinct fetch_ids per page key, valid or not."""
-    return (pages.groupBy(page_key_entity(F.col("entity")).alias("entity"), "page")
-            .agg(F.countDistinct("fetch_id").alias("attempts")))
+    """Per page key (entity, page): distinct fetch_ids tried, and whether one of them is valid."""
+    return (parse_chart_pages(pages).select(page_key_entity(F.col("entity")).alias("entity"), "page", "fetch_id", "valid")
+            .groupBy("entity", "page")
+            .agg(F.countDistinct("fetch_id").alias("attempts"), F.max("valid").alias("done")))

@@ -6,11 +6,11 @@ position has no weight.  All counts are hash aggregates that combine map-side fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.config import PLACEHOLDER_TAG
-from chartscope.functions.text import normalize_tag
+from chartscope.functions.text import normalize_tag, strip_ws
 from chartscope.operators.vocabulary import keep_vocabulary_terms
 
 
@@ -77,3 +77,38 @@ def vocabulary_coverage(occurrences: DataFrame, buckets: DataFrame, vocab: DataF
         F.count("_term").alias("matched"),
         F.count(F.when(F.col("tag") == PLACEHOLDER_TAG, 1)).alias("placeholder"))
     return per_bucket.withColumn("coverage", F.col("matched") / F.col("occurrences"))
+
+
+def genre_leading_artists(enriched: DataFrame, vocab: DataFrame, k: int = 3) -> DataFrame:
+    """Each genre's ``k`` artists with the most chart rows, with the areas that chart them.
+
+    Two spellings of a genre on one row count once.  ``pct`` is the share of all chart rows
+    with the genre; rows without an artist count there but rank nobody.
+    """
+    norms = F.array_distinct(F.transform("tags", normalize_tag))
+    rows = keep_vocabulary_terms(enriched.select("entity", "artist", F.explode(norms).alias("norm")), vocab)
+    per_area = rows.groupBy("genre", "artist", "entity").agg(F.count("*").alias("n"))
+    per_artist = per_area.groupBy("genre", "artist").agg(F.sum("n").alias("n"), F.count("*").alias("entities"))
+    totals = per_artist.groupBy("genre").agg(F.sum("n").alias("total"))
+    order = Window.partitionBy("genre").orderBy(F.col("n").desc(), F.col("artist"))
+    leading = (per_artist.where(F.col("artist").isNotNull())
+               .withColumn("rnk", F.row_number().over(order).cast("int")).where(F.col("rnk") <= k))
+    return leading.join(totals, "genre").select(
+        "genre", "rnk", "artist", "n", "entities", (F.col("n").cast("double") * 100 / F.col("total")).alias("pct"))
+
+
+def genre_happiness(catalog: DataFrame, vocab: DataFrame, happy: tuple[str, ...] = ("happy",),
+                    sad: tuple[str, ...] = ("sad", "emotional")) -> DataFrame:
+    """Per genre, the happy share of its tracks tagged happy or sad: genre, happy, sad, happiness.
+
+    A track can be both.  Genres without such a track are left out.
+    """
+    norms = F.array_distinct(F.transform("tags", normalize_tag))
+    moods = F.transform(norms, strip_ws)
+    tagged = catalog.where(F.col("lookup_id").isNotNull()).select(
+        F.explode(norms).alias("norm"),
+        F.arrays_overlap(moods, F.array(*map(F.lit, happy))).cast("int").alias("is_happy"),
+        F.arrays_overlap(moods, F.array(*map(F.lit, sad))).cast("int").alias("is_sad"))
+    counts = (keep_vocabulary_terms(tagged.where("is_happy + is_sad > 0"), vocab).groupBy("genre")
+              .agg(F.sum("is_happy").alias("happy"), F.sum("is_sad").alias("sad")))
+    return counts.withColumn("happiness", F.col("happy") / (F.col("happy") + F.col("sad")))

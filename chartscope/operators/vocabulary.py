@@ -28,6 +28,23 @@ def clean_genre_vocabulary(genre_lines: DataFrame) -> DataFrame:
     return vocabulary_terms(genre_lines).select("genre").distinct()
 
 
+def curated_vocabulary(genre_lines: DataFrame, extra: list[str], exclude: list[str]) -> DataFrame:
+    """The clean terms with those of ``extra`` and without those of ``exclude``: genre, added.
+
+    Entries of both lists are cleaned like lines of the genre list, so one may give several
+    terms.  Only whole terms are excluded, also those that ``extra`` names.
+    """
+    spark = genre_lines.sparkSession
+
+    def cleaned(entries: list[str]) -> DataFrame:
+        return clean_genre_vocabulary(spark.createDataFrame(list(enumerate(entries)), "line_no long, line string"))
+
+    listed = clean_genre_vocabulary(genre_lines).withColumn("added", F.lit(False))
+    both = listed.unionByName(cleaned(extra).withColumn("added", F.lit(True)))
+    return (both.groupBy("genre").agg(F.min("added").alias("added"))
+            .join(cleaned(exclude), "genre", "left_anti"))
+
+
 def vocabulary_order(genre_lines: DataFrame) -> DataFrame:
     """Each term with the position of its first appearance in the raw list."""
     return (vocabulary_terms(genre_lines).groupBy("genre")

@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartscope.config import BUCKETS, MATRIX_TOP, PANEL_PERIOD
+from chartscope.config import BUCKETS, EXCLUDED_TERMS, EXTRA_TERMS, MATRIX_TOP, PANEL_PERIOD
 from chartscope.operators import (
     acquisition, analysis, catalog, charts, graph, indicators, models, quality, tags, tiers)
 from chartscope.operators.ranking import assign_buckets, bucket_entities, bucket_ranges, rank_entities
 from chartscope.operators.vocabulary import (
-    clean_genre_vocabulary as _clean_vocabulary, fill_vocabulary as _fill_vocabulary,
+    clean_genre_vocabulary as _clean_vocabulary, curated_vocabulary as _curated_vocabulary,
+    fill_vocabulary as _fill_vocabulary,
     keep_vocabulary_terms as _keep_vocabulary_terms, vocabulary_order)
 from chartscope.plans.profile import genre_profile
 from chartscope.session import materialize, new_output_dir
@@ -90,6 +91,11 @@ class Study:
     def panel_profile(self) -> DataFrame:
         return materialize(genre_profile(self.panel_values, self.chart_rows, self.catalog, self.vocab))
 
+    @cached_property
+    def latest_panel_profile(self) -> DataFrame:
+        values = indicators.latest_panel_value(self.table("panel_lines"))
+        return materialize(genre_profile(values, self.chart_rows, self.catalog, self.vocab))
+
     @cached_property
     def entity_genres(self) -> DataFrame:
         return tags.entity_genre_counts(self.occurrences, self.vocab)
@@ -111,6 +117,20 @@ def clean_genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("genre"))
 
 
+def curated_vocabulary(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = EXTRA_TERMS,
+                       exclude: tuple[str, ...] = EXCLUDED_TERMS) -> DataFrame:
+    """The vocabulary with terms added and taken out by hand, and how often each is heard.
+
+    Also written as a text file with one term per line.
+    """
+    study = Study(spark, data_dir)
+    vocab = materialize(_curated_vocabulary(study.table("genre_lines"), list(extra), list(exclude)))
+    path = reports.publish_text_lines(vocab, new_output_dir(spark, "curated_vocabulary"), "genre")
+    log.warning("curated vocabulary written to %s", path)
+    heard = study.occurrences.groupBy(F.col("norm").alias("genre")).agg(F.count("*").alias("n"))
+    return vocab.join(heard, "genre", "left").select("genre", "added", F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def wide_indicator_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area name, last field and field count of every wide-export line with two or more fields."""
     return indicators.wide_indicator_fields(Study(spark, data_dir).table("index_lines"))
@@ -328,7 +348,8 @@ def panel_bucket_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def _profile_with_reports(spark: SparkSession, study: Study, profile: DataFrame, name: str) -> DataFrame:
     """Materialise a profile, write its bucket reports and return the profile."""
     lines = reports.report_lines(profile, vocabulary_order(study.table("genre_lines")))
-    reports.write_bucket_reports(lines, new_output_dir(spark, name))
+    path = reports.publish_bucket_reports(lines, new_output_dir(spark, name))
+    log.warning("bucket reports written to %s", path)
     return profile
 
 
@@ -344,6 +365,17 @@ def panel_indicator_genre_profile(spark: SparkSession, data_dir: str) -> DataFra
     return _profile_with_reports(spark, study, study.panel_profile, "panel_reports")
 
 
+def latest_panel_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre counts per bucket of each area's most recent panel rate; one report file per bucket."""
+    study = Study(spark, data_dir)
+    return _profile_with_reports(spark, study, study.latest_panel_profile, "latest_panel_reports")
+
+
+def latest_panel_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 genres by share in each of the five tiers of the most recent panel rate."""
+    return tiers.tier_comparison(Study(spark, data_dir).latest_panel_profile)
+
+
 def wide_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 genres by share in each of the five wide-indicator tiers."""
     return tiers.tier_comparison(Study(spark, data_dir).wide_profile)
@@ -367,11 +399,12 @@ def panel_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines of the wide profile, written one file per bucket and read back."""
+    """Report lines of the wide profile, also written as one file per bucket."""
     study = Study(spark, data_dir)
     lines = reports.report_lines(study.wide_profile,
                                  vocabulary_order(study.table("genre_lines")))
-    reports.write_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
+    path = reports.publish_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
+    log.warning("bucket reports written to %s", path)
     return lines
 
 
@@ -379,8 +412,7 @@ def read_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide profile's reports, then parse the files back into profile rows."""
     study = Study(spark, data_dir)
     lines = reports.report_lines(study.wide_profile, vocabulary_order(study.table("genre_lines")))
-    path = new_output_dir(spark, "bucket_reports")
-    reports.write_bucket_reports(lines, path)
+    path = reports.publish_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
     return reports.read_bucket_reports(spark, path)
 
 
@@ -511,6 +543,12 @@ def entity_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.entity_match_report(study.wide_values, study.limited_rows)
 
 
+def linked_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart area that each panel area means, also when its words are in another order."""
+    study = Study(spark, data_dir)
+    return quality.linked_area_names(indicators.latest_panel_value(study.table("panel_lines")), study.chart_rows)
+
+
 def track_reach_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per track request key: chart rows, areas and buckets charting it."""
     study = Study(spark, data_dir)
@@ -539,6 +577,40 @@ def joint_indicator_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                             bucket_entities(study.panel_values, k=2))
 
 
+def genre_partial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, its correlation with each indicator while the other one is held constant."""
+    study = Study(spark, data_dir)
+    return analysis.genre_partial_correlation(study.entity_genres, study.wide_values, study.panel_values)
+
+
+def tier_share_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre shares per wide-indicator tier with jackknife standard errors over areas."""
+    study = Study(spark, data_dir)
+    entity_tiers = study.wide_buckets.select("entity", tiers.tier_of(F.col("bucket")).alias("tier"))
+    return analysis.tier_share_errors(study.entity_genres, entity_tiers)
+
+
+def mood_by_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Happiness of the genres charted by areas with a low or high index and a low or high rate.
+
+    The happiness of every genre is written as a table.
+    """
+    study = Study(spark, data_dir)
+    path = new_output_dir(spark, "genre_happiness")
+    tags.genre_happiness(study.catalog, study.vocab).write.parquet(path)
+    log.warning("happiness of every genre written to %s", path)
+    return analysis.mood_by_indicators(study.entity_genres, spark.read.parquet(path),
+                                       bucket_entities(study.wide_values, k=2),
+                                       bucket_entities(study.panel_values, k=2))
+
+
+def genre_leading_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's three leading artists and how many areas chart them."""
+    study = Study(spark, data_dir)
+    enriched = catalog.enrich_with_tags(study.limited_rows.drop("fetch_id"), study.catalog)
+    return tags.genre_leading_artists(enriched, study.vocab)
+
+
 def entity_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent genres of every charted area."""
     return analysis.entity_top_genres(Study(spark, data_dir).entity_genres, k=3)

@@ -18,10 +18,11 @@ CHART_BODY_SCHEMA = "array<struct<tracks: struct<track: array<variant>>>>"
 def parse_body(body: Column, schema: str) -> Column:
     """A body as the only element of a JSON array of ``schema``; null if it isn't strict JSON.
 
-    The brackets make text after the JSON value an error.
+    The brackets make text after the JSON value an error.  The parsed value is named inside
+    ``transform``, as an expression that is written twice may also run twice.
     """
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 1, values[0]))[0]
 
 
 def page_key_entity(entity: Column) -> Column:

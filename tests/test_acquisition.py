@@ -9,6 +9,7 @@ import pytest
 
 from chartscope.operators import acquisition
 from chartscope.plans import jobs
+from chartscope.plans.acquire import acquire_and_profile
 from tests import model as M
 
 
@@ -96,3 +97,35 @@ def test_fetch_to_log_calls_each_request_once(spark, scratch_dir):
     assert stored.count() == 20 and stored.where("status = 200").count() == 20
     assert sorted(os.listdir(calls)) == sorted(str(i) for i in range(20))
     assert all(open(f"{calls}/{name}").read() == "x" for name in os.listdir(calls))
+
+
+def test_acquired_answers_are_stored_and_profiled(spark, scratch_dir):
+    # A made-up service: two areas chart the same two tracks, a third one's pages fail.
+    def fetch(url):
+        kind, *key = url.removeprefix("https://svc.test/a%20b/").split("/")
+        if kind == "charts":
+            if key[0] == "cora":
+                return 500, "down"
+            tracks = [{"name": "One", "mbid": "m1", "artist": {"name": "Ann"}},
+                      {"name": "Two", "mbid": "", "artist": {"name": "Bo"}}] if key[1] == "1" else []
+            return 200, json.dumps({"tracks": {"track": tracks}})
+        tags = {"m1": ["Rock", "folk"], "Bo": ["rock"]}[key[0]]
+        return 200, json.dumps({"track": {"toptags": {"tag": [{"name": tag} for tag in tags]}}})
+
+    base = "https://svc.test/a%20b"
+    values = spark.createDataFrame([("avalon", 0.1), ("bree", 0.2), ("cora", 0.3)], "entity string, value double")
+    vocab = spark.createDataFrame([("rock",), ("folk",)], "genre string")
+    profile = acquire_and_profile(
+        values, vocab,
+        lambda requests: acquisition.fetch_responses(
+            acquisition.page_request_urls(requests, base + "/charts/{entity}/{page}"), fetch),
+        lambda requests: acquisition.fetch_responses(
+            acquisition.item_request_urls(requests, base + "/id/{item_id}", base + "/name/{artist}/{title}"), fetch),
+        f"{scratch_dir}/log")
+    assert {(r.bucket, r.genre): r.n for r in profile.collect()} == {
+        (1, "rock"): 2, (1, "folk"): 1, (2, "rock"): 2, (2, "folk"): 1, (3, None): None}
+    pages = spark.read.parquet(f"{scratch_dir}/log/chart_pages.parquet")
+    assert pages.count() == 27 == pages.select("fetch_id").distinct().count()
+    lookups = spark.read.parquet(f"{scratch_dir}/log/track_lookups.parquet")
+    assert {(r.mbid, r.artist, r.title) for r in lookups.collect()} == {("m1", None, None), (None, "Bo", "Two")}
+    assert lookups.count() == 2

@@ -63,3 +63,7 @@ def test_enrichment_is_one_equi_join(study):
     text = plan_text(catalog.enrich_with_tags(study.chart_rows.drop("fetch_id"), study.catalog))
     joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) (\w+)", text)
     assert [kind for _, kind in joins].count("LeftOuter") == 1
+
+
+def test_each_chart_body_is_parsed_once(plans):
+    assert plans["chart_rows"].count("from_json(") == 1
