@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.operators.analysis import entity_shares
+from chartscope.operators.ranking import rank_entities
 from chartscope.session import materialize
 
 
@@ -83,8 +84,8 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     """Per genre, r and a two-sided permutation p-value (1 + #{|r_b| >= |r|}) / (B + 1).
 
     Permuting the values among areas leaves their mean and spread unchanged, so only the
-    cross term is recomputed per permutation.  Permutation b pairs the area at position p
-    in name order with the value of the area at position p in hash order for b.
+    cross term is recomputed per permutation.  Permutation b gives the area at position p in
+    value order the value of the area at position p in hash order for b.
     """
     # The area-by-genre shares feed several aggregates; materialise them once.
     shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
@@ -105,17 +106,19 @@ def correlation_significance(genre_counts: DataFrame, values: DataFrame,
     sxx = sxx_terms.select("genre", "entities", varies.alias("varies"),
                            (F.col("sxx_present") + (n_areas - F.col("entities")) * F.col("mean_x") ** 2).alias("sxx"))
 
-    rounds = areas.select("entity", "value", F.explode(F.sequence(F.lit(0), F.lit(permutations))).alias("b"))
-    by_name = Window.partitionBy("b").orderBy("entity")
-    by_hash = Window.partitionBy("b").orderBy(F.xxhash64(F.lit(seed), "b", "entity"), "entity")
-    positions = rounds.select("b", "entity", F.row_number().over(by_name).alias("p"))
-    # Round 0 keeps the observed pairing; the others shuffle it.
-    donors = rounds.select("b", F.col("value").alias("perm_value"),
-                           F.when(F.col("b") == 0, F.row_number().over(by_name))
-                           .otherwise(F.row_number().over(by_hash)).alias("p"))
-    permuted = positions.join(donors, ["b", "p"]).select("b", "entity", "perm_value")
-
-    cross = (shares.select("entity", "genre", "share").join(permuted, "entity")
+    # One ranking numbers the areas of all permutations; each has n_areas of them in a row.
+    draws = areas.select(F.struct("entity", "value").alias("donor"),
+                         F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("b"))
+    draws = draws.select("donor", F.struct("b", F.xxhash64(F.lit(seed), "b", "donor.entity").alias("hash")).alias("draw"))
+    donors = rank_entities(draws, value_col="draw", key_col="donor").select(
+        (F.col("rnk") - (F.col("draw.b") - 1) * n_areas).alias("rnk"), "draw.b", "donor.value")
+    received = donors.groupBy("rnk").agg(F.collect_list(F.struct("b", "value")).alias("received"))
+    # Round 0 keeps the observed pairing.
+    own = F.array(F.struct(F.lit(0).alias("b"), "value"))
+    paired = rank_entities(areas).join(received, "rnk").select("entity", F.concat(own, "received").alias("rounds"))
+
+    cross = (shares.select("entity", "genre", "share").join(paired, "entity")
+             .select("genre", "share", F.inline("rounds").alias("b", "perm_value"))
              .groupBy("genre", "b")
              .agg(F.sum(F.col("share") * (F.col("perm_value") - mean_y)).alias("sxy")))
     r = (cross.join(sxx, "genre")

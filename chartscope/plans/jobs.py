@@ -23,7 +23,7 @@ from chartscope.operators.vocabulary import (
     fill_vocabulary as _fill_vocabulary,
     keep_vocabulary_terms as _keep_vocabulary_terms, vocabulary_order)
 from chartscope.plans.profile import genre_profile
-from chartscope.session import materialize, new_output_dir
+from chartscope.session import materialize, new_output_dir, store_table
 from chartscope.sources import reports
 from chartscope.sources.chart_log import parse_chart_pages
 from chartscope.sources.lookup_log import parse_track_lookups
@@ -174,14 +174,15 @@ def latest_panel_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened current chart rows, written as a table; failed fetches are quarantined.
 
-    The log is parsed once: the parsed fetches (track arrays, no raw bodies) are stored and
-    both outputs are derived from them.
+    The log is parsed once: the parsed fetches (track arrays, no raw bodies) are stored by
+    validity, and each output reads its own part.
     """
     study = Study(spark, data_dir)
     out = new_output_dir(spark, "chart_rows")
-    parsed = materialize(parse_chart_pages(study.table("chart_pages"), reasons=True).drop("body"))
-    charts.quarantine_chart_pages(parsed, parsed=True).write.parquet(f"{out}/quarantine")
-    charts.chart_rows(parsed, parsed=True).write.parquet(f"{out}/rows")
+    parsed = store_table(parse_chart_pages(study.table("chart_pages"), reasons=True).drop("body"),
+                         f"{out}/parsed", "valid")
+    charts.quarantine_chart_pages(parsed.where(~F.col("valid")), parsed=True).write.parquet(f"{out}/quarantine")
+    charts.chart_rows(parsed.where("valid"), parsed=True).write.parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -207,7 +208,7 @@ def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study(spark, data_dir)
     out = new_output_dir(spark, "item_tags")
-    parsed = materialize(parse_track_lookups(study.table("track_lookups"), reasons=True).drop("body"))
+    parsed = store_table(parse_track_lookups(study.table("track_lookups"), reasons=True).drop("body"), f"{out}/parsed")
     catalog.quarantine_track_lookups(parsed, parsed=True).write.parquet(f"{out}/quarantine")
     catalog.item_tags(parsed, parsed=True).write.parquet(f"{out}/catalog")
     return spark.read.parquet(f"{out}/catalog")
@@ -700,9 +701,11 @@ def hourly_genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     # The static side is joined in every micro-batch; store it once instead of re-deriving it
     # from the whole lookup log each time.
-    aggregate = monitors.hourly_genre_counts(stream_table(spark, data_dir, "chart_pages"),
-                                             materialize(study.catalog), materialize(study.vocab))
-    return _run_monitor(spark, aggregate, "hourly_genre_counts").select("window_start", "genre", "n")
+    out = new_output_dir(spark, "hourly_genre_counts")
+    catalog_table = store_table(study.catalog, f"{out}/catalog")
+    monitors.count_hourly_genres(stream_table(spark, data_dir, "chart_pages"), catalog_table, materialize(study.vocab),
+                                 f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return monitors.read_hourly_genres(spark, f"{out}/table")
 
 
 def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/chartscope-output/{name}-{uuid.uuid4().hex}"
 
 
+def store_table(df: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Write ``df`` once as Parquet below ``path`` and return the stored table.
+
+    Unlike a checkpoint, it is compressed and lets later steps read only the columns and
+    partitions they use, which pays off for tables of the size of a log.
+    """
+    df.write.partitionBy(*partition_columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
 

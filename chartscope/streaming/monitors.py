@@ -3,45 +3,62 @@
 Copies of one fetch share a fetch_id and are counted once.  The stream keeps the seen
 fetch_ids in its state store, which is exact in any arrival order.  Bodies are parsed before
 copies are removed, so raw text never leaves the task that reads it.  Counts are kept per hour
-or day of fetch time in complete mode, so rows that land late still count.
+or day of fetch time without a watermark, so rows that land late still count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.config import MAX_PAGES
 from chartscope.functions.text import normalize_tag, remove_quotes
+from chartscope.operators.catalog import enrich_with_tags
 from chartscope.operators.vocabulary import keep_vocabulary_terms
 from chartscope.sources.chart_log import parse_chart_pages
-from chartscope.streaming.snapshots import write_snapshot
+from chartscope.streaming.snapshots import read_all, write_snapshot
 
 
-def hourly_genre_counts(stream: DataFrame, catalog: DataFrame, vocab: DataFrame,
-                        max_pages: int = MAX_PAGES) -> DataFrame:
-    """Genre occurrences per hour of fetch time over every valid fetch of the first pages.
+def _genres_of_fetches(fetches: DataFrame, catalog: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Genre occurrences per hour among ``fetches`` (fetched_at, tracks).
 
-    ``catalog`` is the static tag catalog (item_id, artist, title, tags).
+    Tracks are counted per hour before they meet the catalog, so a hit track or an area that
+    is fetched again and again sends one row per task to the join.
+    """
+    charted = fetches.select(F.date_trunc("hour", "fetched_at").alias("window_start"), F.explode("tracks").alias("t"))
+    tracks = (charted.groupBy("window_start", F.coalesce(remove_quotes(F.col("t.mbid")), F.lit("")).alias("item_id"),
+                              F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
+              .agg(F.count("*").alias("n")))
+    tags = enrich_with_tags(tracks, catalog).select("window_start", "n", F.explode("tags").alias("tag"))
+    norms = tags.select("window_start", "n", normalize_tag(F.col("tag")).alias("norm"))
+    return keep_vocabulary_terms(norms, vocab).groupBy("window_start", "genre").agg(F.sum("n").alias("n"))
+
+
+def count_hourly_genres(stream: DataFrame, catalog: DataFrame, vocab: DataFrame, table_path: str,
+                        checkpoint_path: str, max_pages: int = MAX_PAGES, trigger: dict | None = None):
+    """Start the stream that counts genres per hour of fetch time over every valid fetch of
+    the first pages.
+
+    ``catalog`` is the static tag catalog (item_id, artist, title, tags).  Every batch appends
+    the counts of its new fetches; ``read_hourly_genres`` adds them up.
     """
     parsed = parse_chart_pages(stream.where(F.col("page") <= max_pages))
-    valid = parsed.where("valid").select("fetch_id", "fetched_at", "tracks").dropDuplicates(["fetch_id"])
-    rows = valid.select(F.date_trunc("hour", "fetched_at").alias("window_start"),
-                        F.explode("tracks").alias("t"))
-    rows = rows.select("window_start",
-                       F.coalesce(remove_quotes(F.col("t.mbid")), F.lit("")).alias("item_id"),
-                       F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
-    by_id = rows.where(F.col("item_id") != "").join(
-        catalog.where(F.col("item_id").isNotNull()).select("item_id", "tags"), "item_id")
-    named = catalog.where(F.col("item_id").isNull()).select(
-        F.col("artist").alias("by"), F.col("title").alias("called"), "tags")
-    by_name = rows.where(F.col("item_id") == "").join(
-        named, F.col("artist").eqNullSafe(F.col("by")) & F.col("title").eqNullSafe(F.col("called")))
-    tagged = by_id.select("window_start", "tags").unionByName(by_name.select("window_start", "tags"))
-    exploded = tagged.select("window_start", F.explode("tags").alias("tag"))
-    norms = exploded.select("window_start", normalize_tag(F.col("tag")).alias("norm"))
-    genres = keep_vocabulary_terms(norms, vocab)
-    return genres.groupBy("window_start", "genre").agg(F.count("*").alias("n"))
+    fetches = parsed.where("valid").select("fetch_id", "fetched_at", "tracks").dropDuplicates(["fetch_id"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(_genres_of_fetches(batch, catalog, vocab), table_path, batch_id)
+
+    return (fetches.writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_hourly_genres(spark: SparkSession, table_path: str) -> DataFrame:
+    """Genre occurrences per hour over all batches (empty before the first)."""
+    counts = read_all(spark, table_path)
+    if counts is None:
+        return spark.createDataFrame([], "window_start timestamp, genre string, n bigint")
+    return counts.groupBy("window_start", "genre").agg(F.sum("n").alias("n"))
 
 
 def fetch_health(stream: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """A table kept as one folder per committed micro-batch.
 
-``foreachBatch`` writes the whole merged table of micro-batch N to ``path/batch=N``.  A
-replayed batch has the same input and the same previous snapshot, so a committed snapshot
-is kept and an unfinished one is written again; readers take the highest batch.
+``foreachBatch`` writes the result of micro-batch N to ``path/batch=N``.  A replayed batch has
+the same input, so a committed folder is kept and an unfinished one is written again.  Where
+every batch holds the whole table, readers take the highest batch; where it holds only what
+the batch adds, they merge all of them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot under ``path`` (older than batch ``before``), or None.
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest snapshot under ``path``, or None.
 
     Batch numbers come from the folder names, so an empty snapshot still counts.
     """
@@ -25,8 +26,6 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None) -> Da
         return None
     batches = {int(m.group(1)) for f in snapshots.inputFiles()
                if (m := re.search(r"/batch=([0-9]+)/", f))}
-    if before is not None:
-        batches = {b for b in batches if b < before}
     if not batches:
         return None
     return snapshots.where(F.col("batch") == max(batches)).drop("batch")
@@ -54,7 +53,7 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame | None:
-    """Every batch's rows of an append-style log kept as batch folders (for quarantines)."""
+    """The rows of all batches, for tables whose batches hold only what they add, or None."""
     try:
         return spark.read.parquet(path).drop("batch")
     except AnalysisException:

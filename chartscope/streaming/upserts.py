@@ -1,11 +1,11 @@
 """Streams that keep the current chart page per area page and the current tag list per
 request key up to date as the logs grow.
 
-Each micro-batch is reduced to one candidate per key, merged with the previous snapshot by
-the same rule that picks the winner in batch (latest fetched_at, ties to the larger id),
-and written as the next snapshot.  The rule is a maximum, so late rows and re-delivered
-copies give the same table in any arrival order, and the merge holds one row per key, so no
-unbounded state accumulates in the stream itself.
+Each micro-batch is reduced to one candidate per key, which is appended to the table; readers
+merge the candidates by the same rule that picks the winner in batch (latest fetched_at, ties
+to the larger id).  The rule is a maximum, so late rows and re-delivered copies give the same
+table in any arrival order.  A batch costs as much as its own rows, however large the table
+has grown, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from chartscope.sources.chart_log import page_key_entity, parse_chart_pages
 from chartscope.sources.lookup_log import parse_track_lookups, request_key_columns, tags_or_placeholder
-from chartscope.streaming import snapshots
-from chartscope.streaming.snapshots import read_latest, write_snapshot
+from chartscope.streaming.snapshots import read_all, write_snapshot
 
 PAGE_KEY = ["entity", "page"]
 ITEM_KEY = ["item_id", "artist", "title"]
@@ -44,23 +43,20 @@ def chart_page_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def upsert_chart_pages(stream: DataFrame, table_path: str, quarantine_path: str,
                        checkpoint_path: str, trigger: dict | None = None):
     """Start the stream that upserts the current valid fetch per (entity, page)."""
-    spark = stream.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         current, failed = chart_page_batch(batch)
-        previous = read_latest(spark, table_path, before=batch_id)
-        merged = current if previous is None else _current_pages(previous.unionByName(current))
-        write_snapshot(merged, table_path, batch_id)
+        write_snapshot(current, table_path, batch_id)
         write_snapshot(failed, quarantine_path, batch_id)
 
-    return (stream.writeStream.foreachBatch(merge)
+    return (stream.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_chart_page_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame | None:
     """All failed fetches seen by the stream, once per fetch_id."""
-    failed = snapshots.read_all(spark, quarantine_path)
+    failed = read_all(spark, quarantine_path)
     return None if failed is None else failed.dropDuplicates(["fetch_id"])
 
 
@@ -70,10 +66,10 @@ ITEM_TAG_TABLE_SCHEMA = "item_id string, artist string, title string, tags array
 
 def read_chart_page_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current chart page table (empty before the first batch)."""
-    table = read_latest(spark, table_path)
-    if table is None:
+    candidates = read_all(spark, table_path)
+    if candidates is None:
         return spark.createDataFrame([], CHART_PAGE_TABLE_SCHEMA)
-    return table.select("entity", "page", "fetch_id", "fetched_at", "tracks")
+    return _current_pages(candidates)
 
 
 def _current_items(candidates: DataFrame) -> DataFrame:
@@ -96,22 +92,18 @@ def item_tag_batch(lookups: DataFrame) -> DataFrame:
 def upsert_item_tags(stream: DataFrame, table_path: str, checkpoint_path: str,
                      trigger: dict | None = None):
     """Start the stream that upserts the current tag list per request key."""
-    spark = stream.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = item_tag_batch(batch)
-        previous = read_latest(spark, table_path, before=batch_id)
-        merged = current if previous is None else _current_items(previous.unionByName(current))
-        write_snapshot(merged, table_path, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(item_tag_batch(batch), table_path, batch_id)
 
-    return (stream.writeStream.foreachBatch(merge)
+    return (stream.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_item_tag_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current tag catalog (empty before the first batch)."""
-    table = read_latest(spark, table_path)
-    if table is None:
+    candidates = read_all(spark, table_path)
+    if candidates is None:
         return spark.createDataFrame([], ITEM_TAG_TABLE_SCHEMA)
-    return table.select(*ITEM_KEY, tags_or_placeholder(F.col("tags")).alias("tags"), "lookup_id")
+    return _current_items(candidates).select(*ITEM_KEY, tags_or_placeholder(F.col("tags")).alias("tags"), "lookup_id")
