@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from chartscope.operators import analysis, quality
+from chartscope.operators.models import correlation_significance
 from chartscope.plans import jobs
 from tests import model as M
 
@@ -167,3 +168,14 @@ def test_curated_vocabulary(spark, data_dir, ctx):
         spark, data_dir, extra=("Sound-Track / rnb", some), exclude=("Noise", "RNB", "never listed")).collect()}
     terms = ctx["vocab"].keys() | {"sound track"}
     assert got == {t: (t not in ctx["vocab"], heard[t]) for t in terms - {"noise", "rnb"}}
+
+
+def test_permutations_pair_all_areas_anew(spark):
+    # Of the 24 pairings of four evenly spaced values, two give |r| = 1: p is about 2 / 24.
+    counts = [(area, genre, n) for i, area in enumerate("abcd", 1) for genre, n in (("rock", 10 * i), ("jazz", 100 - 10 * i))]
+    genre_counts = spark.createDataFrame(counts, "entity string, genre string, n long")
+    values = spark.createDataFrame([(area, float(i)) for i, area in enumerate("abcd", 1)], "entity string, value double")
+    got = {r.genre: r for r in correlation_significance(genre_counts, values, permutations=399).collect()}
+    assert got["rock"].r == pytest.approx(1) and got["jazz"].r == pytest.approx(-1)
+    assert got["rock"].p_value == got["jazz"].p_value
+    assert 0.04 < got["rock"].p_value < 0.14
