@@ -23,6 +23,7 @@ from chartscope.llm.words import mix, window_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
+BLOCK_SHINGLES = 1_000_000  # shingles of one sketch's texts that are compared at a time
 
 
 def labelled_shingles(hashes: np.ndarray) -> np.ndarray:
@@ -115,12 +116,11 @@ def text_sketches(docs: DataFrame, count: int, minima: int) -> DataFrame:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (src, dst) to compare among ``texts`` (doc_id, sketches) of distinct contents.
+    """First pairs (src, dst) to compare among ``texts`` (doc_id, sketches) of distinct contents.
 
     Texts with a common sketch are compared with one of them, the text whose sketches are
-    shared most.  In a family of copies that is the text closest to all others.  Two texts that
-    have changes of their own in common also share sketches that no other text has, and so
-    meet there.
+    shared most.  In a family of copies that is the text closest to all others, so most of a
+    family hangs together after this step; ``links_between_families`` compares the rest.
     """
     slim = texts.select("doc_id", F.posexplode("sketches").alias("place", "sketch"))
     groups = slim.groupBy("place", "sketch").agg(F.count("*").alias("members")).where("members > 1")
@@ -132,18 +132,26 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose texts in ``docs`` align with at least ``similarity``.
+def text_labels(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """doc_id, labels and their number (size) of the texts in ``docs`` that are in a pair.
 
-    Shingles travel as 32-bit hashes, and only those of the texts in a pair.  The texts are
-    picked by a merge join at every size, so that cost grows with the input alone.
+    Shingles travel as 32-bit hashes.  The texts are picked by a merge join at every size, so
+    that cost grows with the input alone.
     """
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].tolist()
-            yield pd.DataFrame([(ids[i], labelled_shingles(words).astype(np.uint32).tobytes())
-                                for i, words in _words_of(batch["text"].tolist())], columns=["doc_id", "labels"])
+            yield pd.DataFrame([(ids[i], len(labels), labels.astype(np.uint32).tobytes()) for i, labels in
+                                ((i, labelled_shingles(words)) for i, words in _words_of(batch["text"].tolist()))],
+                               columns=["doc_id", "size", "labels"])
+
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    return docs.join(named.hint("merge"), "doc_id", "left_semi").mapInPandas(label, "doc_id long, size long, labels binary")
+
+
+def verified_links(labels: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose texts align with at least ``similarity``."""
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,13 +159,79 @@ def verified_links(docs: DataFrame, pairs: DataFrame, similarity: float) -> Data
                                          similarity) >= similarity for a, b in zip(batch["a"], batch["b"])]
             yield batch.loc[good, ["src", "dst"]]
 
-    named = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    labels = stored(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInPandas(label, "doc_id long, labels binary"), "shingles")
+    labels = labels.drop("size")
     return (pairs.join(labels.withColumnsRenamed({"doc_id": "src", "labels": "a"}), "src")
             .join(labels.withColumnsRenamed({"doc_id": "dst", "labels": "b"}), "dst")
             .mapInPandas(verify, "src long, dst long"))
 
 
+def family_links(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links (src, dst) that join the families of some texts with a common sketch.
+
+    Every text that ``asks`` is compared with all that ``answer`` and belong to another family,
+    unless the two met at an earlier sketch.  Texts whose families a link has joined need no
+    comparison any more.
+    """
+    ids, family = group["doc_id"].to_numpy(), group["family"].to_numpy().copy()
+    asks, answers, outside = (group[c].to_numpy(bool) for c in ("asks", "answers", "outside"))
+    earlier = np.stack(group["sketches"].to_numpy())[:, :int(group["place"].iloc[0])]
+    labels = [np.frombuffer(x, np.uint32) for x in group["labels"]]
+    sizes = np.fromiter(map(len, labels), np.int64, len(labels))
+    values, codes = np.unique(np.concatenate(labels), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    mine, found = np.zeros(len(values), bool), []
+    for i in np.flatnonzero(asks):
+        # Two texts that both ask meet twice; the smaller id's turn counts.
+        others = answers & (family != family[i]) & ~(outside & (ids < ids[i]))
+        others[others] = ~(earlier[others] == earlier[i]).any(1)
+        if not others.any():
+            continue
+        own = codes[starts[i]:starts[i] + sizes[i]]
+        mine[own] = True
+        common = np.add.reduceat(mine[codes], starts, dtype=np.int64)
+        mine[own] = False
+        for j in np.flatnonzero(others & (common >= similarity * (sizes + sizes[i] - common) - 1e-6)):
+            if family[j] != family[i] and alignment_similarity(labels[i], labels[j], similarity) >= similarity:
+                found.append((ids[i], ids[j]))
+                family[family == family[j]] = family[i]
+    return pd.DataFrame(found, columns=["src", "dst"])
+
+
+def links_between_families(texts: DataFrame, labels: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """Links among ``texts`` (doc_id, sketches) that join ``families`` (node, label).
+
+    Texts that share a sketch but no family are all compared, save two that have a sketch to
+    themselves, as one of them was its centre.  One of each such pair lies outside the sketch's
+    largest family, so only texts outside it ask the others.  Blocks of those that
+    ask meet blocks of all, which bounds a task whatever the size of a group.
+    """
+    key = ["place", "sketch"]
+    sizes = labels.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    members = stored(texts.join(sizes, "doc_id").join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "size", F.coalesce("label", "doc_id").alias("family"), "sketches"), "family-members")
+    placed = members.select("*", F.posexplode("sketches").alias(*key))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    largest = F.struct("members", "family")
+    groups = (placed.groupBy(*key, "family").agg(F.count("*").alias("members"), F.sum("size").alias("size"))
+              .groupBy(*key).agg(F.count("*").alias("families"), F.sum("members").alias("texts"), F.max_by("family", largest).alias("main"),
+                                 blocks(F.sum("size")).alias("answering"),
+                                 blocks(F.sum("size") - F.max_by("size", largest)).alias("asking"))
+              .where("families > 1 and texts > 2").drop("families", "texts"))
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+    upto = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    cell = lambda ask, answer: F.struct(ask.alias("ask"), answer.alias("answer"))
+    outside = F.col("family") != F.col("main")
+    to_ask = F.when(outside, F.transform(upto("answering"), lambda b: cell(own("asking"), b))).otherwise(F.array())
+    to_answer = F.transform(upto("asking"), lambda b: cell(b, own("answering")))
+    meets = (placed.join(groups, key).withColumn("outside", outside)
+             .withColumn("cell", F.explode(F.array_union(to_ask, to_answer)))
+             .select("doc_id", "family", "sketches", "outside", *key, "cell.*",
+                     (outside & (F.col("cell.ask") == own("asking"))).alias("asks"),
+                     (F.col("cell.answer") == own("answering")).alias("answers")))
+    return (meets.join(labels.select("doc_id", "labels"), "doc_id").groupBy(*key, "ask", "answer")
+            .applyInPandas(lambda group: family_links(group, similarity), "src long, dst long"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, count: int = 24,
                            minima: int = 3) -> DataFrame:
     """Per document id of ``docs`` (doc_id, text): class_id, the smallest id that links reach,
@@ -176,7 +250,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, coun
               .select("src", F.col("doc_id").alias("dst")))
     one_each = sketched.join(first.withColumnRenamed("src", "doc_id"), ["content", "doc_id"])
     pairs = stored(candidate_pairs(one_each), "near-pairs")
-    classes = connected_components(copies.unionByName(verified_links(texts, pairs, similarity)))
+    labels = stored(text_labels(texts, pairs), "shingles")
+    links = stored(copies.unionByName(verified_links(labels, pairs, similarity)), "near-links")
+    between = links_between_families(one_each, labels, connected_components(links), similarity)
+    classes = connected_components(links.unionByName(between))
     return (texts.select("doc_id").distinct()
             .join(classes.withColumnsRenamed({"node": "doc_id", "label": "class_id"}), "doc_id", "left")
             .withColumn("class_id", F.coalesce("class_id", "doc_id"))

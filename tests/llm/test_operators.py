@@ -117,6 +117,16 @@ def test_near_copies(docs, empty):
     assert order_minhash.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template, rows = words(rng, 854), []
+    for pair in range(60):
+        common = [f"c{pair}x{k}" for k in range(50)]
+        rows += [(2 * pair + i, " ".join(template + common + [f"p{pair}i{i}x{k}" for k in range(100)])) for i in (0, 1)]
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_alignment_respects_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.alignment_similarity(a, a, 0.8) == 1
