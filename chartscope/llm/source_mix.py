@@ -1,6 +1,7 @@
 """Mix the sources of a corpus to target weights, in blocks of equal token count.
 
-Documents are dealt into shards by a seeded hash.  Inside a shard the documents of one source,
+Documents are dealt into shards by a seeded hash, those of a small source into few, so that
+rounding to whole blocks stays small beside its share of a shard.  Inside a shard the documents of one source,
 in hash order, form a stream of tokens that is cut into blocks.  Sainte-Laguë apportionment
 turns the targets into a whole number of blocks per source and shard: the block with the next
 highest quotient votes / (2 seats + 1) is granted until the shard is full.  The granted blocks
@@ -18,6 +19,7 @@ from chartscope.llm.corpus import read_table, stored
 WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = [5, 2, 1]  # of the sources in code point order, repeating
 STREAM = ["shard", "source"]
+STREAM_BLOCKS = 1000  # that a source has in each of its shards, if it has more than one
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0,
@@ -101,8 +103,12 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: list[int] | None =
     targets = stored(source_targets(sizes, share, weights=weights), "mix-targets")
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shards = total // shard_size + 1
-    dealt = sizes.withColumn("order", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
-        "shard", F.pmod(F.col("order"), F.lit(shards)))
+    spread = targets.select(F.col("source").alias("of"), F.greatest(F.lit(1), F.least(
+        F.lit(shards), F.floor(F.col("source_size") / (block_size * STREAM_BLOCKS)))).alias("spread"))
+    first = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(shards))
+    dealt = (sizes.join(spread, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+             .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
+             .withColumn("shard", F.pmod(first + F.pmod("order", "spread"), F.lit(shards))).drop("spread"))
     supply = (dealt.groupBy(*STREAM).agg(F.sum("size").alias("tokens")).where("tokens > 0")
               .withColumnRenamed("source", "of"))
     supply = (supply.join(targets, supply["of"].eqNullSafe(targets["source"])).select(

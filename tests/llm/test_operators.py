@@ -183,6 +183,15 @@ def test_mix_reaches_its_targets(docs, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_small_source_reaches_its_target_among_many_shards(spark):
+    rows = [(i, "one two three four five six seven", "small") for i in range(100)]
+    rows += [(i, "word " * 400, "large") for i in range(100, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mix_sources(docs, weights=[1, 1], shard_size=1000).toPandas()
+    for _, source in mixed.groupby("source"):
+        assert abs(source["taken"].sum() - source["target"].iloc[0]) <= 64
+
+
 def test_quotas_are_the_highest_quotients(spark):
     rng = random.Random(2)
     rows = [(shard, f"s{i}", rng.uniform(0.1, 30), 40) for shard in range(5) for i in range(12)]
