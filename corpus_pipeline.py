@@ -23,10 +23,14 @@ def _packed(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
+    """Drop documents without any text in a language.
+
+    Where no document is labelled there is no language to learn, and any letter counts.
+    """
     found = identify_languages(_packed(docs, "text"), docs.select("doc_id", "text", "lang"),
                                tokenizer_file("piece_bpe_32k.model"))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("whole.*")
+    lettered = F.rlike("whole.text", F.lit(r"\p{L}"))
+    return found.where((F.col("lang_pred") != UNDETERMINED) | lettered).select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

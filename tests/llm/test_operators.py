@@ -246,3 +246,11 @@ def test_pipeline_keeps_one_of_each(spark, docs, empty, scratch_dir):
     assert len(ids & {100, 101, 103}) <= 1  # copies of each other
     empty.write.parquet(f"{scratch_dir}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_pipeline_keeps_texts_of_an_unlabelled_corpus(spark, docs):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
+    assert kept == {row[0] for row in sample_rows()} - {105, 106, 107, 108}
