@@ -1,6 +1,6 @@
 """Find secrets in texts and let a random forest remove the false positives.
 
-Candidates are long unbroken strings.  A forest trained on labelled findings judges each by its
+Candidates are long unbroken strings, and strings of any length after a credential's name.  A forest trained on labelled findings judges each by its
 length, the changes between kinds of characters, how much of it is made of common letter
 triples, where the text comes from and which words stand beside it.
 """
@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 from chartscope.llm.corpus import stored
 
 LEAST_LENGTH = 16
-# The word before, what stands between it and the string, the string, and the word after.  Each
-# part takes all it can at once and starts where a word starts, so a text is read in one go.
-PLAIN = r"[^\s\"'=:|]"
-FINDING = (rf"(?<!{PLAIN})(?:({PLAIN}{{1,40}}+)([\s\"'=:]{{1,8}}+))?({PLAIN}{{{LEAST_LENGTH},}}+)"
-           rf"(?:[\"'\s]{{1,3}}+({PLAIN}{{1,40}}))?")
+WORD = r"([^\s\"'=:|]++)([\s\"'=:|]*+)"  # a word and what stands between it and the next
 CREDENTIAL_NAMES = r"(?i)(token|secret|passw|pwd|credential|auth|api.?key|access.?key|private)"
 FEATURES = ["length", "changes", "digits", "distinct", "triples", "path_depth", "path_test",
             "named", "assigned", "before_triples", "after_triples"]
@@ -29,12 +25,23 @@ FEATURES = ["length", "changes", "digits", "distinct", "triples", "path_depth",
 
 def findings(docs: DataFrame, path: str) -> DataFrame:
     """Per candidate in ``docs`` (doc_id, text and a column named ``path``): doc_id, path,
-    before, link, candidate and after.  A missing text has none."""
-    found = docs.select("doc_id", F.col(path).alias("path"),
-                        F.explode(F.regexp_extract_all("text", F.lit(FINDING), F.lit(0))).alias("found"))
-    part = lambda k: F.regexp_extract("found", FINDING, k)
-    return found.select("doc_id", "path", part(1).alias("before"), part(2).alias("link"),
-                        part(3).alias("candidate"), part(4).alias("after"))
+    before, link, candidate and after.  A missing text has none.
+
+    Every word can be a candidate and a neighbour of others at once.
+    """
+    words = docs.select("doc_id", F.col(path).alias("path"),
+                        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    beside = F.transform("words", lambda word, i: F.struct(
+        F.coalesce(F.get("words", i - 1), F.lit("")).alias("before"), word.alias("candidate"),
+        F.coalesce(F.get("words", i + 1), F.lit("")).alias("after")))
+    chosen = lambda x: (F.length(x["candidate"]) >= LEAST_LENGTH) | F.rlike(x["before"], F.lit(CREDENTIAL_NAMES))
+    part = lambda name, k: F.regexp_extract(F.col("found")[name], WORD, k)
+    # The outer form keeps the optimizer from building the list a second time to filter rows.
+    return (words.select("doc_id", "path", F.explode_outer(F.filter(beside, chosen)).alias("found"))
+            .where("found is not null")
+            .select("doc_id", "path", part("before", 1).alias("before"), part("before", 2).alias("link"),
+                    part("candidate", 1).alias("candidate"), part("after", 1).alias("after"))
+            .where((F.length("candidate") >= LEAST_LENGTH) | F.rlike("before", F.lit(CREDENTIAL_NAMES))))
 
 
 def _triples(text: Column) -> Column:

@@ -224,6 +224,19 @@ def test_language_and_quality_of_odd_rows(docs, empty):
     assert len(scores) == len(sample_rows()) and scores.between(0, 1).all()
 
 
+def test_every_long_word_is_a_candidate(spark):
+    # Invented keys and passwords.
+    keys = [f"{k:02d}" + "k3Y" * 8 for k in range(9)]
+    texts = [(1, "\n".join(keys)), (2, f"https://api.example.com/login {keys[0]}"), (3, f"see {'x' * 50} {keys[1]}"),
+             (4, 'password: "hunter2"'), (5, f"FIRST_SETTING={keys[2]}\nSECOND_LONG_SETTING={keys[3]}"), (6, None)]
+    docs = spark.createDataFrame([(*row, "a") for row in texts], "doc_id long, text string, source string")
+    rows = secret_forest.findings(docs, "source").collect()
+    found = {i: [row.candidate for row in rows if row.doc_id == i] for i, _ in texts}
+    assert found == {1: keys, 2: ["//api.example.com/login", keys[0]], 3: ["x" * 50, keys[1]], 4: ["hunter2"],
+                     5: [keys[2], "SECOND_LONG_SETTING", keys[3]], 6: []}
+    assert [(row.before, row.link) for row in rows if row.doc_id == 4] == [("password", ': "')]
+
+
 def test_forest_separates_secrets(spark):
     rng = random.Random(4)
     texts = []
