@@ -70,6 +70,11 @@ def _gather(rows: pd.DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(rows["hashes"]), np.uint64)
 
 
+def with_bundle(rows: DataFrame, bundles: int) -> DataFrame:
+    """Deal ``rows`` (doc_id, text) into bundles.  The text counts too, as many rows can lack an id."""
+    return rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)))
+
+
 def duplicate_factors(docs: DataFrame, bundle_docs: int = 2000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_words, n_removed, factors (start and length
     in words) and kept_text, the words outside all factors joined by one space.
@@ -84,7 +89,7 @@ def duplicate_factors(docs: DataFrame, bundle_docs: int = 2000) -> DataFrame:
     blocks = bundles
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))).alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(bundles)))
+    bundled = with_bundle(rows, bundles)
 
     def send_anchors(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         bundle = Bundle(frame)

@@ -152,6 +152,11 @@ def test_repeated_phrases_match_brute_force(docs, empty):
     assert phrase_factors.duplicate_factors(empty).count() == 0
 
 
+def test_rows_without_id_spread_over_bundles(spark):
+    rows = spark.range(200).select(F.lit(int(phrase_factors.LAST)).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert phrase_factors.with_bundle(rows, 10).select("bundle").distinct().count() == 10
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((300, 16))
