@@ -1,11 +1,11 @@
 """Substring deduplication by factoring documents against the texts of earlier ones.
 
 The reference is an index of phrases, runs of 13 words, with the smallest document id that has
-each of them; it is dealt into blocks by phrase hash.  A document is read from left to right.
-Where a phrase is known from an earlier document a factor begins, and it grows word by word as
-long as the phrase that ends there is known too; it may pass from one earlier text to another.
-Phrases across the border of two factors are looked up like any others.  Words inside factors
-are duplicates.
+each of them; it is dealt into blocks by phrase hash.  Every phrase of a document is looked up, and
+the words that phrases from earlier documents cover are merged into factors, so a factor may pass
+from one earlier text to another.  A greedy parse from left to right, phrase by phrase, would cover
+the same words, but it needs the earlier texts at hand one after the other; lookups need no order
+and run in parallel.  Words inside factors are duplicates.
 
 Documents are handled in bundles.  A first exchange finds which anchors (the smallest five-word
 hash inside a phrase) occur in two documents at all; only phrases around those are looked up.
