@@ -22,18 +22,17 @@ from chartscope.llm.hashindex import HashIndex
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 START = "▁"  # marks the start of a word in the vocabulary
-LONGEST = 8  # characters of the longest piece used
 BASE = np.uint64(0x100000001B3)
 UNDETERMINED = "und"
 
 
 def vocabulary(path: str) -> list[str]:
-    """Lower-case pieces of letters in a sentencepiece model, at most LONGEST characters."""
+    """Lower-case pieces of letters in a sentencepiece model."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if 0 < len(p) <= LONGEST and p == p.lower()
+    return sorted({p for p in pieces if p == p.lower()
                    and p.removeprefix(START).isalpha()})
 
 
@@ -52,6 +51,7 @@ class PieceLattice:
     def __init__(self, pieces: list[str]):
         self.unknown = len(pieces)  # any single character that is no piece
         codes, sizes = _codes(pieces)
+        self.longest = codes.shape[1]
         hashes = np.zeros(len(pieces), np.uint64)
         for k in range(codes.shape[1]):
             hashes = np.where(k < sizes, hashes * BASE + codes[:, k] + np.uint64(1), hashes)
@@ -61,7 +61,7 @@ class PieceLattice:
     def edges(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """[k, word, j]: the piece of k + 1 characters that ends after character j, or -1."""
         n, width = codes.shape
-        out = np.full((min(LONGEST, width), n, width), -1, np.int32)
+        out = np.full((min(self.longest, width), n, width), -1, np.int32)
         hashes = np.zeros((n, width), np.uint64)
         inside = np.arange(width) < sizes[:, None]
         for k in range(len(out)):

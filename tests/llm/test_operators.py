@@ -219,6 +219,13 @@ def test_language_and_quality_on_held_out_rows(spark, sf001):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_long_pieces_count_in_segmentations():
+    assert max(map(len, language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))) > 8
+    lattice = language_id.PieceLattice(["a", "international"])
+    codes, sizes = language_id._codes(["international"])
+    assert lattice.edges(codes, sizes)[12, 0, 12] == 1
+
+
 def test_language_and_quality_of_odd_rows(docs, empty):
     model = tokenizer_file("piece_bpe_32k.model")
     found = {row.doc_id: row for row in language_id.identify_languages(docs, docs, model).collect()}
