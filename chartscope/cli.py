@@ -23,12 +23,14 @@ from chartscope.session import build_session
 
 
 def available_jobs() -> dict:
-    """Public functions of the jobs module that take (spark, data_dir)."""
+    """Public functions of the jobs module that can be called with (spark, data_dir)."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        first, second, *others = [*inspect.signature(fn).parameters.values(), None, None]
+        if first and second and (first.name, second.name) == ("spark", "data_dir") and all(
+                p is None or p.default is not p.empty for p in others):
             found[name.removesuffix("_job")] = fn
     return found
 

@@ -1,9 +1,9 @@
 """Registered jobs: each takes (spark, data_dir) and returns the DataFrame of one report.
 
 ``data_dir`` holds the raw tables (``genre_lines``, ``index_lines``, ``panel_lines``,
-``chart_pages``, ``track_lookups``) as Parquet.  Jobs that must leave files behind (tables,
-reports, the vocabulary) write them to a fresh folder under the session's shared checkpoint
-folder and return what they wrote, read back.
+``chart_pages``, ``track_lookups``) as Parquet.  Reports and vocabularies are published at
+``out``, by default a fixed place for the job and ``data_dir`` under the session's shared
+checkpoint folder, where each run replaces the one before.  Tables go to a fresh folder there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from chartscope.operators.vocabulary import (
     keep_vocabulary_terms as _keep_vocabulary_terms, vocabulary_order)
 from chartscope.plans.profile import genre_profile
 from chartscope.session import materialize, new_output_dir, store_table
-from chartscope.sources import reports
+from chartscope.sources import published, reports
 from chartscope.sources.chart_log import parse_chart_pages
 from chartscope.sources.lookup_log import parse_track_lookups
 from chartscope.sources.tables import read_table, stream_table
@@ -109,23 +109,23 @@ class Study:
 
 # Sources, parsing and ingestion.
 
-def clean_genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct clean genre terms, also written as a text file with one term per line."""
+def clean_genre_vocabulary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The distinct clean genre terms, also published as a text file with one term per line."""
     study = Study(spark, data_dir)
-    path = new_output_dir(spark, "vocabulary")
-    reports.write_text_lines(study.vocab, path, "genre")
+    path = published.publish_lines(study.vocab, out or published.job_place(spark, "clean_vocabulary", data_dir), "genre")
+    log.warning("vocabulary written to %s", path)
     return spark.read.text(path).select(F.col("value").alias("genre"))
 
 
 def curated_vocabulary(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = EXTRA_TERMS,
-                       exclude: tuple[str, ...] = EXCLUDED_TERMS) -> DataFrame:
+                       exclude: tuple[str, ...] = EXCLUDED_TERMS, out: str | None = None) -> DataFrame:
     """The vocabulary with terms added and taken out by hand, and how often each is heard.
 
-    Also written as a text file with one term per line.
+    Also published as a text file with one term per line.
     """
     study = Study(spark, data_dir)
     vocab = materialize(_curated_vocabulary(study.table("genre_lines"), list(extra), list(exclude)))
-    path = reports.publish_text_lines(vocab, new_output_dir(spark, "curated_vocabulary"), "genre")
+    path = published.publish_lines(vocab, out or published.job_place(spark, "curated_vocabulary", data_dir), "genre")
     log.warning("curated vocabulary written to %s", path)
     heard = study.occurrences.groupBy(F.col("norm").alias("genre")).agg(F.count("*").alias("n"))
     return vocab.join(heard, "genre", "left").select("genre", "added", F.coalesce("n", F.lit(0)).alias("n"))
@@ -346,30 +346,33 @@ def panel_bucket_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiles, tiers and comparisons.
 
-def _profile_with_reports(spark: SparkSession, study: Study, profile: DataFrame, name: str) -> DataFrame:
-    """Materialise a profile, write its bucket reports and return the profile."""
+def _publish_reports(study: Study, profile: DataFrame, job: str, out: str | None) -> tuple[DataFrame, str]:
+    """Publish a profile's bucket reports; returns their lines and folder."""
     lines = reports.report_lines(profile, vocabulary_order(study.table("genre_lines")))
-    path = reports.publish_bucket_reports(lines, new_output_dir(spark, name))
+    path = reports.publish_bucket_reports(lines, out or published.job_place(study.spark, job, study.data_dir))
     log.warning("bucket reports written to %s", path)
-    return profile
+    return lines, path
 
 
-def wide_indicator_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_indicator_genre_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Genre counts per bucket of the wide indicator; one report file per bucket."""
     study = Study(spark, data_dir)
-    return _profile_with_reports(spark, study, study.wide_profile, "wide_reports")
+    _publish_reports(study, study.wide_profile, "wide_profile", out)
+    return study.wide_profile
 
 
-def panel_indicator_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_indicator_genre_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Genre counts per bucket of the 2017 panel rate; one report file per bucket."""
     study = Study(spark, data_dir)
-    return _profile_with_reports(spark, study, study.panel_profile, "panel_reports")
+    _publish_reports(study, study.panel_profile, "panel_profile", out)
+    return study.panel_profile
 
 
-def latest_panel_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_panel_genre_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Genre counts per bucket of each area's most recent panel rate; one report file per bucket."""
     study = Study(spark, data_dir)
-    return _profile_with_reports(spark, study, study.latest_panel_profile, "latest_panel_reports")
+    _publish_reports(study, study.latest_panel_profile, "latest_panel_profile", out)
+    return study.latest_panel_profile
 
 
 def latest_panel_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,22 +402,16 @@ def panel_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.share_matrix(study.ranked_genres(study.panel_profile))
 
 
-def write_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines of the wide profile, also written as one file per bucket."""
+def write_bucket_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Report lines of the wide profile, also published as one file per bucket."""
     study = Study(spark, data_dir)
-    lines = reports.report_lines(study.wide_profile,
-                                 vocabulary_order(study.table("genre_lines")))
-    path = reports.publish_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
-    log.warning("bucket reports written to %s", path)
-    return lines
+    return _publish_reports(study, study.wide_profile, "bucket_reports", out)[0]
 
 
-def read_bucket_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide profile's reports, then parse the files back into profile rows."""
+def read_bucket_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the wide profile's reports, then parse the files back into profile rows."""
     study = Study(spark, data_dir)
-    lines = reports.report_lines(study.wide_profile, vocabulary_order(study.table("genre_lines")))
-    path = reports.publish_bucket_reports(lines, new_output_dir(spark, "bucket_reports"))
-    return reports.read_bucket_reports(spark, path)
+    return reports.read_bucket_reports(spark, _publish_reports(study, study.wide_profile, "bucket_reports", out)[1])
 
 
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

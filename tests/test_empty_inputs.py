@@ -21,5 +21,5 @@ def empty_dir(data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(available_jobs()))
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     rows = available_jobs()[name](spark, empty_dir).collect()
-    if name not in ("clean_genre_vocabulary", "indicator_drop_report"):
+    if name not in ("clean_genre_vocabulary", "curated_vocabulary", "indicator_drop_report"):
         assert rows == []
