@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field preceded by its comma: a double-quoted field (with "" as an escaped quote)
-# or a run of characters up to the next comma.  A comma is put in front of every line, so
-# each field, the first included, has one.
-_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One CSV field preceded by its comma: a double-quoted field (with "" as an escaped quote), which
+# goes on to the end of the line if its quote is never closed and may have more text after it, or a
+# run of characters up to the next comma.  A comma is put in front of every line, so each field,
+# the first included, has one.
+_QUOTED = r'"([^"]*(?:""[^"]*)*)"?([^,]*)'
+_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)'
 
 # Outer white space as Python's str.strip() sees it in these files.
 _OUTER_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
@@ -26,9 +28,8 @@ def csv_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(field: Column) -> Column:
-        quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(field)
+        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
     return F.transform(raw, unquote)
 

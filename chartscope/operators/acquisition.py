@@ -119,13 +119,18 @@ def fetch_to_log(requests: DataFrame, fetch: Callable[[str], tuple[int, str]], l
     fetch_responses(requests, fetch, parallelism).write.mode("append").parquet(log_path)
 
 
+def _answer_id(answers: DataFrame) -> Column:
+    """The number of the request, if it has one, else a new number."""
+    return F.col("number") if "number" in answers.columns else F.monotonically_increasing_id()
+
+
 def chart_page_log(answers: DataFrame) -> DataFrame:
     """Answers to page requests (entity, page, status, body, fetched_at) as chart log rows."""
-    return answers.select(F.monotonically_increasing_id().alias("fetch_id"), "entity", "page", "fetched_at",
+    return answers.select(_answer_id(answers).alias("fetch_id"), "entity", "page", "fetched_at",
                           F.col("fetched_at").alias("landed_at"), F.col("status").cast("int"), "body")
 
 
 def track_lookup_log(answers: DataFrame) -> DataFrame:
     """Answers to track requests (item_id, artist, title, status, body, fetched_at) as lookup log rows."""
-    return answers.select(F.monotonically_increasing_id().alias("lookup_id"), F.col("item_id").alias("mbid"),
+    return answers.select(_answer_id(answers).alias("lookup_id"), F.col("item_id").alias("mbid"),
                           "artist", "title", "fetched_at", F.col("status").cast("int"), "body")

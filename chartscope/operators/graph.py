@@ -29,11 +29,13 @@ def item_genre_sets(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
     return genres.groupBy(*KEY).agg(F.sort_array(F.collect_set("genre")).alias("genres"))
 
 
-def genre_cooccurrence_pairs(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Distinct tracks per unordered genre pair (genre_a < genre_b)."""
-    sets = (item_genre_sets(catalog, vocab).where(F.size("genres") >= 2)
-            .groupBy("genres").agg(F.count("*").alias("items")))
-    pairs = sets.select("items", F.explode(F.expr(
+def _counted_sets(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Every distinct set of genres that tracks carry, with the number of such tracks."""
+    return item_genre_sets(catalog, vocab).groupBy("genres").agg(F.count("*").alias("items"))
+
+
+def _pairs_of_sets(sets: DataFrame) -> DataFrame:
+    pairs = sets.where(F.size("genres") >= 2).select("items", F.explode(F.expr(
         "flatten(transform(sequence(1, size(genres) - 1), i -> "
         "transform(slice(genres, i + 1, size(genres) - i), b -> "
         "named_struct('genre_a', genres[i - 1], 'genre_b', b))))")).alias("p"))
@@ -41,6 +43,42 @@ def genre_cooccurrence_pairs(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
             .agg(F.sum("items").alias("items")))
 
 
+def genre_cooccurrence_pairs(catalog: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Distinct tracks per unordered genre pair (genre_a < genre_b)."""
+    return _pairs_of_sets(_counted_sets(catalog, vocab))
+
+
+def genre_tree(catalog: DataFrame, vocab: DataFrame, min_items: int = 5) -> DataFrame:
+    """Which genre is a subgenre of which: genre, items, parent, root, depth.
+
+    A genre lies below another if more than half of its tracks carry the other one too, but at
+    most half of the other's tracks carry it, and at least ``min_items`` tracks carry both.  Its
+    parent is the smallest genre above it (of equals, the first by name).  A parent always has
+    more tracks, so there are no cycles.  Roots are found by jumping to the ancestor's ancestor,
+    which takes as many rounds as the depth has binary digits.
+    """
+    sets = materialize(_counted_sets(catalog, vocab))
+    items = materialize(sets.select(F.explode("genres").alias("genre"), "items").groupBy("genre").agg(F.sum("items").alias("items")))
+    pairs = _pairs_of_sets(sets).where(F.col("items") >= min_items)
+    either = pairs.select(F.explode(F.array(
+        F.struct(F.col("genre_a").alias("above"), F.col("genre_b").alias("genre")),
+        F.struct(F.col("genre_b").alias("above"), F.col("genre_a").alias("genre")))).alias("p"), F.col("items").alias("both"))
+    above = (either.select("p.above", "p.genre", "both").join(items, "genre")
+             .join(items.select(F.col("genre").alias("above"), F.col("items").alias("above_items")), "above")
+             .where((2 * F.col("both") > F.col("items")) & (2 * F.col("both") <= F.col("above_items"))))
+    parents = above.groupBy("genre").agg(F.min(F.struct("above_items", "above"))["above"].alias("parent"))
+    tree = materialize(items.join(parents, "genre", "left").select(
+        "genre", "items", "parent", F.coalesce("parent", "genre").alias("root"),
+        F.col("parent").isNotNull().cast("int").alias("depth")))
+    climbed, before = tree.select(F.sum("depth")).first()[0], None
+    while climbed != before:
+        ancestors = tree.select(F.col("genre").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        tree = materialize(tree.join(ancestors, "root").select(
+            "genre", "items", "parent", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth")))
+        climbed, before = tree.select(F.sum("depth")).first()[0], climbed
+    return tree
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph (src, dst) with the smallest node reachable.
 

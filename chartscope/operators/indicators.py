@@ -9,20 +9,27 @@ aggregation (latest line per area) is a partial-then-final hash aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartscope.config import PANEL_PERIOD
 from chartscope.functions.text import csv_fields, is_unsigned_digits, parse_decimal
 
 
-def wide_indicator_fields(index_lines: DataFrame) -> DataFrame:
-    """Every line with at least two fields: its area name and last field, quotes honoured."""
+def _field(at: int) -> Column:
+    """Field ``at`` of the fields f, or null."""
+    return F.get("f", at) if at >= 0 else F.get("f", F.size("f") + at)
+
+
+def wide_indicator_fields(index_lines: DataFrame, entity_at: int = 1, value_at: int = -1) -> DataFrame:
+    """Every line with at least two fields: its area name and its value, quotes honoured.
+
+    The fields are counted from 0, or from -1 at the end; the value is the last one by default.
+    """
     fields = index_lines.select("line_no", csv_fields(F.col("line")).alias("f"))
     return (fields.where(F.size("f") >= 2)
             .select("line_no",
-                    F.get("f", 1).alias("entity"),
-                    F.element_at("f", -1).alias("value_text"),
+                    _field(entity_at).alias("entity"), _field(value_at).alias("value_text"),
                     F.size("f").cast("int").alias("n_fields")))
 
 

@@ -153,3 +153,22 @@ def genre_share_trend(shares: DataFrame) -> DataFrame:
         F.coalesce("pct_first", F.lit(0.0)).alias("pct_lowest_tier"),
         F.when(F.col("top_tier") == high, F.col("pct_top")).otherwise(F.lit(0.0)).alias("pct_highest_tier"),
         F.lit(n_tiers).alias("tiers"))
+
+
+def tier_subgenres(profile: DataFrame, tree: DataFrame, per_tier: int = BUCKETS_PER_TIER) -> DataFrame:
+    """How many subgenres each tier hears, and how many of them no other tier does.
+
+    A subgenre has a parent in ``tree``.  Gives tier, lo, hi, subgenres, only_here, n (their
+    occurrences) and pct (of the tier's occurrences of all genres; null without any).
+    """
+    heard = rollup_tiers(profile, per_tier).where(F.col("n") > 0)
+    below = tree.where(F.col("parent").isNotNull()).select("genre", F.lit(True).alias("below"))
+    spread = heard.groupBy("genre").agg(F.count("*").alias("tiers"))
+    flagged = heard.join(below, "genre", "left").join(spread, "genre")
+    counts = flagged.groupBy("tier").agg(
+        F.count("below").alias("subgenres"), F.count(F.when(F.col("tiers") == 1, F.col("below"))).alias("only_here"),
+        F.coalesce(F.sum(F.when(F.col("below"), F.col("n"))), F.lit(0)).alias("n"), F.sum("n").alias("total"))
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return tier_ranges(profile_ranges(profile), per_tier).join(counts, "tier", "left").select(
+        "tier", "lo", "hi", none("subgenres"), none("only_here"), none("n"),
+        (F.col("n").cast("double") * 100 / F.col("total")).alias("pct"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chartscope.config import BUCKETS, EXCLUDED_TERMS, EXTRA_TERMS, MATRIX_TOP, PANEL_PERIOD
 from chartscope.operators import (
-    acquisition, analysis, catalog, charts, graph, indicators, models, quality, tags, tiers)
+    acquisition, analysis, catalog, charts, graph, history, indicators, levels, models, names, quality, spelling, tags,
+    tiers, trends)
 from chartscope.operators.ranking import assign_buckets, bucket_entities, bucket_ranges, rank_entities
 from chartscope.operators.vocabulary import (
     clean_genre_vocabulary as _clean_vocabulary, curated_vocabulary as _curated_vocabulary,
@@ -28,7 +29,7 @@ from chartscope.sources import published, reports
 from chartscope.sources.chart_log import parse_chart_pages
 from chartscope.sources.lookup_log import parse_track_lookups
 from chartscope.sources.tables import read_table, stream_table
-from chartscope.streaming import monitors, snapshots, upserts
+from chartscope.streaming import live_profile, monitors, snapshots, upserts
 
 log = logging.getLogger("chartscope")
 
@@ -646,6 +647,65 @@ def genre_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFra
     return graph.genre_cooccurrence_components(pairs, min_items=5)
 
 
+def genre_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre with its parent, the genre that most of its tracks carry too."""
+    study = Study(spark, data_dir)
+    return graph.genre_tree(study.catalog, study.vocab)
+
+
+def tier_subgenres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subgenres each panel-rate tier hears, and how many that no other tier does."""
+    study = Study(spark, data_dir)
+    return tiers.tier_subgenres(study.panel_profile, graph.genre_tree(study.catalog, study.vocab))
+
+
+def recovered_tag_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres meant by tags that miss the vocabulary by a slip of spelling or join several."""
+    study = Study(spark, data_dir)
+    return spelling.recovered_tag_genres(study.occurrences, study.vocab)
+
+
+def near_name_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags of charted tracks that were only looked up under a nearly equal artist and title."""
+    study = Study(spark, data_dir)
+    return names.near_name_tags(acquisition.item_request_plan(study.chart_rows), study.table("track_lookups"))
+
+
+def tags_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched chart with the tags that were known at that time."""
+    study = Study(spark, data_dir)
+    return history.tags_at_fetch_time(study.table("chart_pages"), study.table("track_lookups"))
+
+
+def genre_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre occurrences and distinct tracks of the world and every tier, bucket and area."""
+    study = Study(spark, data_dir)
+    return levels.genre_counts_by_level(study.chart_rows, study.wide_buckets, study.catalog, study.vocab)
+
+
+def genre_trend_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres follow an indicator, with false discoveries under control."""
+    study = Study(spark, data_dir)
+    return trends.genre_trend_discoveries(materialize(study.entity_genres),
+                                          {"wide": study.wide_values, "panel": study.panel_values})
+
+
+def taste_explained_by_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the difference in taste between areas each indicator's tiers explain."""
+    study = Study(spark, data_dir)
+    genres = materialize(study.entity_genres)
+    wide, panel = (trends.taste_explained(genres, bucket_entities(values).select(
+        "entity", tiers.tier_of(F.col("bucket")).alias("tier"))).select(F.lit(name).alias("indicator"), "*")
+        for name, values in (("wide", study.wide_values), ("panel", study.panel_values)))
+    return wide.unionByName(panel)
+
+
+def indicator_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation between both indicators in every year."""
+    study = Study(spark, data_dir)
+    return trends.indicator_association(study.table("index_lines"), study.table("panel_lines"))
+
+
 def entity_genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taste clusters of areas (k-means on genre shares) against wide-indicator tiers."""
     study = Study(spark, data_dir)
@@ -686,6 +746,16 @@ def item_tag_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.read_item_tag_table(spark, f"{out}/table")
 
 
+def live_genre_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre counts per wide-indicator bucket, kept current over the streams of both logs."""
+    study = Study(spark, data_dir)
+    out = new_output_dir(spark, "live_profile")
+    buckets = materialize(study.wide_buckets)
+    live_profile.update_live_profile(stream_table(spark, data_dir, "chart_pages"), stream_table(spark, data_dir, "track_lookups"),
+                                     buckets, materialize(study.vocab), out)
+    return live_profile.read_live_profile(spark, out, buckets)
+
+
 def _run_monitor(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
     out = new_output_dir(spark, name)
     monitors.run_to_snapshots(aggregate, f"{out}/table", f"{out}/checkpoint").awaitTermination()

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest snapshot under ``path``, or None.
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot under ``path``, of a batch earlier than ``before`` if given, or None.
 
     Batch numbers come from the folder names, so an empty snapshot still counts.
     """
@@ -25,7 +25,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     except AnalysisException:
         return None
     batches = {int(m.group(1)) for f in snapshots.inputFiles()
-               if (m := re.search(r"/batch=([0-9]+)/", f))}
+               if (m := re.search(r"/batch=([0-9]+)/", f)) and (before is None or int(m.group(1)) < before)}
     if not batches:
         return None
     return snapshots.where(F.col("batch") == max(batches)).drop("batch")

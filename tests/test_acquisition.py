@@ -6,10 +6,11 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartscope.operators import acquisition
 from chartscope.plans import jobs
-from chartscope.plans.acquire import acquire_and_profile
+from chartscope.plans.acquire import acquire_and_profile, acquire_in_runs, stored_answers
 from tests import model as M
 
 
@@ -129,3 +130,37 @@ def test_acquired_answers_are_stored_and_profiled(spark, scratch_dir):
     lookups = spark.read.parquet(f"{scratch_dir}/log/track_lookups.parquet")
     assert {(r.mbid, r.artist, r.title) for r in lookups.collect()} == {("m1", None, None), (None, "Bo", "Two")}
     assert lookups.count() == 2
+
+
+def test_stopped_acquisition_asks_for_nothing_twice(spark, scratch_dir):
+    # A made-up service that notes every request; it breaks down once, before a request arrives.
+    values = spark.createDataFrame([("avalon", 0.1), ("bree", 0.2)], "entity string, value double")
+    page = json.dumps({"tracks": {"track": [{"name": f"Song {i}", "mbid": "", "artist": {"name": "Ann"}} for i in range(30)]}})
+    tags = json.dumps({"track": {"toptags": {"tag": [{"name": "rock"}]}}})
+    asked, calls = [], []
+
+    def service(body):
+        def answer(requests):
+            calls.append(body)
+            if len(calls) == 3:
+                raise ConnectionError("down")
+            rows = requests.drop("number", "n").collect()
+            asked.extend(rows)
+            status = 500 if "avalon" in str(rows[:1]) else 200  # a failed answer is an answer too
+            return requests.withColumns({"status": F.lit(status), "body": F.lit(body), "fetched_at": F.timestamp_seconds(F.lit(0))})
+        return answer
+
+    def run(most=None):
+        return acquire_in_runs(values, service(page), service(tags), f"{scratch_dir}/log", runs=4, most_runs=most)
+
+    assert not run(2)
+    before = stored_answers(spark, f"{scratch_dir}/log", "chart_pages").count()
+    with pytest.raises(ConnectionError):
+        run()
+    assert 0 < before == stored_answers(spark, f"{scratch_dir}/log", "chart_pages").count() < 18
+    assert not run(3) and run() and run()
+    pages, lookups = (stored_answers(spark, f"{scratch_dir}/log", log).collect() for log in ("chart_pages", "track_lookups"))
+    assert {(row.entity, row.page) for row in pages} == {(e, p) for e in ("avalon", "bree") for p in range(1, 10)}
+    assert {row.title for row in lookups} == {f"Song {i}" for i in range(30)}
+    assert len(asked) == len(set(asked)) == len(pages) + len(lookups) == 48
+    assert len({row.fetch_id for row in pages}) == 18 and len({row.lookup_id for row in lookups}) == 30
