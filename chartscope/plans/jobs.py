@@ -23,7 +23,7 @@ from chartscope.operators.vocabulary import (
     clean_genre_vocabulary as _clean_vocabulary, curated_vocabulary as _curated_vocabulary,
     fill_vocabulary as _fill_vocabulary,
     keep_vocabulary_terms as _keep_vocabulary_terms, vocabulary_order)
-from chartscope.plans.profile import genre_profile
+from chartscope.plans.profile import genre_profile, recovered_profile
 from chartscope.session import materialize, new_output_dir, store_table
 from chartscope.sources import published, reports
 from chartscope.sources.chart_log import parse_chart_pages
@@ -376,6 +376,15 @@ def latest_panel_genre_profile(spark: SparkSession, data_dir: str, out: str | No
     return study.latest_panel_profile
 
 
+def recovered_panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent panel rate's profile with what differing spellings lose put back."""
+    study = Study(spark, data_dir)
+    rows, tagged = (store_table(table, new_output_dir(spark, name)) for name, table in
+                    (("recovered_rows", study.chart_rows), ("recovered_tags", study.catalog)))
+    return recovered_profile(indicators.latest_panel_value(study.table("panel_lines")), rows, tagged,
+                             study.table("track_lookups"), study.vocab)
+
+
 def latest_panel_tier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 genres by share in each of the five tiers of the most recent panel rate."""
     return tiers.tier_comparison(Study(spark, data_dir).latest_panel_profile)

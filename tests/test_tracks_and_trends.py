@@ -126,14 +126,56 @@ def near_names(wanted: set, offered: list[tuple], least: float = 0.8) -> dict[tu
     return out
 
 
-def test_near_name_tags(spark, data_dir, study):
+def plain_near_names(data_dir: str, study: dict) -> dict[tuple, tuple]:
     wanted = {(artist, title) for (_, page, _), (item_id, artist, title, _) in study["rows"].items() if page <= 9 and not item_id}
     wanted -= {key[1:] for key, (_, lookup_id) in study["catalog"].items() if lookup_id is not None and key[0] is None}
     lookups = M.read(data_dir, "track_lookups").drop_duplicates("lookup_id")
     offered = [([name_words(row.artist), name_words(row.title)], (row.fetched_at, row.lookup_id), tags)
                for row in lookups.itertuples() if (tags := M.lookup_tags(row.body))]
+    return near_names(wanted, offered)
+
+
+def test_near_name_tags(spark, data_dir, study):
     got = {(row.artist, row.title): (row.lookup_id, row.similarity, row.tags) for row in jobs.near_name_tags(spark, data_dir).collect()}
-    assert got == near_names(wanted, offered)
+    assert got == plain_near_names(data_dir, study)
+
+
+def test_recovered_panel_profile(spark, data_dir, study):
+    vocab, near = study["vocab"], plain_near_names(data_dir, study)
+    links = {row.chart_entity: row.entity for row in jobs.linked_area_names(spark, data_dir).collect() if row.chart_entity}
+    values = {row.entity: (row.value, 0) for row in jobs.latest_panel_value(spark, data_dir).collect()}
+
+    def genres(norm: str) -> set[str]:
+        found = set()
+        for part in [norm] if norm in vocab else filter(None, map(M.strip, M.norm(norm).split("/"))):
+            terms = [part] if part in vocab else [term for term in vocab if one_edit(part, term)]
+            found |= set(terms) if len(terms) == 1 else set()
+        return found
+
+    repaired = {}
+    for (entity, page, pos), tags in study["enriched"].items():
+        item_id, artist, title, _ = study["rows"][entity, page, pos]
+        tags = near[artist, title][2] if not item_id and (artist, title) in near else tags
+        if entity in links:
+            repaired[links[entity], page, pos] = [genre for tag in tags for genre in genres(M.norm(tag))]
+    plain = M.profile(values, study["enriched"], vocab)
+    expected = {(bucket, genre): (lo, hi, n, plain.get((bucket, genre), (0, 0, 0))[2] if genre else None)
+                for (bucket, genre), (lo, hi, n) in M.profile(values, repaired, vocab).items()}
+    got = {(row.bucket, row.genre): (row.lo, row.hi, row.n, row.n_plain) for row in jobs.recovered_panel_profile(spark, data_dir).collect()}
+    assert got == expected and all(n >= n_plain for _, _, n, n_plain in got.values() if n)
+
+
+def test_lookups_by_id_and_name_match_the_catalog(spark, data_dir, study):
+    """Also the area's bucket of every chart row of the first nine pages."""
+    by_id, by_name, bucketed = {}, {}, {}
+    bucket_of = M.buckets(study["wide"])
+    for key, (item_id, artist, title, _) in study["rows"].items():
+        tags = study["catalog"].get((item_id, None, None) if item_id else (None, artist, title), (None,))[0]
+        (by_id if item_id else by_name)[key] = (item_id, tags) if item_id else (artist, title, tags)
+        if key[1] <= 9 and key[0] in bucket_of:
+            bucketed[key] = (bucket_of[key[0]], study["enriched"][key])
+    for job, expected in ((jobs.lookup_by_id, by_id), (jobs.lookup_by_name, by_name), (jobs.attach_bucket, bucketed)):
+        assert {tuple(row)[:3]: tuple(row)[3:] for row in job(spark, data_dir).collect()} == expected
 
 
 def test_near_names_of_many_words(spark):
