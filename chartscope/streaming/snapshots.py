@@ -3,20 +3,22 @@
 ``foreachBatch`` writes the result of micro-batch N to ``path/batch=N``.  A replayed batch has
 the same input, so a committed folder is kept and an unfinished one is written again.  Where
 every batch holds the whole table, readers take the highest batch; where it holds only what
-the batch adds, they merge all of them.
+the batch adds, they merge all of them.  From time to time such a table is merged into one
+snapshot beside it, so that a reader needs only that and the batches after it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot under ``path``, of a batch earlier than ``before`` if given, or None.
+def _newest(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, DataFrame] | None:
+    """The number and the rows of the newest snapshot, or None.
 
     Batch numbers come from the folder names, so an empty snapshot still counts.
     """
@@ -28,7 +30,13 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None) -> Da
                if (m := re.search(r"/batch=([0-9]+)/", f)) and (before is None or int(m.group(1)) < before)}
     if not batches:
         return None
-    return snapshots.where(F.col("batch") == max(batches)).drop("batch")
+    return max(batches), snapshots.where(F.col("batch") == max(batches)).drop("batch")
+
+
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot under ``path``, of a batch earlier than ``before`` if given, or None."""
+    newest = _newest(spark, path, before)
+    return newest and newest[1]
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
@@ -53,8 +61,22 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of all batches, for tables whose batches hold only what they add, or None."""
+    """The rows of all batches, for tables whose batches hold only what they add, or None.
+
+    Those up to the last merge come from the merged snapshot.
+    """
     try:
-        return spark.read.parquet(path).drop("batch")
+        added = spark.read.parquet(path)
     except AnalysisException:
         return None
+    merged = _newest(spark, f"{path}-merged")
+    if merged is None:
+        return added.drop("batch")
+    return added.where(F.col("batch") > merged[0]).drop("batch").unionByName(merged[1])
+
+
+def write_addition(df: DataFrame, path: str, batch_id: int, merge: Callable[[DataFrame], DataFrame], every: int = 20) -> None:
+    """Write what micro-batch ``batch_id`` adds; ``merge`` all rows so far after each ``every`` batches."""
+    write_snapshot(df, path, batch_id)
+    if batch_id % every == every - 1 and not _committed(df.sparkSession, f"{path}-merged/batch={batch_id}"):
+        write_snapshot(merge(read_all(df.sparkSession, path)), f"{path}-merged", batch_id)

@@ -5,7 +5,8 @@ Each micro-batch is reduced to one candidate per key, which is appended to the t
 merge the candidates by the same rule that picks the winner in batch (latest fetched_at, ties
 to the larger id).  The rule is a maximum, so late rows and re-delivered copies give the same
 table in any arrival order.  A batch costs as much as its own rows, however large the table
-has grown, and the stream itself keeps no state.
+has grown, and the stream itself keeps no state.  After some batches the candidates are merged
+into one per key, so that reading doesn't grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartscope.sources.chart_log import page_key_entity, parse_chart_pages
 from chartscope.sources.lookup_log import parse_track_lookups, request_key_columns, tags_or_placeholder
-from chartscope.streaming.snapshots import read_all, write_snapshot
+from chartscope.streaming.snapshots import read_all, write_addition, write_snapshot
 
 PAGE_KEY = ["entity", "page"]
 ITEM_KEY = ["item_id", "artist", "title"]
@@ -41,12 +42,12 @@ def chart_page_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_chart_pages(stream: DataFrame, table_path: str, quarantine_path: str,
-                       checkpoint_path: str, trigger: dict | None = None):
+                       checkpoint_path: str, trigger: dict | None = None, merge_every: int = 20):
     """Start the stream that upserts the current valid fetch per (entity, page)."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         current, failed = chart_page_batch(batch)
-        write_snapshot(current, table_path, batch_id)
+        write_addition(current, table_path, batch_id, _current_pages, merge_every)
         write_snapshot(failed, quarantine_path, batch_id)
 
     return (stream.writeStream.foreachBatch(append)
@@ -90,11 +91,11 @@ def item_tag_batch(lookups: DataFrame) -> DataFrame:
 
 
 def upsert_item_tags(stream: DataFrame, table_path: str, checkpoint_path: str,
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, merge_every: int = 20):
     """Start the stream that upserts the current tag list per request key."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(item_tag_batch(batch), table_path, batch_id)
+        write_addition(item_tag_batch(batch), table_path, batch_id, _current_items, merge_every)
 
     return (stream.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint_path)

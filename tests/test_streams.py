@@ -85,7 +85,8 @@ def test_upsert_resumes_without_loss_or_doubling(spark, data_dir, scratch_dir):
     def run():
         stream = (spark.readStream.schema(TABLE_SCHEMAS["chart_pages"]).option("maxFilesPerTrigger", 1)
                   .parquet(source))
-        upserts.upsert_chart_pages(stream, table, quarantine, checkpoint).awaitTermination()
+        # The second of the three batches merges the table.
+        upserts.upsert_chart_pages(stream, table, quarantine, checkpoint, merge_every=2).awaitTermination()
 
     parts[0].coalesce(1).write.mode("append").parquet(source)
     run()
@@ -93,6 +94,7 @@ def test_upsert_resumes_without_loss_or_doubling(spark, data_dir, scratch_dir):
     parts[2].coalesce(1).write.mode("append").parquet(source)
     run()
     run()
+    assert {r.batch for r in spark.read.parquet(f"{table}-merged").select("batch").distinct().collect()} == {1}
     got = {(r.entity, r.page): r.fetch_id for r in upserts.read_chart_page_table(spark, table).collect()}
     expected = {(r.entity, r.page): r.fetch_id for r in charts.latest_valid_fetches(pages).collect()}
     assert got == expected
