@@ -44,7 +44,8 @@ class LibraryEncoder:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # In these vocabularies each character of a token stands for one byte.
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.ids = PieceMemory(self._encode).ids
+        # Room for the words of many texts, as most of the time goes into encoding forgotten ones again.
+        self.ids = PieceMemory(self._encode, limit=700_000).ids
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         """Pieces between blank and visible characters are encoded many at a time."""
@@ -93,6 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ship_package(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     tokenizer = tokenizer_path.rsplit("/", 1)[-1]
+    folder = _qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer)
@@ -120,31 +122,40 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     return stored(rows.mapInPandas(write, MANIFEST), "token-manifest")
 
 
-def _open(filesystem: fs.FileSystem, path: str, dtype: str) -> np.ndarray:
-    """The integers of one file, memory-mapped if the folder is mounted."""
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system; a plain path lies on the cluster's default one, as in Spark."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _integers(filesystem: fs.FileSystem, path: str, dtype: str, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The integers [start, stop) of one file, memory-mapped if the folder is mounted."""
     if isinstance(filesystem, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r") if filesystem.get_file_info(path).size else np.zeros(0, dtype)
+        return np.memmap(path, dtype, "r")[start:stop] if filesystem.get_file_info(path).size else np.zeros(0, dtype)
+    width = np.dtype(dtype).itemsize
     with filesystem.open_input_file(path) as source:
-        return np.frombuffer(source.read(), dtype)
+        return np.frombuffer(source.read_at(((source.size() // width if stop is None else stop) - start) * width, start * width), dtype)
 
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Per document of the files: doc_id, start (ids of all documents before it), n_tokens and
     ids_crc32 (of its ids as little-endian unsigned 32-bit integers)."""
 
+    folder = _qualified(manifest.sparkSession, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, root = _filesystem(folder)
         for part in (row for batch in batches for row in batch.itertuples()):
-            ids = _open(filesystem, f"{root}/{part.name}.ids", f"<u{part.width}")
-            offsets = _open(filesystem, f"{root}/{part.name}.offsets", "<i8")
-            docs = _open(filesystem, f"{root}/{part.name}.docs", "<i8")
+            offsets = _integers(filesystem, f"{root}/{part.name}.offsets", "<i8")
+            docs = _integers(filesystem, f"{root}/{part.name}.docs", "<i8")
             for at in range(0, len(docs), 10_000):
                 cuts = offsets[at:at + 10_001].tolist()
+                ids = _integers(filesystem, f"{root}/{part.name}.ids", f"<u{part.width}", cuts[0], cuts[-1])
                 yield pd.DataFrame({
                     "doc_id": docs[at:at + 10_000],
                     "start": part.base + np.array(cuts[:-1], np.int64),
                     "n_tokens": np.diff(cuts),
-                    "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])]})
+                    "ids_crc32": [zlib.crc32(ids[a - cuts[0]:b - cuts[0]].astype("<u4")) for a, b in zip(cuts, cuts[1:])]})
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
