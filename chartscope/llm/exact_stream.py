@@ -3,7 +3,8 @@
 Fingerprints of the documents arrive as a stream of files.  For each digest a disk-backed state
 without expiry keeps the number of copies, the largest document id and where that document's
 content lies.  New documents may arrive in later runs; the state goes on from its checkpoint.
-Full contents are compared as well, so equal digests alone never make a document go.
+Where a digest repeats, the full contents are compared as well, so equal digests alone never make a
+document go.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartscope.llm.corpus import read_table
+from chartscope.llm.corpus import read_table, stored
 from chartscope.session import new_output_dir
 
 # State on disk instead of in memory; a task closes its store, and frees the local copy, as soon
@@ -61,14 +62,14 @@ def update_groups(spark: SparkSession, landing: str, state: str, groups: str) ->
             spark.conf.set(name, value)
 
 
-def differing_contents(docs: DataFrame) -> DataFrame:
-    """Digests that stand for more than one content, by comparing the full texts.
+def differing_contents(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of the ``repeated`` digests that stand for more than one content, by the full texts.
 
-    Copies collapse before the shuffle, so a text with many copies travels once per task.
+    Texts of other digests stay where they are; copies collapse before they are compared.
     """
-    text = normalised(F.col("text"))
-    contents = docs.groupBy(text.alias("content")).agg(F.count("*").alias("copies"))
-    return (contents.groupBy(F.unhex(F.sha2("content", 256)).alias("digest"))
+    content = normalised(F.col("text"))
+    hits = docs.select(F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("content")).join(repeated, "digest", "left_semi")
+    return (hits.groupBy("digest", "content").count().groupBy("digest")
             .agg(F.count("*").alias("contents")).where("contents > 1"))
 
 
@@ -82,13 +83,15 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     folder = new_output_dir(spark, "exact-dedup")
     fingerprints(docs).write.parquet(f"{folder}/landing")
     update_groups(spark, f"{folder}/landing", f"{folder}/state", f"{folder}/groups")
-    clash = differing_contents(docs).first()
-    if clash:
-        raise ValueError(f"different texts share the digest {clash['digest'].hex()}")
     changes = spark.read.schema(
         "digest binary, group_size long, keeper struct<doc_id: long, file: string, row: long>"
     ).option("recursiveFileLookup", True).parquet(f"{folder}/groups")
-    latest = changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keeper").alias("keeper"))
+    # Stored, so that the join below can split the rows of a text with very many copies.
+    latest = stored(changes.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max("keeper").alias("keeper")),
+                    "exact-groups")
+    clash = differing_contents(docs, latest.where("group_size > 1").select("digest")).first()
+    if clash:
+        raise ValueError(f"different texts share the digest {clash['digest'].hex()}")
     rows = spark.read.schema(FINGERPRINTS).parquet(f"{folder}/landing")
     return rows.join(latest, "digest").select(
         "digest", "doc_id", "file", "row", F.col("keeper.doc_id").alias("keep_id"), "group_size",
