@@ -1,8 +1,9 @@
 """Find secrets in texts and let a random forest remove the false positives.
 
-Candidates are long unbroken strings, and strings of any length after a credential's name.  A forest trained on labelled findings judges each by its
-length, the changes between kinds of characters, how much of it is made of common letter
-triples, where the text comes from and which words stand beside it.
+Candidates are long unbroken strings, and strings of any length after a credential's name.  A
+forest trained on labelled findings judges each by its length, the changes between kinds of
+characters, how much of it is made of words from the texts and of common letter triples, where the
+text comes from and which words stand beside it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from chartscope.llm.corpus import stored
 LEAST_LENGTH = 16
 WORD = r"([^\s\"'=:|]++)([\s\"'=:|]*+)"  # a word and what stands between it and the next
 CREDENTIAL_NAMES = r"(?i)(token|secret|passw|pwd|credential|auth|api.?key|access.?key|private)"
-FEATURES = ["length", "changes", "digits", "distinct", "triples", "path_depth", "path_test",
+FEATURES = ["length", "changes", "digits", "distinct", "words", "triples", "path_depth", "path_test",
             "named", "assigned", "before_triples", "after_triples"]
 
 
@@ -45,8 +46,20 @@ def findings(docs: DataFrame, path: str) -> DataFrame:
 
 
 def _triples(text: Column) -> Column:
-    return F.when(F.length(text) < 3, F.array().cast("array<string>")).otherwise(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substring(F.lower(text), i, F.lit(3))))
+    """All runs of three characters, in one pass over the text however long it is."""
+    return F.regexp_extract_all(F.lower(text), F.lit("(?s)(?=(.{3}))"), F.lit(1))
+
+
+def _parts(text: Column) -> Column:
+    """The words that a name is made of, as in load_user or getUserName."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{Lu}?\p{Ll}{2,}"), F.lit(0)), F.lower)
+
+
+def dictionary(found: DataFrame, most: int = 1000) -> list[str]:
+    """The most frequent words beside all candidates of a corpus."""
+    words = found.select(F.explode(F.array("before", "after")).alias("text")).select(F.explode(_parts(F.col("text"))).alias("word"))
+    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
+    return [row["word"] for row in ranked.collect()]
 
 
 def common_triples(labelled: DataFrame, most: int = 400) -> list[str]:
@@ -57,7 +70,10 @@ def common_triples(labelled: DataFrame, most: int = 400) -> list[str]:
     return [row["triple"] for row in ranked.collect()]
 
 
-def with_features(found: DataFrame, triples: list[str]) -> DataFrame:
+def with_features(found: DataFrame, triples: list[str], words: list[str]) -> DataFrame:
+    listed = F.lit(f" {' '.join(words)} ")
+    covered = lambda text: F.aggregate(_parts(text), F.lit(0), lambda total, word: total + F.when(
+        F.contains(listed, F.concat(F.lit(" "), word, F.lit(" "))), F.length(word)).otherwise(0))
     known = F.lit(" ".join(triples))  # a triple has no blank, so it matches only as a whole
     share = lambda text: (F.size(F.filter(_triples(text), lambda triple: F.contains(known, triple)))
                           / F.greatest(F.length(text) - 2, F.lit(1)))
@@ -68,6 +84,7 @@ def with_features(found: DataFrame, triples: list[str]) -> DataFrame:
         "changes": F.regexp_count(text, F.lit(r"\d(?=\D)|\p{Lu}(?=\P{Lu})|\p{Ll}(?=\P{Ll})")) / size,
         "digits": F.regexp_count(text, F.lit(r"\d")) / size,
         "distinct": F.size(F.array_distinct(F.split(text, ""))) / size,
+        "words": covered(text) / size,
         "triples": share(text),
         "path_depth": F.size(F.split(path, "/")),
         "path_test": F.rlike(path, F.lit("(?i)test|example|sample|doc")).cast("int"),
@@ -76,7 +93,7 @@ def with_features(found: DataFrame, triples: list[str]) -> DataFrame:
         "before_triples": share(F.col("before")), "after_triples": share(F.col("after"))})
 
 
-def fit_forest(labelled: DataFrame, triples: list[str], most: int = 20_000, seed: int = 1) -> PipelineModel:
+def fit_forest(labelled: DataFrame, triples: list[str], words: list[str], most: int = 20_000, seed: int = 1) -> PipelineModel:
     """Train on about ``most`` labelled findings at most (columns of ``findings`` and secret,
     0 or 1), chosen by hash."""
     share = min(1.0, most / max(1, labelled.count()))
@@ -84,7 +101,7 @@ def fit_forest(labelled: DataFrame, triples: list[str], most: int = 20_000, seed
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="secret", numTrees=30, maxDepth=6, seed=seed),
-    ]).fit(with_features(chosen, triples).withColumn("secret", F.col("secret").cast("double")))
+    ]).fit(with_features(chosen, triples, words).withColumn("secret", F.col("secret").cast("double")))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFrame:
@@ -95,7 +112,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") ->
     found = stored(findings(docs, path), "findings")
     if labelled.select("secret").distinct().count() < 2:
         return found.select("doc_id", "candidate", F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
-    triples = common_triples(labelled)
-    judged = fit_forest(labelled, triples).transform(with_features(found, triples))
+    triples, words = common_triples(labelled), dictionary(found)
+    judged = fit_forest(labelled, triples, words).transform(with_features(found, triples, words))
     score = vector_to_array("probability")[1]
     return judged.select("doc_id", "candidate", score.alias("score"), (score >= 0.5).alias("secret"))
