@@ -147,9 +147,10 @@ class LineField:
 
 
 def fit_line_field(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
-                   max_lines: int = 128) -> LineField:
-    """Fit on a bounded sample: about ``per_label`` documents of each quality, without those of
-    more than ``max_lines`` lines.
+                   run_lines: int = 128) -> LineField:
+    """Fit on a bounded sample: about ``per_label`` documents of each quality.
+
+    Long documents take part as runs of ``run_lines`` lines, each a chain of its own.
 
     ``labels`` (doc_id, quality) may repeat a document; one with contradicting labels is left
     out.  Without any labelled document every line is as likely good as bad.
@@ -162,10 +163,10 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [line_features([text])[0] for text in batch["text"].tolist()]
-            few = [i for i, row in enumerate(rows) if len(row) <= max_lines]
-            yield pd.DataFrame({"quality": batch["quality"].to_numpy()[few],
-                                "bins": [rows[i].tobytes() for i in few]})
+            runs = [(quality, bins[at:at + run_lines].tobytes())
+                    for quality, text in zip(batch["quality"].tolist(), batch["text"].tolist())
+                    for bins in [line_features([text])[0]] for at in range(0, len(bins), run_lines)]
+            yield pd.DataFrame(runs, columns=["quality", "bins"])
 
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(chosen), "doc_id")  # bounded by per_label
@@ -179,7 +180,9 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
 
 
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
-    """Add score (0 to 1, higher is better) to ``docs``; a missing text counts as empty."""
+    """Add score (0 to 1, higher is better) to ``docs``, in place of a column of that name.
+
+    A missing text counts as empty."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")

@@ -9,6 +9,8 @@ import base64
 import hashlib
 import random
 import re
+import time
+import zlib
 from fractions import Fraction
 
 import numpy as np
@@ -90,9 +92,10 @@ def test_token_files_round_trip(docs, empty, scratch_dir):
     got = token_files.read_token_files(manifest, f"{scratch_dir}/ids").orderBy("start").collect()
     start = 0
     for row, (doc_id, text) in zip(got, sorted((r[0], r[1] or "") for r in sample_rows()), strict=True):
-        n = len(library.encode(text, add_special_tokens=False).ids) + 1
-        assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, n)
-        start += n
+        ids = [*library.encode(text, add_special_tokens=False).ids, 2]
+        assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids))
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        start += len(ids)
     none = token_files.write_token_files(empty, f"{scratch_dir}/none", path, end_id=2)
     assert token_files.read_token_files(none, f"{scratch_dir}/none").count() == 0
 
@@ -262,6 +265,41 @@ def test_forest_separates_secrets(spark):
     assert ((judged["doc_id"] % 2 == 1) == judged["secret"]).mean() > 0.98
 
 
+def test_words_around_line_breaks_are_encoded_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, rng = Tokenizer.from_file(path), random.Random(7)
+    library.encode_special_tokens = True
+    texts = ["".join(rng.choices(["The", "ü", "1,", "\n", "\n", " ", " ", "\n\n", "\t", "'s", "a", "\r\n", "\xa0"], k=rng.randint(1, 25)))
+             for _ in range(5000)]
+    ids = token_files.LibraryEncoder(path).ids(texts)
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids] == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_quality_learns_from_long_documents(spark):
+    # Made-up documents of more lines than a run has.
+    good, bad = "\n".join(["a line of plain words"] * 300), "\n".join(["### 123 $$$ !!!"] * 300)
+    docs = spark.createDataFrame([(i, good if i % 2 else bad) for i in range(20)], "doc_id long, text string")
+    field = quality_crf.fit_line_field(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    assert field.scores([good])[0] > 0.9 and field.scores([bad])[0] < 0.1
+
+
+def test_very_long_candidate_is_judged_quickly(spark):
+    found = spark.createDataFrame([("", "", "aB3" * 350_000, "", "src")], "before string, link string, candidate string, after string, path string")
+    features = secret_forest.with_features(found, ["the"], ["load", "user"])
+    features.where(F.length("candidate") < 5).collect()
+    start = time.monotonic()
+    assert features.select(*secret_forest.FEATURES).first()["length"] == 1_050_000
+    assert time.monotonic() - start < 10
+
+
+def test_only_repeated_digests_are_compared(spark):
+    docs = spark.createDataFrame([("a",), ("A",), ("b",)], "text string")
+    digests = docs.select(F.unhex(F.sha2(exact_stream.normalised(F.col("text")), 256)).alias("digest"))
+    assert exact_stream.differing_contents(docs, digests).count() == 0
+
+
 def test_pipeline_keeps_one_of_each(spark, docs, empty, scratch_dir):
     import corpus_pipeline
 
@@ -279,3 +317,15 @@ def test_pipeline_keeps_texts_of_an_unlabelled_corpus(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()}
     assert kept == {row[0] for row in sample_rows()} - {105, 106, 107, 108}
+
+
+def test_pipeline_names_and_chooses_languages(spark, sf001):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 10 > 0, F.col("lang")))
+    truth = docs.select("doc_id", F.col("lang").alias("truth"))
+    named = corpus_pipeline.keep_known_languages(spark, hidden, sf001).join(truth, "doc_id").where("doc_id % 10 = 0")
+    assert named.agg(F.avg((F.col("lang") == F.col("truth")).cast("int"))).first()[0] > 0.95
+    german = corpus_pipeline.keep_known_languages(spark, docs, sf001, languages=["de"]).toPandas()["lang"]
+    assert (german == "de").mean() > 0.95 and len(german) > 0.9 * docs.where("lang = 'de'").count()
