@@ -6,6 +6,8 @@ returns the columns of documents; the last returns token ids.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,23 @@ def _packed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("whole"), *more)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None,
+                         least_score: float = 0.0) -> DataFrame:
+    """Drop documents without any text in a language, and name the language of unlabelled ones.
 
-    Where no document is labelled there is no language to learn, and any letter counts.
+    With ``languages``, documents predicted to be in another one go too, and so do those whose
+    prediction scores below ``least_score``.  Where no document is labelled there is no language
+    to learn: any letter counts, and lang stays null.
     """
     found = identify_languages(_packed(docs, "text"), docs.select("doc_id", "text", "lang"),
                                tokenizer_file("piece_bpe_32k.model"))
-    lettered = F.rlike("whole.text", F.lit(r"\p{L}"))
-    return found.where((F.col("lang_pred") != UNDETERMINED) | lettered).select("whole.*")
+    known = F.col("lang_pred") != UNDETERMINED
+    chosen = known | F.rlike("whole.text", F.lit(r"\p{L}"))
+    if languages is not None:
+        chosen = F.col("lang_pred").isin(*languages)
+    named = F.coalesce("whole.lang", F.when(known, F.col("lang_pred")))
+    return found.where(chosen & (F.col("score") >= least_score)).select(
+        F.col("whole").withField("lang", named).alias("whole")).select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,7 +71,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens, ids and whether they decode to the text."""
+    """Token ids of every document: doc_id, n_tokens, ids and a digest of the text they decode to."""
     encoded = encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
