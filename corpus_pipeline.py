@@ -39,8 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, la
     if languages is not None:
         chosen = F.col("lang_pred").isin(*languages)
     named = F.coalesce("whole.lang", F.when(known, F.col("lang_pred")))
-    return found.where(chosen & (F.col("score") >= least_score)).select(
-        F.col("whole").withField("lang", named).alias("whole")).select("whole.*")
+    kept = F.when(chosen & (F.col("score") >= least_score), F.array(F.col("whole").withField("lang", named)))
+    # One expression decides and names; a filter on the prediction would run the model twice.
+    return found.select(F.explode_outer(kept).alias("whole")).where("whole is not null").select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
