@@ -164,3 +164,17 @@ def test_stream_reads_a_table_folder(spark, data_dir, scratch_dir):
     run_to_snapshots(fetch_health(stream), f"{scratch_dir}/t", f"{scratch_dir}/c").awaitTermination()
     got = sum(r.fetches for r in snapshots.read_latest(spark, f"{scratch_dir}/t").collect())
     assert got == pages.select("fetch_id").distinct().count()
+
+
+def test_small_files_share_a_batch(spark, data_dir, scratch_dir):
+    from chartscope.sources.tables import stream_table
+    from chartscope.streaming.monitors import late_arrivals, run_to_snapshots
+    read_table(spark, data_dir, "chart_pages").repartition(5).write.parquet(f"{scratch_dir}/data/chart_pages.parquet")
+    results = []
+    for name, limit, batches in (("default", {}, 1), ("tiny", {"max_bytes_per_trigger": 1}, 5)):
+        aggregate = late_arrivals(stream_table(spark, f"{scratch_dir}/data", "chart_pages", **limit))
+        run_to_snapshots(aggregate, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint").awaitTermination()
+        table = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert table.select("batch").distinct().count() == batches
+        results.append({tuple(row) for row in table.where(F.col("batch") == batches - 1).drop("batch").collect()})
+    assert results[0] == results[1]
