@@ -29,13 +29,18 @@ def _current_pages(candidates: DataFrame) -> DataFrame:
             .select(*PAGE_KEY, "w.fetch_id", "w.fetched_at", "w.tracks"))
 
 
-def chart_page_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current valid fetch per page key within one batch, and the batch's failed fetches."""
-    parsed = parse_chart_pages(pages, reasons=True)
-    valid = parsed.where("valid").select(
-        page_key_entity(F.col("entity")).alias("entity"), "page", "fetch_id", "fetched_at",
-        F.size("tracks").cast("int").alias("tracks"))
-    failed = (parsed.where(~F.col("valid"))
+def parsed_fetches(pages: DataFrame) -> DataFrame:
+    """What the table and the quarantine keep of every fetch; tracks is their number, null unless valid."""
+    return parse_chart_pages(pages, reasons=True).select(
+        "fetch_id", "entity", "page", "status", "fetched_at", "reason",
+        F.when(F.col("valid"), F.size("tracks")).cast("int").alias("tracks"))
+
+
+def chart_page_batch(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current valid fetch per page key within one parsed batch, and the batch's failed fetches."""
+    valid = fetches.where(F.col("tracks").isNotNull()).select(
+        page_key_entity(F.col("entity")).alias("entity"), "page", "fetch_id", "fetched_at", "tracks")
+    failed = (fetches.where(F.col("tracks").isNull())
               .select("fetch_id", "entity", "page", "status", "fetched_at", "reason")
               .dropDuplicates(["fetch_id"]))
     return _current_pages(valid), failed
@@ -46,9 +51,12 @@ def upsert_chart_pages(stream: DataFrame, table_path: str, quarantine_path: str,
     """Start the stream that upserts the current valid fetch per (entity, page)."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        current, failed = chart_page_batch(batch)
+        # Both tables come from one parse; without its body, a fetch takes few bytes.
+        fetches = parsed_fetches(batch).persist()
+        current, failed = chart_page_batch(fetches)
         write_addition(current, table_path, batch_id, _current_pages, merge_every)
         write_snapshot(failed, quarantine_path, batch_id)
+        fetches.unpersist()
 
     return (stream.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint_path)

@@ -178,3 +178,11 @@ def test_small_files_share_a_batch(spark, data_dir, scratch_dir):
         assert table.select("batch").distinct().count() == batches
         results.append({tuple(row) for row in table.where(F.col("batch") == batches - 1).drop("batch").collect()})
     assert results[0] == results[1]
+
+
+def test_upsert_reads_each_batch_once(spark, data_dir, scratch_dir):
+    from chartscope.sources.tables import stream_table
+    query = upserts.upsert_chart_pages(stream_table(spark, data_dir, "chart_pages"), *(f"{scratch_dir}/{n}" for n in ("table", "bad", "state")))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == read_table(spark, data_dir, "chart_pages").count()
+    assert upserts.read_chart_page_quarantine(spark, f"{scratch_dir}/bad").count() > 0
