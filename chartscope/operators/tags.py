@@ -24,8 +24,14 @@ def tag_occurrences(enriched: DataFrame) -> DataFrame:
 
 
 def page_tag_counts(occurrences: DataFrame) -> DataFrame:
-    """Raw tag occurrences per area and page; tags compare exactly."""
-    return occurrences.groupBy("entity", "page", "tag").agg(F.count("*").alias("n"))
+    """Raw tag occurrences per area and page; tags compare exactly.
+
+    The tags of a page come from tracks all over the catalog join, so counting them there would
+    keep nearly every occurrence in memory.  They are brought together by page first, in
+    partitions of the size that the occurrences themselves have.
+    """
+    return (occurrences.select("entity", "page", "tag").repartition("entity", "page")
+            .groupBy("entity", "page", "tag").agg(F.count("*").alias("n")))
 
 
 def attach_bucket(enriched: DataFrame, buckets: DataFrame) -> DataFrame:
