@@ -28,12 +28,16 @@ def share_vectors(genre_counts: DataFrame) -> DataFrame:
     genres = shares.select("genre").distinct()
     slots = genres.select("genre", (F.row_number().over(Window.orderBy("genre")) - 1).alias("slot"))
     width = genres.select(F.count("*")).scalar()
-    indexed = shares.join(slots, "genre")
-    per_entity = (indexed.groupBy("entity")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("m"))
+    # Each share follows the zeros of the slots since the one before, so an area costs one pass;
+    # a last entry without a share closes the vector.
+    entries = F.sort_array(F.collect_list(F.struct("slot", "share")))
+    per_entity = (shares.join(slots, "genre").groupBy("entity").agg(entries.alias("m"))
                   .withColumn("width", width))
-    dense = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
-                        lambda i: F.coalesce(F.element_at("m", i.cast("int")), F.lit(0.0)))
+    closed = F.concat("m", F.array(F.struct(F.col("width").cast("int").alias("slot"), F.lit(None).cast("double").alias("share"))))
+    per_entity = per_entity.select("entity", closed.alias("m"))
+    dense = F.flatten(F.transform("m", lambda entry, i: F.concat(
+        F.array_repeat(F.lit(0.0), entry["slot"] - F.coalesce(F.get("m", i - 1)["slot"], F.lit(-1)) - 1),
+        F.when(entry["share"].isNull(), F.array().cast("array<double>")).otherwise(F.array(entry["share"])))))
     return per_entity.select("entity", array_to_vector(dense).alias("features"))
 
 
