@@ -38,7 +38,7 @@ def share_vectors(genre_counts: DataFrame) -> DataFrame:
     dense = F.flatten(F.transform("m", lambda entry, i: F.concat(
         F.array_repeat(F.lit(0.0), entry["slot"] - F.coalesce(F.get("m", i - 1)["slot"], F.lit(-1)) - 1),
         F.when(entry["share"].isNull(), F.array().cast("array<double>")).otherwise(F.array(entry["share"])))))
-    return per_entity.select("entity", array_to_vector(dense).alias("features"))
+    return materialize(per_entity.select("entity", array_to_vector(dense).alias("features")))
 
 
 def held_out(entity) -> F.Column:

@@ -28,3 +28,7 @@ def test_share_vectors_fill_gaps_without_searching_every_slot(spark):
     assert "element_at" not in vectors._jdf.queryExecution().toString()
     assert {r.entity: list(r.features) for r in vectors.collect()} == {
         "first": [1, 0, 0, 0, 0], "last": [0, 0, 0, 0, 1], "gaps": [0, 0.25, 0, 0.75, 0], "all": [0.125, 0.125, 0.125, 0.125, 0.5]}
+
+
+def test_share_vectors_are_built_once_for_all_passes(spark):
+    assert "Aggregate" not in _plan(_vectors(spark))
