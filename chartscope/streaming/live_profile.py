@@ -1,76 +1,65 @@
 """Genre counts per bucket that stay current while charts and lookups keep arriving.
 
-Two streams with keyed state hold what is needed to correct a count without reading a log again.
-The first knows the current tracks of every chart page: a newer fetch takes the old tracks back and
-adds its own.  The second reads these changes beside the lookups.  It knows, for every track, its
-current tags and in how many chart rows of each bucket it stands: when either changes, it adds the
-difference to the counts, of which there is at most one for each bucket and genre.
+One stream reads both logs.  Each batch stores what it adds to three tables: the newest fetch of
+every chart page, in how many chart rows of each bucket a track gained or lost a place, and the
+newest tags of every track.  From these follows how the batch changes the counts, without reading
+a log again: changed chart rows count with the tags known before, changed tags with all chart rows.
+A batch sees only the tables as they were before it, so one that was stopped can be run again.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from chartscope.config import MAX_PAGES
 from chartscope.functions.text import normalize_tag
+from chartscope.operators.charts import latest_valid_fetches
 from chartscope.operators.ranking import bucket_ranges
 from chartscope.operators.vocabulary import keep_vocabulary_terms
 from chartscope.plans.profile import PROFILE_COLUMNS
-from chartscope.sources.chart_log import page_key_entity, parse_chart_pages
-from chartscope.sources.lookup_log import parse_track_lookups, request_key_columns
-from chartscope.streaming.snapshots import read_latest, write_snapshot
-
-# Workers get the functions below with their tasks and need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EVENT = "track string, bucket int, rows long, fetched long, lookup_id long, norms array<string>"
-
-
-def track_key(mbid: Column, artist: Column, title: Column) -> Column:
-    """A request key as one string."""
-    return F.to_json(F.struct(*request_key_columns(mbid, artist, title)))
-
-
-def newer_pages(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How the tracks of a page change: more or fewer rows of each.  Older fetches change nothing."""
-    before = state.get if state.exists else (-1, -1, "[]")
-    last = max([before, *((int(row.fetched), int(row.fetch_id), row.tracks) for rows in fetches for row in rows.itertuples())],
-               key=lambda fetch: fetch[:2])
-    if last[:2] == before[:2]:
-        return
-    state.update(last)
-    change = Counter(json.loads(last[2]))
-    change.subtract(json.loads(before[2]))
-    changes = [(track, key[2], n) for track, n in change.items() if n]
-    frame = pd.DataFrame(changes, columns=["track", "bucket", "rows"])
-    yield frame.assign(fetched=None, lookup_id=None, norms=None)
-
-
-def changed_counts(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How a track's tags change the counts of all buckets, after new chart rows or a newer lookup."""
-    stored = state.get if state.exists else ("{}", -1, -1, "[]")
-    rows, lookup = Counter(json.loads(stored[0])), stored[1:]
-    old_rows, old_tags = dict(rows), Counter(json.loads(lookup[2]))
-    for frame in events:
-        for event in frame.itertuples():
-            if event.norms is None:
-                rows[str(int(event.bucket))] += int(event.rows)
-            else:
-                lookup = max(lookup, (int(event.fetched), int(event.lookup_id), json.dumps(list(event.norms))), key=lambda x: x[:2])
-    state.update((json.dumps({bucket: n for bucket, n in rows.items() if n}), *lookup))
-    tags = Counter(json.loads(lookup[2]))
-    changes = [(int(bucket), norm, rows[bucket] * tags[norm] - old_rows.get(bucket, 0) * old_tags[norm])
-               for bucket in rows for norm in tags | old_tags]
-    yield pd.DataFrame([change for change in changes if change[2]], columns=["bucket", "norm", "n"])
+from chartscope.sources.lookup_log import request_key_columns
+from chartscope.streaming.snapshots import read_all, write_addition
+from chartscope.streaming.upserts import ITEM_KEY, item_tag_batch
+
+PAGE = ["entity", "page", "bucket"]
+TRACK = ["track"]
+
+
+def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
+    """The version with the highest ``order`` per key."""
+    return (versions.groupBy(*key).agg(F.max_by(F.struct("order", "value"), "order").alias("w"))
+            .select(*key, "w.order", "w.value"))
+
+
+def _changes(added: DataFrame, before: DataFrame | None, key: list[str]) -> DataFrame:
+    """The values that ``added`` brings (sign 1) and those which they replace (sign -1).
+
+    ``added`` has one version per key; one that is older than a version in ``before``, or the
+    same, changes nothing.
+    """
+    if before is None:
+        return added.select(*key, F.lit(1).alias("sign"), "value")
+    known = _newest(before.join(added.select(*key), key, "left_semi"), key)
+    newer = (added.join(known.select(*key, F.col("order").alias("old_order"), F.col("value").alias("old")), key, "left")
+             .where(F.col("old_order").isNull() | (F.col("order") > F.col("old_order"))))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), "value"), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("value")))
+    return newer.select(*key, F.inline(signed)).where(F.col("value").isNotNull())
+
+
+def _sum_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("track", "bucket").agg(F.sum("rows").alias("rows")).where("rows != 0")
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("bucket", "genre").agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def _genre_counts(rows: DataFrame, tags: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Genre occurrences of chart rows (track, bucket, rows) with tags (track, sign, value)."""
+    tagged = rows.join(tags, "track").select("bucket", (F.col("rows") * F.col("sign")).alias("n"), F.explode("value").alias("tag"))
+    norms = tagged.select("bucket", "n", normalize_tag(F.col("tag")).alias("norm"))
+    return _sum_counts(keep_vocabulary_terms(norms, vocab))
 
 
 def update_live_profile(pages: DataFrame, lookups: DataFrame, buckets: DataFrame, vocab: DataFrame, folder: str,
@@ -79,36 +68,41 @@ def update_live_profile(pages: DataFrame, lookups: DataFrame, buckets: DataFrame
 
     ``pages`` and ``lookups`` are streams of the two logs; ``buckets`` (entity, bucket) and ``vocab``
     are tables that must stay the same.  Copies, late rows and the cut into batches make no
-    difference, and a call that was stopped is made good by the next one.  All fetches of a page
-    within one batch, and all chart changes of a track, meet in one task, so a batch bounds them.
+    difference, and a call that was stopped is made good by the next one.
     """
-    tracks = F.transform("tracks", lambda t: track_key(t["mbid"], t["artist"]["name"], t["name"]))
-    fetches = (parse_chart_pages(pages.where(F.col("page") <= max_pages)).where("valid")
-               .select(page_key_entity(F.col("entity")).alias("entity"), "page", F.unix_micros("fetched_at").alias("fetched"),
-                       "fetch_id", F.to_json(tracks).alias("tracks"))
-               .join(buckets.select("entity", "bucket"), "entity"))
-    charted = fetches.groupBy("entity", "page", "bucket").applyInPandasWithState(
-        newer_pages, EVENT, "fetched long, fetch_id long, tracks string", "append", "NoTimeout")
-    (charted.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{folder}/page_state")
-     .trigger(availableNow=True).start(f"{folder}/page_changes").awaitTermination())
-
-    tagged = parse_track_lookups(lookups).where("usable").select(
-        track_key(F.col("mbid"), F.col("artist"), F.col("title")).alias("track"), F.lit(None).cast("int").alias("bucket"),
-        F.lit(None).cast("long").alias("rows"), F.unix_micros("fetched_at").alias("fetched"), "lookup_id",
-        F.transform("tags", normalize_tag).alias("norms"))
-    changed_rows = pages.sparkSession.readStream.schema(EVENT).parquet(f"{folder}/page_changes")
-    changes = changed_rows.unionByName(tagged).groupBy("track").applyInPandasWithState(
-        changed_counts, "bucket int, norm string, n long", "rows string, fetched long, lookup_id long, norms string",
-        "append", "NoTimeout")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counts = keep_vocabulary_terms(batch, vocab).select("bucket", "genre", "n")
-        before = read_latest(batch.sparkSession, f"{folder}/counts", batch_id)
-        if before is not None:
-            counts = counts.unionByName(before)
-        write_snapshot(counts.groupBy("bucket", "genre").agg(F.sum("n").alias("n")).where("n != 0"), f"{folder}/counts", batch_id)
-
-    (changes.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", f"{folder}/track_state")
+    logs = (pages.where(F.col("page") <= max_pages).withColumn("log", F.lit("pages"))
+            .unionByName(lookups.withColumn("log", F.lit("lookups")), allowMissingColumns=True))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def add(rows: DataFrame, name: str, merge) -> DataFrame:
+            write_addition(rows, f"{folder}/{name}", batch_id, merge)
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}/batch={batch_id}")
+
+        def before(name: str, batch_id: int = batch_id) -> DataFrame | None:
+            return read_all(spark, f"{folder}/{name}", batch_id) if batch_id else None
+
+        tracks = F.transform("tracks", lambda t: F.struct(*request_key_columns(t["mbid"], t["artist"]["name"], t["name"])))
+        fetches = (latest_valid_fetches(batch.where("log = 'pages'")).join(buckets.select("entity", "bucket"), "entity")
+                   .select(*PAGE, F.struct("fetched_at", "fetch_id").alias("order"), tracks.alias("value")))
+        new_pages = add(fetches, "pages", lambda versions: _newest(versions, PAGE))
+        charted = _changes(new_pages, before("pages"), PAGE).select(
+            F.explode("value").alias("track"), "bucket", F.col("sign").cast("long").alias("rows"))
+        new_rows = add(_sum_rows(charted), "rows", _sum_rows)
+
+        tagged = item_tag_batch(batch.where("log = 'lookups'")).where(F.col("order").isNotNull()).select(
+            F.struct(*ITEM_KEY).alias("track"), "order", F.col("tags").alias("value"))
+        new_tags = add(tagged, "tags", lambda versions: _newest(versions, TRACK))
+        old_tags = before("tags")
+        all_rows = new_rows if batch_id == 0 else _sum_rows(before("rows", batch_id + 1))
+        counts = _genre_counts(all_rows, _changes(new_tags, old_tags, TRACK), vocab)
+        if old_tags is not None:
+            known = _newest(old_tags.join(new_rows.select("track"), "track", "left_semi"), TRACK)
+            counts = counts.unionByName(_genre_counts(new_rows, known.withColumn("sign", F.lit(1)), vocab))
+        add(_sum_counts(counts), "counts", _sum_counts)
+
+    (logs.writeStream.foreachBatch(update).option("checkpointLocation", f"{folder}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -117,7 +111,7 @@ def read_live_profile(spark: SparkSession, folder: str, buckets: DataFrame) -> D
 
     ``buckets`` (entity, value, bucket) gives the bounds.
     """
-    counts = read_latest(spark, f"{folder}/counts")
+    counts = read_all(spark, f"{folder}/counts")
     if counts is None:
         counts = spark.createDataFrame([], "bucket int, genre string, n long")
-    return bucket_ranges(buckets).join(counts, "bucket", "left").select(*PROFILE_COLUMNS)
+    return bucket_ranges(buckets).join(_sum_counts(counts), "bucket", "left").select(*PROFILE_COLUMNS)

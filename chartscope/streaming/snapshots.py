@@ -60,16 +60,19 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(folder)
 
 
-def read_all(spark: SparkSession, path: str) -> DataFrame | None:
+def read_all(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The rows of all batches, for tables whose batches hold only what they add, or None.
 
-    Those up to the last merge come from the merged snapshot.
+    Those up to the last merge come from the merged snapshot.  With ``before``, only the batches
+    earlier than that one are read.
     """
     try:
         added = spark.read.parquet(path)
     except AnalysisException:
         return None
-    merged = _newest(spark, f"{path}-merged")
+    if before is not None:
+        added = added.where(F.col("batch") < before)
+    merged = _newest(spark, f"{path}-merged", before)
     if merged is None:
         return added.drop("batch")
     return added.where(F.col("batch") > merged[0]).drop("batch").unionByName(merged[1])

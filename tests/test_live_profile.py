@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +17,7 @@ from chartscope.plans import jobs
 from chartscope.plans.profile import genre_profile
 from chartscope.session import materialize
 from chartscope.sources.tables import TABLE_SCHEMAS
+from chartscope.streaming import live_profile
 from chartscope.streaming.live_profile import read_live_profile, update_live_profile
 
 LOGS = {"chart_pages": "fetch_id", "track_lookups": "lookup_id"}
@@ -37,3 +44,41 @@ def test_every_update_equals_a_recount(spark, data_root, scratch_dir):
         assert len(got) >= seen
         seen = len(got)
     assert seen > 100
+
+
+def test_a_stopped_batch_is_made_good_from_stored_tables(spark, scratch_dir, monkeypatch):
+    buckets = spark.createDataFrame([("avalon", 0.5, 1)], "entity string, value double, bucket int")
+    vocab = spark.createDataFrame([("folk",), ("rock",)], "genre string")
+    at = [datetime(2026, 11, 2, hour) for hour in range(4)]
+
+    # Tracks, charts and tags are made up for the test.
+    def arrive(n, titles, tags):
+        tracks = [{"name": title, "mbid": "", "artist": {"name": "A"}} for title in titles]
+        page = (n, "Avalon ", 1, at[n], at[n], 200, json.dumps({"tracks": {"track": tracks}}))
+        lookups = [(10 * n + i, None, "A", title, at[n], 200, json.dumps({"track": {"toptags": {"tag": [{"name": t} for t in names]}}}))
+                   for i, (title, names) in enumerate(tags.items())]
+        for log, rows in (("chart_pages", [page]), ("track_lookups", lookups)):
+            spark.createDataFrame(rows, TABLE_SCHEMAS[log]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{log}")
+
+    def update():
+        streams = [spark.readStream.schema(TABLE_SCHEMAS[log]).parquet(f"{scratch_dir}/{log}") for log in LOGS]
+        update_live_profile(*streams, buckets, vocab, f"{scratch_dir}/live")
+        return {r.genre: r.n for r in read_live_profile(spark, f"{scratch_dir}/live", buckets).collect()}
+
+    arrive(1, ["One", "Two"], {"One": ["Folk"], "Three": ["rock"]})
+    assert update() == {"folk": 1}
+
+    arrive(2, ["Two", "Two", "Three"], {"One": ["rock"], "Two": ["Rock", "folk"]})
+
+    def stop(rows, path, *others, write=live_profile.write_addition):
+        if path.endswith("/counts"):
+            raise OSError("stopped")
+        write(rows, path, *others)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(live_profile, "write_addition", stop)
+        with pytest.raises(StreamingQueryException):
+            update()
+    assert update() == {"folk": 2, "rock": 3}
+    # Pages and tracks are matched by joins of stored tables, not one by one in a state store.
+    assert not [*Path(scratch_dir, "live").glob("*/state")]
