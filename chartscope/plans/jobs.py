@@ -775,13 +775,9 @@ def _run_monitor(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFr
 def hourly_genre_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre occurrences per hour of fetch time over every valid chart fetch."""
     study = Study(spark, data_dir)
-    # The static side is joined in every micro-batch; store it once instead of re-deriving it
-    # from the whole lookup log each time.
     out = new_output_dir(spark, "hourly_genre_counts")
-    catalog_table = store_table(study.catalog, f"{out}/catalog")
-    monitors.count_hourly_genres(stream_table(spark, data_dir, "chart_pages"), catalog_table, materialize(study.vocab),
-                                 f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return monitors.read_hourly_genres(spark, f"{out}/table")
+    monitors.count_hourly_tracks(stream_table(spark, data_dir, "chart_pages"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return monitors.read_hourly_genres(spark, f"{out}/table", study.catalog, study.vocab)
 
 
 def fetch_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

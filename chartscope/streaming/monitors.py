@@ -19,46 +19,42 @@ from chartscope.sources.chart_log import parse_chart_pages
 from chartscope.streaming.snapshots import read_all, write_snapshot
 
 
-def _genres_of_fetches(fetches: DataFrame, catalog: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Genre occurrences per hour among ``fetches`` (fetched_at, tracks).
+def count_hourly_tracks(stream: DataFrame, table_path: str, checkpoint_path: str,
+                        max_pages: int = MAX_PAGES, trigger: dict | None = None):
+    """Start the stream that counts charted tracks per hour of fetch time over every valid
+    fetch of the first pages.
 
-    Tracks are counted per hour before they meet the catalog, so a hit track or an area that
-    is fetched again and again sends one row per task to the join.
+    Every batch appends the counts of its new fetches, so it costs as much as its own rows;
+    ``read_hourly_genres`` looks up the tags of all batches at once.
     """
-    charted = fetches.select(F.date_trunc("hour", "fetched_at").alias("window_start"), F.explode("tracks").alias("t"))
-    tracks = (charted.groupBy("window_start", F.coalesce(remove_quotes(F.col("t.mbid")), F.lit("")).alias("item_id"),
-                              F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
-              .agg(F.count("*").alias("n")))
-    tags = enrich_with_tags(tracks, catalog).select("window_start", "n", F.explode("tags").alias("tag"))
-    norms = tags.select("window_start", "n", normalize_tag(F.col("tag")).alias("norm"))
-    return keep_vocabulary_terms(norms, vocab).groupBy("window_start", "genre").agg(F.sum("n").alias("n"))
-
-
-def count_hourly_genres(stream: DataFrame, catalog: DataFrame, vocab: DataFrame, table_path: str,
-                        checkpoint_path: str, max_pages: int = MAX_PAGES, trigger: dict | None = None):
-    """Start the stream that counts genres per hour of fetch time over every valid fetch of
-    the first pages.
-
-    ``catalog`` is the static tag catalog (item_id, artist, title, tags).  Every batch appends
-    the counts of its new fetches; ``read_hourly_genres`` adds them up.
-    """
-    parsed = parse_chart_pages(stream.where(F.col("page") <= max_pages))
-    fetches = parsed.where("valid").select("fetch_id", "fetched_at", "tracks").dropDuplicates(["fetch_id"])
+    # A filter on validity would be pushed below the parse and repeat it; failed fetches have no
+    # tracks to count.
+    fetches = (parse_chart_pages(stream.where(F.col("page") <= max_pages))
+               .select("fetch_id", "fetched_at", "valid", "tracks").dropDuplicates(["fetch_id", "valid"]))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(_genres_of_fetches(batch, catalog, vocab), table_path, batch_id)
+        charted = batch.select(F.date_trunc("hour", "fetched_at").alias("window_start"), F.explode("tracks").alias("t"))
+        tracks = charted.groupBy("window_start", F.coalesce(remove_quotes(F.col("t.mbid")), F.lit("")).alias("item_id"),
+                                 F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
+        write_snapshot(tracks.agg(F.count("*").alias("n")), table_path, batch_id)
 
     return (fetches.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_hourly_genres(spark: SparkSession, table_path: str) -> DataFrame:
-    """Genre occurrences per hour over all batches (empty before the first)."""
-    counts = read_all(spark, table_path)
-    if counts is None:
+def read_hourly_genres(spark: SparkSession, table_path: str, catalog: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Genre occurrences per hour over all batches (empty before the first).
+
+    ``catalog`` is the tag catalog (item_id, artist, title, tags) as it is now, so tags that were
+    looked up after a batch count for its fetches too.
+    """
+    tracks = read_all(spark, table_path)
+    if tracks is None:
         return spark.createDataFrame([], "window_start timestamp, genre string, n bigint")
-    return counts.groupBy("window_start", "genre").agg(F.sum("n").alias("n"))
+    tags = enrich_with_tags(tracks, catalog).select("window_start", "n", F.explode("tags").alias("tag"))
+    norms = tags.select("window_start", "n", normalize_tag(F.col("tag")).alias("norm"))
+    return keep_vocabulary_terms(norms, vocab).groupBy("window_start", "genre").agg(F.sum("n").alias("n"))
 
 
 def fetch_health(stream: DataFrame) -> DataFrame:

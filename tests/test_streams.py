@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -186,3 +188,24 @@ def test_upsert_reads_each_batch_once(spark, data_dir, scratch_dir):
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == read_table(spark, data_dir, "chart_pages").count()
     assert upserts.read_chart_page_quarantine(spark, f"{scratch_dir}/bad").count() > 0
+
+
+def test_tags_looked_up_after_a_batch_count(spark, scratch_dir):
+    from chartscope.streaming.monitors import count_hourly_tracks, read_hourly_genres
+    at = [datetime(2026, 11, 2, 5, minute) for minute in (10, 20)]
+    # Charts and tags are made up for the test; the second file brings a copy of the first fetch.
+    body = json.dumps({"tracks": {"track": [{"name": "One", "mbid": "", "artist": {"name": "A"}}] * 2}})
+    first, second, failed = ((1, "avalon", 1, at[0], at[0], 200, body), (2, "avalon", 1, at[1], at[1], 200, body),
+                             (3, "avalon", 2, at[1], at[1], 502, "<html>"))
+    vocab = spark.createDataFrame([("folk",)], "genre string")
+    for rows in ([first], [first, second, failed]):
+        spark.createDataFrame(rows, TABLE_SCHEMAS["chart_pages"]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/pages")
+        stream = spark.readStream.schema(TABLE_SCHEMAS["chart_pages"]).parquet(f"{scratch_dir}/pages")
+        count_hourly_tracks(stream, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint").awaitTermination()
+
+    def genres(*tags):
+        catalog = spark.createDataFrame([(None, "A", "One", list(tags))], "item_id string, artist string, title string, tags array<string>")
+        return [tuple(r) for r in read_hourly_genres(spark, f"{scratch_dir}/table", catalog, vocab).collect()]
+
+    assert genres("---") == []
+    assert genres("Folk", "live") == [(datetime(2026, 11, 2, 5), "folk", 4)]
