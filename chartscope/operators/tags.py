@@ -27,10 +27,12 @@ def page_tag_counts(occurrences: DataFrame) -> DataFrame:
     """Raw tag occurrences per area and page; tags compare exactly.
 
     The tags of a page come from tracks all over the catalog join, so counting them there would
-    keep nearly every occurrence in memory.  They are brought together by page first, in
-    partitions of the size that the occurrences themselves have.
+    keep nearly every occurrence in memory.  They are brought together by page first.  The number
+    of partitions is given, as adaptive execution would join small ones by their compressed size,
+    of which the counts take many times as much memory.
     """
-    return (occurrences.select("entity", "page", "tag").repartition("entity", "page")
+    partitions = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (occurrences.select("entity", "page", "tag").repartition(partitions, "entity", "page")
             .groupBy("entity", "page", "tag").agg(F.count("*").alias("n")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from chartscope.operators.models import share_vectors
 from chartscope.operators.tags import page_tag_counts
 
@@ -32,3 +34,10 @@ def test_share_vectors_fill_gaps_without_searching_every_slot(spark):
 
 def test_share_vectors_are_built_once_for_all_passes(spark):
     assert "Aggregate" not in _plan(_vectors(spark))
+
+
+def test_page_tag_counts_keeps_its_partitions_small(spark):
+    occurrences = spark.range(4000).selectExpr("concat('area ', id % 100) AS entity", "id % 3 AS page", "concat('tag ', id % 7) AS tag")
+    parts = page_tag_counts(occurrences).groupBy(F.spark_partition_id().alias("part")).agg(F.sum("n").alias("n")).collect()
+    assert sum(r.n for r in parts) == 4000
+    assert len(parts) > 4  # of 8: small partitions are not joined into one task
