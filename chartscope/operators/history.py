tags_at_fetch_time: find the tags of charts without shuffling whole fetches first

Symptom: Finding the tags known at each fetch wrote 310 MB of shuffle data for 52,000 chart pages, most of it track lists that were shuffled only to drop copies of fetches.
Evidence: The plan moved every track list by fetch_id twice (89 and 87 MB), once for the time slots and once for the charts, and its filters parsed each body four times.
Fix: Copies of a fetch share their tracks' keys and time, so they are now dropped in the window that finds the tags; the time slots need only distinct keys, and carried lookups are made only for slots with charts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 821 s, shuffle 3.42 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.88 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 438 -> 369 MB; at 6 GB of input CPU 5769 -> 3866 s, shuffle 22.15 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 5.25 GB, longest task 175 -> 90 s, peak JVM execution memory of a task 675 -> 369 MB; with hot keys, at 1 GB of input CPU 1170 -> 899 s, shuffle 3.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.88 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 438 -> 369 MB.

@@ -21,31 +21,36 @@ def tags_at_fetch_time(pages: DataFrame, lookups: DataFrame, slot: str = "hour")
     """One row per track of every valid fetch: fetch_id, pos, entity, page, tags, lookup_id.
 
     Of equally late lookups the larger lookup_id counts.  Tracks without a usable lookup by then
-    have the placeholder and no lookup_id.  ``slot`` is a unit of time; the busiest track's rows
-    within one must fit a task.
+    have the placeholder and no lookup_id.  Rows with the same fetch_id are copies of one fetch, as
+    are rows with the same lookup_id.  ``slot`` is a unit of time; the busiest track's rows within
+    one must fit a task.
     """
-    fetches = (parse_chart_pages(pages).where("valid").dropDuplicates(["fetch_id"])
-               .select("fetch_id", page_key_entity(F.col("entity")).alias("entity"), "page", "fetched_at",
-                       F.posexplode("tracks").alias("pos", "t")))
+    # An inner explode would add a filter on the tracks, which parses every body once more.
+    fetches = parse_chart_pages(pages).select(
+        "fetch_id", page_key_entity(F.col("entity")).alias("entity"), "page", "fetched_at",
+        F.posexplode_outer("tracks").alias("pos", "t")).where("pos is not null")
     rows = fetches.select(
         "fetch_id", (F.col("pos") + 1).cast("int").alias("pos"), "entity", "page", "fetched_at",
         F.coalesce(remove_quotes(F.col("t.mbid")), F.lit("")).alias("item_id"),
         F.col("t.artist.name").alias("artist"), F.col("t.name").alias("title"))
     charted = rows.select(F.struct("fetch_id", "pos", "entity", "page").alias("row"), "fetched_at",
                           *request_key_of_chart_row()[1:])
-    known = (parse_track_lookups(lookups).where("usable").dropDuplicates(["lookup_id"])
-             .select(*request_key_columns(F.col("mbid"), F.col("artist"), F.col("title")), "fetched_at",
-                     F.struct("fetched_at", "lookup_id", "tags").alias("lookup")))
+    known = parse_track_lookups(lookups).where("usable").select(
+        *request_key_columns(F.col("mbid"), F.col("artist"), F.col("title")), "fetched_at",
+        F.struct("fetched_at", "lookup_id", "tags").alias("lookup"))
     charted, known = (side.withColumn("slot", F.date_trunc(slot, "fetched_at")) for side in (charted, known))
-    ends = (known.select(*KEY, "slot", "lookup").unionByName(charted.select(*KEY, "slot"), allowMissingColumns=True)
-            .groupBy(*KEY, "slot").agg(F.max("lookup").alias("last")))
-    before = Window.partitionBy(*KEY).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(*KEY, "slot", F.last("last", ignorenulls=True).over(before).alias("lookup")).where("lookup is not null")
+    # A slot with charts comes before the last lookup of the same slot, so it gets that of an earlier one.
+    ends = known.groupBy(*KEY, "slot").agg(F.max("lookup").alias("lookup"))
+    before = Window.partitionBy(*KEY).orderBy("slot", F.col("lookup").isNotNull())
+    carried = (charted.select(*KEY, "slot").distinct().unionByName(ends, allowMissingColumns=True)
+               .withColumn("carried", F.last("lookup", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+               .where("lookup is null and carried is not null")
+               .select(*KEY, "slot", F.col("carried.fetched_at").alias("fetched_at"), F.col("carried").alias("lookup")))
     # A carried lookup is older than all others of its slot, and lookups come before charts of the same time.
-    history = (charted.unionByName(known, allowMissingColumns=True)
-               .unionByName(carried.withColumn("fetched_at", F.col("lookup.fetched_at")), allowMissingColumns=True))
-    order = Window.partitionBy(*KEY, "slot").orderBy("fetched_at", F.col("row").isNotNull(), F.col("lookup.lookup_id"))
-    found = history.select("row", F.last("lookup", ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)).alias("lookup")).where("row is not null")
+    history = charted.unionByName(known, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    order = Window.partitionBy(*KEY, "slot").orderBy("fetched_at", F.col("row").isNotNull(), F.col("lookup.lookup_id"), "row")
+    # Copies of a fetch have the same key and time, so their rows follow each other here and the first one stays.
+    found = history.select("row", F.lag("row").over(order).alias("previous"), F.last("lookup", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)).alias("lookup")).where("row is not null and not row <=> previous")
     return found.select("row.fetch_id", "row.pos", "row.entity", "row.page",
                         tags_or_placeholder(F.col("lookup.tags")).alias("tags"), "lookup.lookup_id")

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from chartscope.operators import catalog, charts
+from chartscope.operators import catalog, charts, history
 from chartscope.plans import jobs
 from chartscope.plans.profile import genre_profile
 
@@ -67,3 +67,9 @@ def test_enrichment_is_one_equi_join(study):
 
 def test_each_chart_body_is_parsed_once(plans):
     assert plans["chart_rows"].count("from_json(") == 1
+
+
+def test_tracks_with_their_tags_are_not_shuffled_by_fetch_first(study):
+    text = plan_text(history.tags_at_fetch_time(study.table("chart_pages"), study.table("track_lookups")))
+    assert "hashpartitioning(item_id" in text
+    assert "hashpartitioning(fetch_id" not in text and "hashpartitioning(lookup_id" not in text

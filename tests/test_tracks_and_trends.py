@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import csv
 import itertools
+import json
 import random
 import re
 import unicodedata
@@ -211,6 +212,25 @@ def test_tags_at_fetch_time(spark, data_dir):
         assert {(row.fetch_id, row.pos): tuple(row)[2:] for row in found.collect()} == expected
 
 
+def test_tags_at_fetch_time_of_copies_and_odd_rows(spark):
+    # Made-up log rows: hours of one day, with copies, broken bodies and tracks without names.
+    body = lambda *tracks: json.dumps({"tracks": {"track": [{"mbid": i, "name": n, "artist": {"name": a}} for i, a, n in tracks]}})
+    tags = lambda *names: json.dumps({"track": {"toptags": {"tag": [{"name": name} for name in names]}}})
+    song, unnamed = ("", "Ann", "Song"), ("", None, None)
+    pages = [(1, "Kora", 1, 10.5, body(song, song, unnamed))] * 3 + [
+        (2, None, None, 12.0, body(("m1", "Ann", "Song"), song)), (3, "kora ", 1, 9.0, body(song)), (4, "kora", 2, 10.5, body(song)),
+        (5, "kora", 3, 10.5, body()), (6, "kora", 4, 10.5, None), (7, "kora", 5, 10.5, "{")]
+    lookups = [(1, None, "Ann", "Song", 9.5, tags("old"))] * 2 + [
+        (2, "", "Ann", "Song", 10.75, tags("later")), (3, None, "Ann", "Song", 12.0, tags("tie")), (4, None, "Ann", "Song", 12.0, tags("won")),
+        (5, None, "Ann", "Song", 10.0, "{"), (6, None, None, None, 10.25, tags("none", "named")), (7, "m1", "Ann", "Song", 13.0, tags("late"))]
+    pages = spark.createDataFrame(pages, "fetch_id long, entity string, page int, hour double, body string")
+    lookups = spark.createDataFrame(lookups, "lookup_id long, mbid string, artist string, title string, hour double, body string")
+    found = history.tags_at_fetch_time(*(log.withColumn("fetched_at", F.timestamp_seconds(F.col("hour") * 3600)) for log in (pages, lookups)))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, "kora", 1, ["old"], 1), (1, 2, "kora", 1, ["old"], 1), (1, 3, "kora", 1, ["none", "named"], 6),
+        (2, 1, None, None, ["---"], None), (2, 2, None, None, ["won"], 4), (3, 1, "kora", 1, ["---"], None), (4, 1, "kora", 2, ["old"], 1)]
+
+
 def test_genre_counts_by_level(spark, data_dir, study):
     bucket_of, counts, tracks = M.buckets(study["wide"]), Counter(), defaultdict(set)
     for (entity, page, pos), tags in study["enriched"].items():
