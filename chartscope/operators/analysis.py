@@ -20,32 +20,38 @@ def entity_shares(genre_counts: DataFrame) -> DataFrame:
     return genre_counts.withColumn("share", F.col("n") / total)
 
 
-def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame) -> DataFrame:
+def genre_indicator_correlation(genre_counts: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Per genre, Pearson's r between its zero-filled share and the area's value.
 
+    Without ``values``, ``genre_counts`` is a stored table that has the share and the value already:
+    entity, genre, share, value.
+
     Areas are those with a value and at least one genre.  With y the value, x the share, N
     areas and m of them hearing the genre, the centred sums are
       Sxy = sum_present x (y - mean_y)          (absent cells have x = 0)
       Sxx = sum_present (x - mean_x)^2 + (N - m) mean_x^2
       Syy = sum_all (y - mean_y)^2
-    and r = Sxy / sqrt(Sxx Syy), null when all values or all shares are the same.
+    and r = Sxy / sqrt(Sxx Syy), null when all values or all shares are the same.  The first sum
+    of Sxx comes from the variance of the present shares around their own mean, so that one pass
+    does and the shares are not brought together by genre.
     """
-    # The area-by-genre shares feed several aggregates; materialise them once.
-    shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
+    shares = genre_counts
+    if values is not None:
+        # The area-by-genre shares feed several aggregates; materialise them once.
+        shares = materialize(entity_shares(genre_counts).join(values.select("entity", "value"), "entity"))
     areas = shares.select("entity", "value").distinct()
     n_areas = areas.select(F.count("*")).scalar()
     mean_y = areas.select(F.avg("value")).scalar()
     syy = areas.select(F.sum((F.col("value") - mean_y) ** 2)).scalar()
     value_varies = areas.select(F.min("value") < F.max("value")).scalar()
-    per_genre = (shares.groupBy("genre")
-                 .agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x"),
-                      (F.min("share") < F.max("share")).alias("share_varies")))
-    centred = (shares.join(per_genre, "genre")
-               .withColumn("mean_x", F.col("sum_x") / n_areas))
-    sums = centred.groupBy("genre", "entities", "mean_x", "share_varies").agg(
-        F.sum(F.col("share") * (F.col("value") - mean_y)).alias("Sxy"),
-        F.sum((F.col("share") - F.col("mean_x")) ** 2).alias("Sxx_present"))
-    sxx = F.col("Sxx_present") + (n_areas - F.col("entities")) * F.col("mean_x") ** 2
+    sums = (shares.groupBy("genre")
+            .agg(F.count("*").alias("entities"), F.sum("share").alias("sum_x"), F.var_pop("share").alias("variance"),
+                 (F.min("share") < F.max("share")).alias("share_varies"),
+                 F.sum(F.col("share") * (F.col("value") - mean_y)).alias("Sxy"))
+            .withColumn("mean_x", F.col("sum_x") / n_areas))
+    sxx_present = F.col("entities") * (
+        F.col("variance") + (F.col("sum_x") / F.col("entities") - F.col("mean_x")) ** 2)
+    sxx = sxx_present + (n_areas - F.col("entities")) * F.col("mean_x") ** 2
     # Rounding can leave the squares of a constant just above 0, so its extremes decide.
     varies = value_varies & (F.col("share_varies") | (F.col("entities") < n_areas))
     r = F.when(varies & (sxx > 0) & (syy > 0), F.col("Sxy") / F.sqrt(sxx * syy))

@@ -70,10 +70,16 @@ def with_adjusted_p(tests: DataFrame, family: str) -> DataFrame:
 def genre_trend_discoveries(genre_counts: DataFrame, indicators: dict[str, DataFrame]) -> DataFrame:
     """Per indicator and genre the correlation r, its p-value and its adjusted p-value."""
     p_value = F.pandas_udf(correlation_p_values, "double")
-    found = []
+    # All values join while the genres of an area are together for its shares.
+    shares = entity_shares(genre_counts)
     for name, values in indicators.items():
-        areas = genre_counts.join(values, "entity", "left_semi").select(F.countDistinct("entity")).scalar()
-        r = genre_indicator_correlation(genre_counts, values)
+        shares = shares.join(values.select("entity", F.struct("value").alias(name)), "entity", "left")
+    shares = materialize(shares)
+    found = []
+    for name in indicators:
+        own = shares.where(F.col(name).isNotNull()).select("entity", "genre", "share", F.col(name)["value"].alias("value"))
+        areas = own.select(F.countDistinct("entity")).scalar()
+        r = genre_indicator_correlation(own)
         found.append(r.select(F.lit(name).alias("indicator"), "genre", "r", areas.alias("areas")))
     tests = found[0]
     for more in found[1:]:

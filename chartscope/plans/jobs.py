@@ -695,7 +695,7 @@ def genre_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_trend_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres follow an indicator, with false discoveries under control."""
     study = Study(spark, data_dir)
-    return trends.genre_trend_discoveries(materialize(study.entity_genres),
+    return trends.genre_trend_discoveries(study.entity_genres,
                                           {"wide": study.wide_values, "panel": study.panel_values})
 
 

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from chartscope.operators import catalog, charts, history
+from chartscope.operators import analysis, catalog, charts, history
 from chartscope.plans import jobs
 from chartscope.plans.profile import genre_profile
 
@@ -73,3 +73,9 @@ def test_tracks_with_their_tags_are_not_shuffled_by_fetch_first(study):
     text = plan_text(history.tags_at_fetch_time(study.table("chart_pages"), study.table("track_lookups")))
     assert "hashpartitioning(item_id" in text
     assert "hashpartitioning(fetch_id" not in text and "hashpartitioning(lookup_id" not in text
+
+
+def test_correlations_sum_shares_by_genre_without_a_join(spark):
+    counts = spark.createDataFrame([("a", "rock", 1), ("b", "rock", 2), ("b", "folk", 1)], "entity string, genre string, n long")
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "entity string, value double")
+    assert "Join" not in plan_text(analysis.genre_indicator_correlation(counts, values))

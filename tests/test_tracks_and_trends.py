@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartscope.functions.text import csv_fields
-from chartscope.operators import graph, history, names, spelling, trends
+from chartscope.operators import analysis, graph, history, names, spelling, trends
 from chartscope.plans import jobs
 from tests import model as M
 
@@ -267,6 +267,23 @@ def test_trend_discoveries(spark, data_dir, study):
     assert seen == len(got)
 
 
+def test_trends_of_areas_that_lack_an_indicator(spark):
+    # Made-up counts: areas with both values, one or none, and rows without an area.
+    counts = spark.createDataFrame(
+        [(area, genre, 1 + (i * j) % 4) for i, area in enumerate([*"abcdefgh", None], 1) for j, genre in enumerate(("rock", "folk", "ska"), 2) if (i + j) % 4],
+        "entity string, genre string, n long")
+    values = {name: spark.createDataFrame([(area, float(i * i % 7)) for i, area in enumerate(areas)], "entity string, value double")
+              for name, areas in {"wide": [*"abcdexy", None], "panel": [*"hgfedz"], "unknown": ["x"]}.items()}
+    got = {(row.indicator, row.genre): row.r for row in trends.genre_trend_discoveries(counts, values).collect()}
+    assert got == {(name, row.genre): pytest.approx(row.r) for name, of_areas in values.items()
+                   for row in analysis.genre_indicator_correlation(counts, of_areas).collect()}
+    n = {(row.entity, row.genre): row.n for row in counts.collect() if row.entity}
+    for name in ("wide", "panel"):
+        r = M.correlation(n, {row.entity: (row.value, 0) for row in values[name].collect() if row.entity})
+        assert {genre: x for (indicator, genre), x in got.items() if indicator == name} == {g: pytest.approx(x[1]) for g, x in r.items()}
+    assert not any(indicator == "unknown" for indicator, _ in got)
+
+
 def test_adjusted_p_values_of_a_known_list(spark):
     p = [0.01, 0.02, 0.03, 0.04, 0.05, 0.05, None, 1.0]
     rows = trends.with_adjusted_p(spark.createDataFrame([("a", i, x) for i, x in enumerate(p)], "f string, i int, p double"), "f")
