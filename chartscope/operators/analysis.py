@@ -93,13 +93,13 @@ def genre_partial_correlation(genre_counts: DataFrame, wide: DataFrame, panel: D
     """
     both = wide.select("entity", F.col("value").alias("a")).join(
         panel.select("entity", F.col("value").alias("b")), "entity")
-    counts = materialize(genre_counts.join(both, "entity"))
-    areas = counts.select("entity", "a", "b").distinct()
+    # One table of shares with both values serves both correlations.
+    shares = materialize(entity_shares(genre_counts.join(both, "entity")))
+    areas = shares.select("entity", "a", "b").distinct()
     r_ab = areas.select(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))).scalar()
 
     def with_value(name: str) -> DataFrame:
-        return genre_indicator_correlation(counts.select("entity", "genre", "n"),
-                                           areas.select("entity", F.col(name).alias("value")))
+        return genre_indicator_correlation(shares.select("entity", "genre", "share", F.col(name).alias("value")))
 
     r = with_value("a").withColumnRenamed("r", "sa").join(
         with_value("b").select("genre", F.col("r").alias("sb")), "genre").withColumn("ab", r_ab)

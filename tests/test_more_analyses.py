@@ -108,6 +108,23 @@ def test_partial_correlations_are_those_of_residuals(spark, data_dir, ctx):
         assert row.r_panel == pytest.approx(np.corrcoef(rest(s, a), rest(b, a))[0, 1], abs=1e-7)
 
 
+def test_partial_correlations_of_few_areas(spark):
+    # Made-up counts: rows without an area, and areas that lack a value, count nowhere.
+    counts = spark.createDataFrame([("a", "rock", 3), ("a", "folk", 1), ("b", "ska", 2), (None, "rock", 5), ("c", "rock", 1), ("d", "folk", 4),
+                                    ("d", "rock", 1), ("e", "rock", 1)], "entity string, genre string, n long")
+    table = lambda *rows: spark.createDataFrame(list(rows), "entity string, value double")
+    alone = analysis.genre_partial_correlation(counts, table(("a", 1.0), ("b", 2.0), (None, 3.0)), table(("a", 5.0), ("c", 6.0), (None, 7.0)))
+    assert {tuple(row) for row in alone.collect()} == {("rock", 1, None, None), ("folk", 1, None, None)}
+    wide, panel = {"a": 1.0, "c": 2.0, "d": 4.0, "e": 3.0}, {"a": 2.0, "c": 1.0, "d": 5.0, "e": 7.0, "b": 1.0}
+    got = {row.genre: row for row in analysis.genre_partial_correlation(counts, table(*wide.items()), table(*panel.items())).collect()}
+    s, a, b = [0.25, 0, 0.8, 0], [*wide.values()], [panel[area] for area in wide]
+    (_, sa, sb), (_, _, ab), _ = np.corrcoef([s, a, b])
+    assert got.keys() == {"rock", "folk"} and (got["folk"].entities, got["rock"].entities) == (2, 4)
+    for sign, genre in ((1, "folk"), (-1, "rock")):  # The areas' only other genre.
+        assert got[genre].r_wide == pytest.approx(sign * (sa - sb * ab) / math.sqrt((1 - sb ** 2) * (1 - ab ** 2)))
+        assert got[genre].r_panel == pytest.approx(sign * (sb - sa * ab) / math.sqrt((1 - sa ** 2) * (1 - ab ** 2)))
+
+
 def test_mood_by_indicators(spark, data_dir, ctx):
     happy, sad = Counter(), Counter()
     for tags, lookup_id in M.item_tags(data_dir).values():

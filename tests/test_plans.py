@@ -79,3 +79,10 @@ def test_correlations_sum_shares_by_genre_without_a_join(spark):
     counts = spark.createDataFrame([("a", "rock", 1), ("b", "rock", 2), ("b", "folk", 1)], "entity string, genre string, n long")
     values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "entity string, value double")
     assert "Join" not in plan_text(analysis.genre_indicator_correlation(counts, values))
+
+
+def test_partial_correlations_read_one_stored_table(spark):
+    counts = spark.createDataFrame([("a", "rock", 1), ("b", "rock", 2), ("b", "folk", 1)], "entity string, genre string, n long")
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "entity string, value double")
+    stored = re.findall(r"Scan ExistingRDD\n?.*?Output \[\d+\]: \[(.*?)\]\n", plan_text(analysis.genre_partial_correlation(counts, values, values)), flags=re.S)
+    assert {re.sub(r"#\d+L?", "", columns) for columns in stored} == {"entity, genre, n, a, b, share"}
